@@ -26,12 +26,14 @@ from swipeguard.schemas import ACCOUNT_COLUMNS, APPROVED, BAD_ZIPCODE, SCREENED_
 ACCOUNT_STATE = ("zipcode", "credit_card_limit", "current_balance", "is_traveling")
 
 
-def new_transactions(deduped: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Deduplicated purchases whose id the ledger does not hold yet."""
+def new_transactions(deduped: DataFrame, ledger: DataFrame | None) -> DataFrame:
+    """Deduplicated purchases whose id the ledger does not hold yet (all of them without a ledger)."""
+    if ledger is None:
+        return deduped
     return not_stored(deduped, ledger, "transaction_id")
 
 
-def screenable(deduped: DataFrame, accounts: DataFrame, ledger: DataFrame) -> DataFrame:
+def screenable(deduped: DataFrame, accounts: DataFrame, ledger: DataFrame | None) -> DataFrame:
     """New purchases joined to their account (inner: unknown users drop out).
 
     Adds the account's zipcode, credit_card_limit, current_balance, is_traveling and
@@ -93,7 +95,7 @@ class Screening:
         )
 
 
-def screen(deduped: DataFrame, accounts: DataFrame, ledger: DataFrame, order=BATCH_ORDER,
+def screen(deduped: DataFrame, accounts: DataFrame, ledger: DataFrame | None, order=BATCH_ORDER,
            threshold: int = DEFAULT_ZIP_GAP_THRESHOLD, partitions: int | None = None) -> Screening:
     """Screen deduplicated purchases against accounts, skipping ids already in the ledger."""
     enriched = with_zip_verdict(screenable(deduped, accounts, ledger), threshold)
