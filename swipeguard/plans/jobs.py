@@ -69,7 +69,8 @@ def _new_rejects(store: TableStore, snap: Snapshot, rejects: DataFrame, name: st
     return rejects.join(stored.select(*keys), on=list(keys), how="left_anti")
 
 
-def load_customer_file(spark: SparkSession, lines: DataFrame, store: TableStore) -> RunReport:
+def load_customer_file(spark: SparkSession, lines: DataFrame, store: TableStore,
+                       stream_batch: tuple | None = None) -> RunReport:
     """Validate a customer file and insert its unknown users into the customer and account tables."""
     use_utc(spark)
     base = store.latest()
@@ -96,7 +97,7 @@ def load_customer_file(spark: SparkSession, lines: DataFrame, store: TableStore)
     if written == 0 and new_rejects == 0:
         return RunReport(None, n_valid, n_rejected, 0)
     snap = store.commit(base, appended={CUSTOMERS: customer_path, ACCOUNTS: account_path,
-                                        LINE_QUARANTINE: quarantine_path})
+                                        LINE_QUARANTINE: quarantine_path}, stream_batch=stream_batch)
     return RunReport(snap.version, n_valid, n_rejected, written)
 
 
@@ -114,7 +115,7 @@ def _closing_from_ledger_rows(rows: DataFrame, stored_accounts: DataFrame) -> Da
 
 
 def screen_messages(spark: SparkSession, messages: DataFrame, store: TableStore,
-                    threshold: int | None = None) -> RunReport:
+                    threshold: int | None = None, stream_batch: tuple | None = None) -> RunReport:
     """Screen a batch of topic messages and commit ledger rows and an account snapshot together."""
     use_utc(spark)
     base = store.latest()
@@ -143,7 +144,7 @@ def screen_messages(spark: SparkSession, messages: DataFrame, store: TableStore,
     if written == 0 and new_rejects == 0:
         return RunReport(None, n_valid, n_rejected, 0)
     snap = store.commit(base, appended={LEDGER: ledger_path, MESSAGE_QUARANTINE: quarantine_path},
-                        replaced={ACCOUNTS: accounts_path})
+                        replaced={ACCOUNTS: accounts_path}, stream_batch=stream_batch)
     return RunReport(snap.version, n_valid, n_rejected, written)
 
 
