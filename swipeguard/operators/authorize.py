@@ -32,9 +32,16 @@ BATCH_ORDER = ("time_stamp", "transaction_id")
 
 
 def _fold_batches(batches):
-    """Fold every account of one sorted partition; state carries across batches."""
+    """Fold every account of one sorted partition; state carries across batches.
+
+    Emits per row whether it was approved, the balance after it, the balance after
+    the account's latest approval so far (null before the first one) and the
+    row's position in its account's sequence.
+    """
     current_user = None
     balance = 0
+    last_approved = None
+    seq = 0
     for batch in batches:
         users = batch.column("user_id").to_numpy(zero_copy_only=False).tolist()
         amounts = batch.column("_amount_c").to_numpy(zero_copy_only=False).tolist()
@@ -44,20 +51,29 @@ def _fold_batches(batches):
         n = len(users)
         approved = np.zeros(n, dtype=bool)
         after = np.empty(n, dtype=np.int64)
+        total = [None] * n
+        position = np.empty(n, dtype=np.int64)
         for i in range(n):
             user = users[i]
             if user != current_user:
                 current_user = user
                 balance = openings[i]
+                last_approved = None
+                seq = 0
             if not early[i]:
                 proposed = balance + amounts[i]
                 if proposed <= limits[i]:
                     balance = proposed
+                    last_approved = balance
                     approved[i] = True
+            seq += 1
             after[i] = balance
+            total[i] = last_approved
+            position[i] = seq
         yield pa.RecordBatch.from_arrays(
-            list(batch.columns) + [pa.array(approved), pa.array(after)],
-            names=list(batch.schema.names) + ["_approved", "_after_c"],
+            list(batch.columns) + [pa.array(approved), pa.array(after),
+                                   pa.array(total, type=pa.int64()), pa.array(position)],
+            names=list(batch.schema.names) + ["_approved", "_after_c", "_total_c", "_seq"],
         )
 
 
@@ -82,13 +98,18 @@ def authorize(candidates: DataFrame, order=BATCH_ORDER, partitions: int | None =
     out_schema = T.StructType(prepared.schema.fields + [
         T.StructField("_approved", T.BooleanType()),
         T.StructField("_after_c", T.LongType()),
+        T.StructField("_total_c", T.LongType()),
+        T.StructField("_seq", T.LongType()),
     ])
     folded = arranged.mapInArrow(_fold_batches, out_schema)
     verdict = F.coalesce(F.col("early"), F.when(F.col("_approved"), F.lit(APPROVED)).otherwise(F.lit(LIMIT_REACHED)))
-    keep = [c for c in candidates.columns if c not in ("alerted", "balance_after", "approved")]
+    keep = [c for c in candidates.columns
+            if c not in ("alerted", "balance_after", "approved", "total_after", "user_seq")]
     return folded.select(
         *keep,
         verdict.alias("alerted"),
         money_from_cents(F.col("_after_c")).alias("balance_after"),
         F.col("_approved").alias("approved"),
+        money_from_cents(F.col("_total_c")).alias("total_after"),
+        F.col("_seq").alias("user_seq"),
     )

@@ -85,12 +85,14 @@ class Screening:
         return self.decided.select("transaction_id", "user_id", "alerted", "balance_after")
 
     def closing_accounts(self) -> DataFrame:
-        """Closing balance (last row) and total (last approved row, else stored) per account."""
-        order = F.struct(*[F.col(c) for c in self.order])
-        approved_order = F.when(F.col("approved"), order)
+        """Closing balance (last row) and total (last approved row, else stored) per account.
+
+        Ordered by the fold's per-account sequence number, a plain long, so the
+        aggregation is hash-based with map-side partial aggregation.
+        """
         return self.decided.groupBy("user_id").agg(
-            F.max_by("balance_after", order).alias("current_balance"),
-            F.coalesce(F.max_by("balance_after", approved_order),
+            F.max_by("balance_after", "user_seq").alias("current_balance"),
+            F.coalesce(F.max_by("total_after", "user_seq"),
                        F.max("total_purchase")).alias("total_purchase"),
         )
 
