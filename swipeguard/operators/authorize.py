@@ -3,15 +3,30 @@
 A purchase is approved only if the balance plus its amount stays within the limit,
 and only approved purchases move the balance. Each decision therefore depends on
 all earlier decisions of the same account: it is an ordered fold, not a running
-sum, and no window frame or associative aggregate expresses it.
-
-Plan: the balance-free verdicts are computed first for all rows at once
-(``functions.rules``). The fold input is then hash-partitioned by account and
-sorted within each partition by (account, order), so every account's purchases
-arrive at one task contiguously and in order. The fold itself streams over Arrow
-record batches with one running balance, so memory stays bounded by the batch
-size however many purchases one account has; the wide text columns pass through
-without being converted. Money is folded in integer cents.
+sum, and no window frame or associative aggregate expresses it. (Its transfer
+function over the opening balance is piecewise with a number of pieces that grows
+much faster than the number of purchases, so a general parallel prefix is not
+practical either.)
+
+Plan. The balance-free verdicts are computed first for all rows at once
+(``functions.rules``). The fold input is range-partitioned by (account, order) and
+sorted within partitions, so small accounts sit whole inside one partition while a
+hot account is cut into consecutive segments spread over many partitions. The
+fold streams over Arrow record batches with one running balance per partition, so
+memory stays bounded by the batch size; the wide text columns pass through
+without conversion, and money is folded in integer cents.
+
+A segment that does not start an account needs the balance the previous segment
+ended with. A cheap first pass measures, for the accounts that straddle partition
+boundaries only, each segment's total and its *need*: the largest running sum of
+its amounts, i.e. the smallest headroom (limit minus balance) with which every
+purchase of the segment is approved. Walking an account's segments in order on
+the driver (a few numbers per partition), whenever the headroom at a segment's
+start covers its need, the segment approves everything and the next opening is
+exact: opening + total. Every segment then folds in parallel from its exact
+opening. Accounts for which the headroom runs out at a boundary cannot be split
+exactly; their rows are folded whole in one task, after a hash partitioning by
+account, which is the only exact way.
 """
 
 from __future__ import annotations
@@ -30,60 +45,207 @@ ship_with_closures(__name__)
 
 BATCH_ORDER = ("time_stamp", "transaction_id")
 
+# Segment summary emitted by the measuring pass for accounts at partition edges.
+_SEGMENT_SCHEMA = T.StructType([
+    T.StructField("pid", T.IntegerType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("rows", T.LongType()),
+    T.StructField("candidates", T.LongType()),
+    T.StructField("total_c", T.LongType()),
+    T.StructField("need_c", T.LongType()),
+    T.StructField("open_c", T.LongType()),
+    T.StructField("limit_c", T.LongType()),
+])
 
-def _fold_batches(batches):
-    """Fold every account of one sorted partition; state carries across batches.
 
-    Emits per row whether it was approved, the balance after it, the balance after
-    the account's latest approval so far (null before the first one) and the
-    row's position in its account's sequence.
-    """
-    current_user = None
-    balance = 0
-    last_approved = None
-    seq = 0
+def _columns(batch, *names):
+    return [batch.column(n).to_numpy(zero_copy_only=False) for n in names]
+
+
+def _measure_edges(batches):
+    """Per partition: total, need and row counts of the first and the last account's segments."""
+    pid = None
+    stats = {}
+    order = []
     for batch in batches:
-        users = batch.column("user_id").to_numpy(zero_copy_only=False).tolist()
-        amounts = batch.column("_amount_c").to_numpy(zero_copy_only=False).tolist()
-        limits = batch.column("_limit_c").to_numpy(zero_copy_only=False).tolist()
-        openings = batch.column("_open_c").to_numpy(zero_copy_only=False).tolist()
-        early = batch.column("_has_early").to_numpy(zero_copy_only=False).tolist()
-        n = len(users)
-        approved = np.zeros(n, dtype=bool)
-        after = np.empty(n, dtype=np.int64)
-        total = [None] * n
-        position = np.empty(n, dtype=np.int64)
-        for i in range(n):
-            user = users[i]
-            if user != current_user:
-                current_user = user
-                balance = openings[i]
-                last_approved = None
-                seq = 0
-            if not early[i]:
-                proposed = balance + amounts[i]
-                if proposed <= limits[i]:
-                    balance = proposed
-                    last_approved = balance
-                    approved[i] = True
-            seq += 1
-            after[i] = balance
-            total[i] = last_approved
-            position[i] = seq
+        if batch.num_rows == 0:
+            continue
+        users, amounts, early, openings, limits = _columns(
+            batch, "user_id", "_amount_c", "_has_early", "_open_c", "_limit_c")
+        pid = int(batch.column("_pid")[0].as_py())
+        effective = np.where(early, 0, amounts).astype(np.int64)
+        starts = np.concatenate(([0], np.flatnonzero(users[1:] != users[:-1]) + 1))
+        ends = np.concatenate((starts[1:], [len(users)]))
+        for s, e in zip(starts.tolist(), ends.tolist()):
+            user = int(users[s])
+            if user not in stats:
+                if len(order) >= 2:
+                    # Only the first and the latest account of a partition can straddle an edge.
+                    middle = order.pop()
+                    stats.pop(middle)
+                order.append(user)
+                stats[user] = [0, 0, 0, None, int(openings[s]), int(limits[s])]
+            st = stats[user]
+            run = np.cumsum(effective[s:e]) + st[2]
+            cand = int((~early[s:e]).sum())
+            if cand:
+                peak = int(run[~early[s:e]].max())
+                st[3] = peak if st[3] is None else max(st[3], peak)
+            st[0] += e - s
+            st[1] += cand
+            st[2] = int(run[-1])
+    rows = [(pid, u, *stats[u]) for u in order]
+    if rows:
+        cols = list(zip(*rows))
         yield pa.RecordBatch.from_arrays(
-            list(batch.columns) + [pa.array(approved), pa.array(after),
-                                   pa.array(total, type=pa.int64()), pa.array(position)],
-            names=list(batch.schema.names) + ["_approved", "_after_c", "_total_c", "_seq"],
-        )
+            [pa.array(cols[0], pa.int32()), pa.array(cols[1], pa.int64()),
+             *[pa.array(c, pa.int64()) for c in cols[2:]]],
+            schema=pa.schema([(f.name, pa.int32() if f.name == "pid" else pa.int64())
+                              for f in _SEGMENT_SCHEMA.fields]))
+
+
+def plan_segments(summaries):
+    """Opening state of every continuing segment, and the accounts that cannot be split.
+
+    ``summaries`` are rows of (pid, user_id, rows, candidates, total_c, need_c,
+    open_c, limit_c). Returns ({(pid, user): (opening_c, last_approved_c, seq)},
+    {unsplittable users}).
+    """
+    by_user = {}
+    for s in summaries:
+        by_user.setdefault(s[1], []).append(s)
+    starts, serial = {}, set()
+    for user, segs in by_user.items():
+        segs.sort(key=lambda s: s[0])
+        if len(segs) < 2:
+            continue
+        balance, limit = segs[0][6], segs[0][7]
+        last_approved, seq = None, 0
+        for k, (pid, _, rows, cand, total, need, _, _) in enumerate(segs):
+            if k > 0:
+                starts[(pid, user)] = (balance, last_approved, seq)
+            if k == len(segs) - 1:
+                break
+            if cand and limit - balance < need:
+                serial.add(user)
+                break
+            if cand:
+                balance += total
+                last_approved = balance
+            seq += rows
+    for user in serial:
+        for key in [k for k in starts if k[1] == user]:
+            starts.pop(key)
+    return starts, serial
+
+
+def _folder(starts: dict, serial: frozenset):
+    """The fold of one sorted partition, given opening states of continuing segments."""
+
+    def fold(batches):
+        pid = -1
+        current_user = None
+        skip = False
+        balance = 0
+        last_approved = None
+        seq = 0
+        for batch in batches:
+            users, amounts, limits, openings, early = [
+                c.tolist() for c in _columns(batch, "user_id", "_amount_c", "_limit_c", "_open_c", "_has_early")]
+            if starts and batch.num_rows:
+                pid = int(batch.column("_pid")[0].as_py())
+            n = len(users)
+            keep = np.ones(n, dtype=bool)
+            approved = np.zeros(n, dtype=bool)
+            after = np.zeros(n, dtype=np.int64)
+            total = [None] * n
+            position = np.zeros(n, dtype=np.int64)
+            for i in range(n):
+                user = users[i]
+                if user != current_user:
+                    current_user = user
+                    skip = user in serial
+                    start = starts.get((pid, user))
+                    if start is None:
+                        balance, last_approved, seq = openings[i], None, 0
+                    else:
+                        balance, last_approved, seq = start
+                if skip:
+                    keep[i] = False
+                    continue
+                if not early[i]:
+                    proposed = balance + amounts[i]
+                    if proposed <= limits[i]:
+                        balance = proposed
+                        last_approved = balance
+                        approved[i] = True
+                seq += 1
+                after[i] = balance
+                total[i] = last_approved
+                position[i] = seq
+            out = pa.RecordBatch.from_arrays(
+                list(batch.columns) + [pa.array(approved), pa.array(after),
+                                       pa.array(total, type=pa.int64()), pa.array(position)],
+                names=list(batch.schema.names) + ["_approved", "_after_c", "_total_c", "_seq"],
+            )
+            yield out.filter(pa.array(keep)) if not keep.all() else out
+
+    return fold
+
+
+def _fold_schema(prepared: DataFrame) -> T.StructType:
+    return T.StructType(prepared.schema.fields + [
+        T.StructField("_approved", T.BooleanType()),
+        T.StructField("_after_c", T.LongType()),
+        T.StructField("_total_c", T.LongType()),
+        T.StructField("_seq", T.LongType()),
+    ])
+
+
+def _fold_whole_accounts(prepared: DataFrame, order, partitions: int | None) -> DataFrame:
+    """Every account whole in one task: hash-partition by account, sort, fold."""
+    arranged = (prepared.repartition(partitions, "user_id") if partitions
+                else prepared.repartition("user_id"))
+    arranged = arranged.sortWithinPartitions("user_id", *order)
+    return arranged.mapInArrow(_folder({}, frozenset()), _fold_schema(prepared))
+
+
+def _fold_split_accounts(prepared: DataFrame, order, partitions: int | None) -> DataFrame:
+    """Range-partitioned fold in which hot accounts are cut into segments (see module notes)."""
+    spark = prepared.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    from swipeguard.session import checkpoint_root
+    checkpoint_root(spark)
+    # The range partition index is stored with the rows: a task's own partition id
+    # differs from it once the fold runs inside a larger stage (a union, say).
+    ranged = (prepared.repartitionByRange(n, "user_id", *order)
+              .sortWithinPartitions("user_id", *order)
+              .withColumn("_pid", F.spark_partition_id())
+              .checkpoint(eager=True))
+    summaries = [tuple(r) for r in ranged.mapInArrow(_measure_edges, _SEGMENT_SCHEMA).collect()]
+    starts, serial = plan_segments(summaries)
+    split = ranged.mapInArrow(_folder(starts, frozenset(serial)), _fold_schema(ranged)).drop("_pid")
+    if not serial:
+        return split
+    rest = _fold_whole_accounts(ranged.where(F.col("user_id").isin(list(serial))).drop("_pid"),
+                                order, partitions)
+    return split.unionByName(rest)
 
 
-def authorize(candidates: DataFrame, order=BATCH_ORDER, partitions: int | None = None) -> DataFrame:
+def authorize(candidates: DataFrame, order=BATCH_ORDER, partitions: int | None = None,
+              split_hot_accounts: bool = False) -> DataFrame:
     """Decide every candidate purchase in order, per account.
 
     ``candidates`` carries ``user_id``, the ``order`` columns, ``amount``,
     ``credit_card_limit``, ``current_balance`` (the opening balance) and ``early``
-    (the balance-free verdict or null). Adds ``alerted``, ``balance_after`` and
-    ``approved``. Input rows must be unique per account and order key.
+    (the balance-free verdict or null). Adds ``alerted``, ``balance_after``,
+    ``approved``, ``total_after`` (balance after the latest approval so far, null
+    before any) and ``user_seq`` (position in the account's order). Input rows
+    must be unique per account and order key.
+
+    With ``split_hot_accounts`` the input is materialized once in the checkpoint
+    folder and accounts spanning partitions are split where exact (module notes);
+    otherwise each account is folded whole in one task.
     """
     prepared = candidates.select(
         "*",
@@ -92,16 +254,10 @@ def authorize(candidates: DataFrame, order=BATCH_ORDER, partitions: int | None =
         cents(F.col("current_balance")).alias("_open_c"),
         F.col("early").isNotNull().alias("_has_early"),
     )
-    arranged = (prepared.repartition(partitions, "user_id") if partitions
-                else prepared.repartition("user_id"))
-    arranged = arranged.sortWithinPartitions("user_id", *order)
-    out_schema = T.StructType(prepared.schema.fields + [
-        T.StructField("_approved", T.BooleanType()),
-        T.StructField("_after_c", T.LongType()),
-        T.StructField("_total_c", T.LongType()),
-        T.StructField("_seq", T.LongType()),
-    ])
-    folded = arranged.mapInArrow(_fold_batches, out_schema)
+    if split_hot_accounts:
+        folded = _fold_split_accounts(prepared, order, partitions)
+    else:
+        folded = _fold_whole_accounts(prepared, order, partitions)
     verdict = F.coalesce(F.col("early"), F.when(F.col("_approved"), F.lit(APPROVED)).otherwise(F.lit(LIMIT_REACHED)))
     keep = [c for c in candidates.columns
             if c not in ("alerted", "balance_after", "approved", "total_after", "user_seq")]

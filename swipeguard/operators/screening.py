@@ -98,14 +98,21 @@ class Screening:
 
 
 def screen(deduped: DataFrame, accounts: DataFrame, ledger: DataFrame | None, order=BATCH_ORDER,
-           threshold: int = DEFAULT_ZIP_GAP_THRESHOLD, partitions: int | None = None) -> Screening:
-    """Screen deduplicated purchases against accounts, skipping ids already in the ledger."""
+           threshold: int = DEFAULT_ZIP_GAP_THRESHOLD, partitions: int | None = None,
+           split_hot_accounts: bool = True) -> Screening:
+    """Screen deduplicated purchases against accounts, skipping ids already in the ledger.
+
+    With ``split_hot_accounts`` (the default) the fold input is materialized once in
+    the checkpoint folder so that an account with a large share of all purchases
+    can be folded in parallel segments (see ``operators.authorize``).
+    """
     enriched = with_zip_verdict(screenable(deduped, accounts, ledger), threshold)
     zip_rejects = enriched.where(F.col("early") == F.lit(BAD_ZIPCODE))
     candidates = enriched.where(F.col("early").isNull() | (F.col("early") != F.lit(BAD_ZIPCODE)))
     columns = [c for c in TRANSACTION_KEYS if c != "alerted"] + [
         c for c in candidates.columns if c not in TRANSACTION_KEYS]
-    decided = authorize(candidates.select(*columns), order=order, partitions=partitions)
+    decided = authorize(candidates.select(*columns), order=order, partitions=partitions,
+                        split_hot_accounts=split_hot_accounts)
     return Screening(decided=decided, zip_rejects=zip_rejects, order=tuple(order))
 
 
