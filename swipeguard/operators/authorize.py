@@ -39,7 +39,7 @@ from pyspark.sql import types as T
 
 from swipeguard.functions.values import cents, money_from_cents
 from swipeguard.schemas import APPROVED, LIMIT_REACHED
-from swipeguard.session import ship_with_closures
+from swipeguard.session import checkpoint_root, ship_with_closures
 
 ship_with_closures(__name__)
 
@@ -214,14 +214,15 @@ def _fold_split_accounts(prepared: DataFrame, order, partitions: int | None) ->
     """Range-partitioned fold in which hot accounts are cut into segments (see module notes)."""
     spark = prepared.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    from swipeguard.session import checkpoint_root
-    checkpoint_root(spark)
     # The range partition index is stored with the rows: a task's own partition id
     # differs from it once the fold runs inside a larger stage (a union, say).
     ranged = (prepared.repartitionByRange(n, "user_id", *order)
               .sortWithinPartitions("user_id", *order)
-              .withColumn("_pid", F.spark_partition_id())
-              .checkpoint(eager=True))
+              .withColumn("_pid", F.spark_partition_id()))
+    # Both passes must see the same partitions, and a lost executor must not change
+    # them, so the arranged rows are written once to the shared checkpoint folder.
+    checkpoint_root(spark)
+    ranged = ranged.checkpoint(eager=True)
     summaries = [tuple(r) for r in ranged.mapInArrow(_measure_edges, _SEGMENT_SCHEMA).collect()]
     starts, serial = plan_segments(summaries)
     split = ranged.mapInArrow(_folder(starts, frozenset(serial)), _fold_schema(ranged)).drop("_pid")

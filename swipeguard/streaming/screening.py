@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from swipeguard.functions.rules import zip_verdict
 from swipeguard.functions.values import cents, money_from_cents
@@ -46,6 +47,7 @@ from swipeguard.sources import topic
 ship_with_closures(__name__)
 
 ARRIVAL = ["msg_time", "msg_partition", "msg_offset"]
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 SCREENED = "screened"
 REPLAYED = "replayed"
@@ -59,36 +61,34 @@ def _parsed_schema(spark: SparkSession) -> T.StructType:
     return parse.parse_transactions(empty).schema
 
 
-def _arrival_key(pdf):
-    row = pdf.iloc[0]
-    return (row["msg_time"], row["msg_partition"], row["msg_offset"])
+class FirstArrival(StatefulProcessor):
+    """Keyed by transaction_id: emit the earliest message the first time the id is seen.
 
+    Row-based, so the many single-message ids cost no per-key DataFrame building.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.seen = handle.getValueState("seen", T.StructType([T.StructField("seen", T.BooleanType())]))
 
-def _first_arrival(key, chunks, state):
-    """Emit the earliest message of a transaction id the first time the id is seen."""
-    if state.exists:
-        return
-    best = None
-    for pdf in chunks:
-        if len(pdf) > 1:
-            pdf = pdf.sort_values(ARRIVAL, kind="mergesort").iloc[:1]
-        if best is None or _arrival_key(pdf) < _arrival_key(best):
-            best = pdf
-    if best is None:
-        return
-    state.update((True,))
-    yield best
+    def handleInputRows(self, key, rows, timerValues):
+        if self.seen.exists():
+            return iter([])
+        first = min(rows, key=lambda r: (r["msg_time"], r["msg_partition"], r["msg_offset"]))
+        self.seen.update((True,))
+        return iter([first])
+
+    def close(self) -> None:
+        pass
 
 
 def first_arrivals(valid: DataFrame) -> DataFrame:
-    """Streaming first-wins deduplication by transaction_id, unbounded in time."""
-    return valid.groupBy("transaction_id").applyInPandasWithState(
-        _first_arrival,
-        outputStructType=valid.schema,
-        stateStructType="seen boolean",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+    """Streaming first-wins deduplication by transaction_id, unbounded in time.
+
+    Keyed state needs the RocksDB state store, which the session is switched to.
+    """
+    valid.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    return valid.groupBy("transaction_id").transformWithState(
+        FirstArrival(), outputStructType=valid.schema, outputMode="Append", timeMode="None")
 
 
 def _fold_account(key, chunks, state):
