@@ -24,7 +24,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -61,34 +61,50 @@ def _parsed_schema(spark: SparkSession) -> T.StructType:
     return parse.parse_transactions(empty).schema
 
 
+STORED, SEEN = 1, 2
+
+
 class FirstArrival(StatefulProcessor):
     """Keyed by transaction_id: emit the earliest message the first time the id is seen.
 
+    The state is seeded with the ids already in the stored ledger, so the first
+    message of such an id leaves flagged ``_stored`` (a replay that must not be
+    charged) without joining the ever-growing ledger in every micro-batch.
     Row-based, so the many single-message ids cost no per-key DataFrame building.
     """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.seen = handle.getValueState("seen", T.StructType([T.StructField("seen", T.BooleanType())]))
+        self.status = handle.getValueState("status", T.StructType([T.StructField("status", T.IntegerType())]))
+
+    def handleInitialState(self, key, initialState, timerValues) -> None:
+        self.status.update((STORED,))
 
     def handleInputRows(self, key, rows, timerValues):
-        if self.seen.exists():
+        status = self.status.get()[0] if self.status.exists() else None
+        if status == SEEN:
             return iter([])
         first = min(rows, key=lambda r: (r["msg_time"], r["msg_partition"], r["msg_offset"]))
-        self.seen.update((True,))
-        return iter([first])
+        self.status.update((SEEN,))
+        return iter([Row(**first.asDict(), _stored=status == STORED)])
 
     def close(self) -> None:
         pass
 
 
-def first_arrivals(valid: DataFrame) -> DataFrame:
+def first_arrivals(valid: DataFrame, stored_ledger: DataFrame | None = None) -> DataFrame:
     """Streaming first-wins deduplication by transaction_id, unbounded in time.
 
-    Keyed state needs the RocksDB state store, which the session is switched to.
+    Adds ``_stored``: the id is already in ``stored_ledger``. Keyed state needs the
+    RocksDB state store, which the session is switched to.
     """
-    valid.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    spark = valid.sparkSession
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    schema = T.StructType(valid.schema.fields + [T.StructField("_stored", T.BooleanType())])
+    initial = None
+    if stored_ledger is not None:
+        initial = stored_ledger.select("transaction_id").groupBy("transaction_id")
     return valid.groupBy("transaction_id").transformWithState(
-        FirstArrival(), outputStructType=valid.schema, outputMode="Append", timeMode="None")
+        FirstArrival(), outputStructType=schema, outputMode="Append", timeMode="None", initialState=initial)
 
 
 def _fold_account(key, chunks, state):
@@ -156,24 +172,20 @@ class ScreeningLocations:
         return f"{self.root}/_checkpoints"
 
 
-def intake_streams(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(first arrivals of valid messages, rejected messages) of a message stream."""
+def intake_streams(messages: DataFrame, stored_ledger: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """(first arrivals of valid messages, flagged if already stored; rejected messages)."""
     classified = parse.classify_messages(messages)
-    return first_arrivals(parse.valid_transactions(classified)), parse.rejected_messages(classified)
+    kept = first_arrivals(parse.valid_transactions(classified), stored_ledger)
+    return kept, parse.rejected_messages(classified)
 
 
-def decision_stream(kept: DataFrame, accounts: DataFrame, ledger: DataFrame | None) -> DataFrame:
-    """Outcome and verdict of every kept purchase, against static accounts and stored ledger."""
-    if ledger is not None:
-        stored = ledger.select("transaction_id", F.lit(True).alias("_stored"))
-        kept = kept.join(stored, on="transaction_id", how="left")
-    else:
-        kept = kept.withColumn("_stored", F.lit(None).cast("boolean"))
+def decision_stream(kept: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Outcome and verdict of every kept purchase against the (static) account table."""
     acct = accounts.select(*ACCOUNT_COLUMNS).withColumn("_known", F.lit(True))
     joined = kept.join(acct, on="user_id", how="left")
     early = zip_verdict(F.col("is_local"), F.col("zipcode"), F.col("local_zipcode"),
                         F.col("billing_zipcode"), F.col("is_traveling"))
-    outcome = (F.when(F.col("_stored").isNotNull(), F.lit(REPLAYED))
+    outcome = (F.when(F.coalesce(F.col("_stored"), F.lit(False)), F.lit(REPLAYED))
                .when(F.col("_known").isNull(), F.lit(UNKNOWN_USER))
                .when(early.eqNullSafe(F.lit(BAD_ZIPCODE)), F.lit(ZIP_REJECTED))
                .otherwise(F.lit(SCREENED)))
@@ -216,10 +228,11 @@ def _trigger(available_now: bool, trigger_seconds: int) -> dict:
 
 def start_intake(spark: SparkSession, topic_location: str, loc: ScreeningLocations, fmt: str = "parquet",
                  max_files_per_trigger: int | None = None, available_now: bool = False,
-                 trigger_seconds: int = 1, topic_options: dict | None = None):
+                 trigger_seconds: int = 1, topic_options: dict | None = None,
+                 stored_ledger: DataFrame | None = None):
     """Start the intake stage: parse, quarantine rejects, keep the first arrival per id."""
     messages = topic.read_topic_stream(spark, topic_location, fmt, max_files_per_trigger, topic_options)
-    kept, rejects = intake_streams(messages)
+    kept, rejects = intake_streams(messages, stored_ledger)
     trigger = _trigger(available_now, trigger_seconds)
     kept_q = (kept.writeStream.format("parquet").option("checkpointLocation", f"{loc.checkpoint}/intake")
               .outputMode("append").trigger(**trigger).start(loc.kept))
@@ -229,13 +242,14 @@ def start_intake(spark: SparkSession, topic_location: str, loc: ScreeningLocatio
 
 
 def start_decisions(spark: SparkSession, loc: ScreeningLocations, accounts: DataFrame,
-                    ledger: DataFrame | None, available_now: bool = False, trigger_seconds: int = 1,
+                    available_now: bool = False, trigger_seconds: int = 1,
                     max_files_per_trigger: int | None = None):
     """Start the decision stage over the intake stage's committed output."""
-    reader = spark.readStream.schema(_parsed_schema(spark))
+    schema = T.StructType(_parsed_schema(spark).fields + [T.StructField("_stored", T.BooleanType())])
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    outcomes = decision_stream(reader.parquet(loc.kept), accounts, ledger)
+    outcomes = decision_stream(reader.parquet(loc.kept), accounts)
     return (outcomes.writeStream.format("parquet").partitionBy("outcome")
             .option("checkpointLocation", f"{loc.checkpoint}/decisions")
             .outputMode("append").trigger(**_trigger(available_now, trigger_seconds)).start(loc.outcomes))
@@ -252,11 +266,11 @@ def start_screening(spark: SparkSession, topic_location: str, accounts: DataFram
     """
     loc = ScreeningLocations(out_root.rstrip("/"))
     intake = start_intake(spark, topic_location, loc, fmt, max_files_per_trigger, available_now,
-                          trigger_seconds, topic_options)
+                          trigger_seconds, topic_options, stored_ledger=ledger)
     if available_now:
         for q in intake:
             q.awaitTermination()
-    decisions = start_decisions(spark, loc, accounts, ledger, available_now, trigger_seconds)
+    decisions = start_decisions(spark, loc, accounts, available_now, trigger_seconds)
     if available_now:
         decisions.awaitTermination()
     return loc, intake + [decisions]

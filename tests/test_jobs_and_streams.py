@@ -92,6 +92,10 @@ def test_stream_equals_batch_in_arrival_order(spark, sf_small, arrival_order_bat
                                _fresh("stream-"), max_files_per_trigger=1, available_now=True)
     got = S.screened_ledger_rows(spark, loc).collect()
     assert sorted(got) == sorted(arrival_order_batch)
+    replayed = {r.transaction_id for r in S.read_outcomes(spark, loc, S.REPLAYED).collect()}
+    assert replayed == {r.transaction_id for r in batch.replayed_transactions(spark, sf_small).collect()}
+    unknown = {r.transaction_id for r in S.read_outcomes(spark, loc, S.UNKNOWN_USER).collect()}
+    assert unknown == {r.transaction_id for r in batch.unknown_user_transactions(spark, sf_small).collect()}
 
 
 def test_stream_restart_charges_nothing_twice(spark, sf_small, arrival_order_batch):
