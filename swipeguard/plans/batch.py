@@ -267,9 +267,17 @@ def screening_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     classified = classified_messages(spark, root).select(
         "msg_partition", "msg_offset", "msg_time", "transaction_id", "user_id", "is_local",
         "local_zipcode", "reason")
+    # Rejected messages have no usable ids. Rather than letting their null keys pile
+    # into one partition of every shuffle below, each gets a distinct negative
+    # surrogate key, which spreads them evenly and can never match a stored id.
+    rejected = F.col("reason").isNotNull()
+    surrogate = F.lit(-1) - F.pmod(F.xxhash64("msg_partition", "msg_offset"), F.lit(1 << 62))
+    keyed = classified.select(
+        "msg_partition", "msg_offset", "msg_time", "is_local", "local_zipcode", "reason",
+        F.when(rejected, surrogate).otherwise(F.col("transaction_id")).alias("transaction_id"),
+        F.when(rejected, surrogate).otherwise(F.col("user_id")).alias("user_id"))
     w = Window.partitionBy("transaction_id").orderBy(*ARRIVAL_ORDER)
-    ranked = classified.withColumn(
-        "_first", F.when(F.col("reason").isNull(), F.row_number().over(w) == 1))
+    ranked = keyed.withColumn("_first", F.row_number().over(w) == 1)
     in_ledger = tables.ledger(spark, root).select("transaction_id", F.lit(True).alias("_stored"))
     acct = tables.accounts(spark, root).select("user_id", "zipcode", F.lit(True).alias("_known"))
     labelled = ranked.join(in_ledger, on="transaction_id", how="left").join(acct, on="user_id", how="left")
