@@ -131,3 +131,19 @@ def ignored_customer_updates(parsed_customers: DataFrame, accounts: DataFrame) -
     changed = F.array_compact(F.array(*[
         F.when(~F.col(n).eqNullSafe(F.col(f"_s_{n}")), F.lit(n)) for n in names]))
     return joined.select("line_id", "user_id", changed.alias("changed")).where(F.size("changed") > 0)
+
+
+def merchant_decline_rates(ledger: DataFrame) -> DataFrame:
+    """Per channel and merchant: purchases, declines and the decline rate.
+
+    A merchant whose purchases are declined far more often than its peers points at
+    a compromised terminal or a card-testing shop. The merchant is the store name
+    for in-store purchases and the online store name otherwise.
+    """
+    local = F.coalesce(F.col("is_local") == F.lit("YES"), F.lit(False))
+    approved = F.coalesce(F.col("alerted") == F.lit(APPROVED), F.lit(False))
+    counts = ledger.groupBy(
+        F.when(local, F.lit("in_store")).otherwise(F.lit("online")).alias("channel"),
+        F.when(local, F.col("local_store_name")).otherwise(F.col("online_store_name")).alias("merchant"),
+    ).agg(F.count(F.lit(1)).alias("transactions"), F.count_if(~approved).alias("declined"))
+    return counts.withColumn("decline_rate", F.col("declined").cast("double") / F.col("transactions"))

@@ -23,9 +23,6 @@ from swipeguard.operators.authorize import BATCH_ORDER, authorize
 from swipeguard.operators.dedupe import not_stored
 from swipeguard.schemas import ACCOUNT_COLUMNS, APPROVED, BAD_ZIPCODE, SCREENED_COLUMNS, TRANSACTION_KEYS
 
-ACCOUNT_STATE = ("zipcode", "credit_card_limit", "current_balance", "is_traveling")
-
-
 def new_transactions(deduped: DataFrame, ledger: DataFrame | None) -> DataFrame:
     """Deduplicated purchases whose id the ledger does not hold yet (all of them without a ledger)."""
     if ledger is None:

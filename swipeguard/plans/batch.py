@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from swipeguard.functions.rules import (
     DEFAULT_ZIP_GAP_THRESHOLD,
     in_store,
+    is_billing_mismatch,
+    is_remote,
     not_traveling,
     zip_unusable,
     zip_verdict,
@@ -30,7 +32,8 @@ from swipeguard.schemas import (
     SCREENED_COLUMNS,
     TRANSACTION_KEYS,
 )
-from swipeguard.sources import tables
+from swipeguard.session import scratch_path
+from swipeguard.sources import tables, topic
 
 # --- topic messages -------------------------------------------------------------
 
@@ -164,9 +167,10 @@ def zip_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def remote_purchases(spark: SparkSession, root: str, threshold: int = DEFAULT_ZIP_GAP_THRESHOLD) -> DataFrame:
-    rows = screening.with_zip_gap(screening.in_store_rows(_screenable(spark, root)))
-    return rows.where((F.col("zip_gap") > F.lit(threshold)) & not_traveling(F.col("is_traveling"))).select(
-        "transaction_id", "user_id", "zip_gap")
+    rows = screening.with_zip_gap(_screenable(spark, root))
+    remote = is_remote(F.col("is_local"), F.col("zipcode"), F.col("local_zipcode"), F.col("is_traveling"),
+                       threshold)
+    return rows.where(remote).select("transaction_id", "user_id", "zip_gap")
 
 
 def travel_exemptions(spark: SparkSession, root: str, threshold: int = DEFAULT_ZIP_GAP_THRESHOLD) -> DataFrame:
@@ -177,7 +181,7 @@ def travel_exemptions(spark: SparkSession, root: str, threshold: int = DEFAULT_Z
 
 def billing_mismatches(spark: SparkSession, root: str) -> DataFrame:
     rows = _screenable(spark, root)
-    mismatch = ~in_store(F.col("is_local")) & ~F.col("billing_zipcode").eqNullSafe(F.col("zipcode"))
+    mismatch = is_billing_mismatch(F.col("is_local"), F.col("zipcode"), F.col("billing_zipcode"))
     return rows.where(mismatch).select("transaction_id", "user_id", "billing_zipcode",
                                        F.col("zipcode").alias("home_zip"))
 
@@ -325,6 +329,10 @@ def account_activity_summary(spark: SparkSession, root: str) -> DataFrame:
     return analytics.account_activity_summary(tables.ledger(spark, root))
 
 
+def merchant_decline_rates(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.merchant_decline_rates(tables.ledger(spark, root))
+
+
 def approx_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return analytics.approx_amount_quantiles(tables.ledger(spark, root))
 
@@ -346,5 +354,19 @@ def ledger_verdict_audit(spark: SparkSession, root: str, threshold: int = DEFAUL
 
 
 def publish_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """The ledger as keyed wire messages (lazy; see ``publish_ledger`` to write them)."""
     return publish.to_messages(tables.ledger(spark, root))
 
+
+def publish_ledger(spark: SparkSession, root: str, location: str | None = None, fmt: str = "json") -> DataFrame:
+    """Write the ledger's keyed messages to a folder (or a Kafka topic) and return what was written.
+
+    Without a ``location`` the messages go to a fresh folder under the checkpoint root.
+    """
+    messages = publish.to_messages(tables.ledger(spark, root))
+    target = location or scratch_path(spark, "published-messages")
+    topic.write_messages(messages, target, fmt)
+    if fmt == "kafka":
+        return messages
+    return spark.read.schema(messages.schema).format(fmt).load(target).select(*messages.columns)
+

@@ -271,3 +271,10 @@ FROM parsed WHERE msg_time - time_stamp > INTERVAL 1 HOUR"""
 VERDICT_COUNTS_SQL = f"""{_DECIDED}
 SELECT verdict AS alerted, count(*) AS transactions, CAST(sum(amount) AS DECIMAL(38,2)) AS amount_total
 FROM decided GROUP BY verdict"""
+
+MERCHANT_DECLINE_RATES_SQL = """SELECT CASE WHEN is_local = 'YES' THEN 'in_store' ELSE 'online' END AS channel,
+       CASE WHEN is_local = 'YES' THEN local_store_name ELSE online_store_name END AS merchant,
+       count(*) AS transactions,
+       count(*) FILTER (WHERE alerted IS DISTINCT FROM 'NO') AS declined,
+       count(*) FILTER (WHERE alerted IS DISTINCT FROM 'NO') / count(*) AS decline_rate
+FROM ledger GROUP BY ALL"""
