@@ -70,8 +70,10 @@ def _measure_edges(batches):
     for batch in batches:
         if batch.num_rows == 0:
             continue
-        users, amounts, early, openings, limits = _columns(
-            batch, "user_id", "_amount_c", "_has_early", "_open_c", "_limit_c")
+        users, early = _columns(batch, "user_id", "_has_early")
+        amounts = batch.column("_amount_c").fill_null(0).to_numpy(zero_copy_only=False)
+        openings = batch.column("_open_c").to_pylist()
+        limits = batch.column("_limit_c").to_pylist()
         pid = int(batch.column("_pid")[0].as_py())
         effective = np.where(early, 0, amounts).astype(np.int64)
         starts = np.concatenate(([0], np.flatnonzero(users[1:] != users[:-1]) + 1))
@@ -84,7 +86,7 @@ def _measure_edges(batches):
                     middle = order.pop()
                     stats.pop(middle)
                 order.append(user)
-                stats[user] = [0, 0, 0, None, int(openings[s]), int(limits[s])]
+                stats[user] = [0, 0, 0, None, openings[s], limits[s]]
             st = stats[user]
             run = np.cumsum(effective[s:e]) + st[2]
             cand = int((~early[s:e]).sum())
@@ -120,6 +122,9 @@ def plan_segments(summaries):
         if len(segs) < 2:
             continue
         balance, limit = segs[0][6], segs[0][7]
+        if balance is None or limit is None:
+            serial.add(user)
+            continue
         last_approved, seq = None, 0
         for k, (pid, _, rows, cand, total, need, _, _) in enumerate(segs):
             if k > 0:
@@ -151,13 +156,13 @@ def _folder(starts: dict, serial: frozenset):
         seq = 0
         for batch in batches:
             users, amounts, limits, openings, early = [
-                c.tolist() for c in _columns(batch, "user_id", "_amount_c", "_limit_c", "_open_c", "_has_early")]
+                batch.column(c).to_pylist() for c in ("user_id", "_amount_c", "_limit_c", "_open_c", "_has_early")]
             if starts and batch.num_rows:
                 pid = int(batch.column("_pid")[0].as_py())
             n = len(users)
             keep = np.ones(n, dtype=bool)
             approved = np.zeros(n, dtype=bool)
-            after = np.zeros(n, dtype=np.int64)
+            after = [None] * n
             total = [None] * n
             position = np.zeros(n, dtype=np.int64)
             for i in range(n):
@@ -174,17 +179,23 @@ def _folder(starts: dict, serial: frozenset):
                     keep[i] = False
                     continue
                 if not early[i]:
-                    proposed = balance + amounts[i]
-                    if proposed <= limits[i]:
-                        balance = proposed
-                        last_approved = balance
+                    if balance is None or amounts[i] is None or limits[i] is None:
+                        # Unknown money is never over the limit (the comparison is unknown,
+                        # as in SQL): approved, with the balance unchanged.
                         approved[i] = True
+                        last_approved = balance
+                    else:
+                        proposed = balance + amounts[i]
+                        if proposed <= limits[i]:
+                            balance = proposed
+                            last_approved = balance
+                            approved[i] = True
                 seq += 1
                 after[i] = balance
                 total[i] = last_approved
                 position[i] = seq
             out = pa.RecordBatch.from_arrays(
-                list(batch.columns) + [pa.array(approved), pa.array(after),
+                list(batch.columns) + [pa.array(approved), pa.array(after, type=pa.int64()),
                                        pa.array(total, type=pa.int64()), pa.array(position)],
                 names=list(batch.schema.names) + ["_approved", "_after_c", "_total_c", "_seq"],
             )
