@@ -257,7 +257,8 @@ def start_decisions(spark: SparkSession, loc: ScreeningLocations, accounts: Data
 
 def start_screening(spark: SparkSession, topic_location: str, accounts: DataFrame, ledger: DataFrame | None,
                     out_root: str, fmt: str = "parquet", max_files_per_trigger: int | None = None,
-                    available_now: bool = False, trigger_seconds: int = 1, topic_options: dict | None = None):
+                    available_now: bool = False, trigger_seconds: int = 1, topic_options: dict | None = None,
+                    decision_files_per_trigger: int | None = None):
     """Run the whole screening stream; returns (locations, [intake, quarantine, decisions]).
 
     Continuous mode starts all three queries at once. With ``available_now`` the
@@ -270,7 +271,8 @@ def start_screening(spark: SparkSession, topic_location: str, accounts: DataFram
     if available_now:
         for q in intake:
             q.awaitTermination()
-    decisions = start_decisions(spark, loc, accounts, available_now, trigger_seconds)
+    decisions = start_decisions(spark, loc, accounts, available_now, trigger_seconds,
+                                decision_files_per_trigger)
     if available_now:
         decisions.awaitTermination()
     return loc, intake + [decisions]
