@@ -1,4 +1,4 @@
-"""Reference statements of the batch views in plain SQL (DuckDB dialect).
+"""The batch views stated in plain SQL (DuckDB dialect), as an independent check.
 
 Each constant states what one view in ``plans.batch`` returns, over the tables of
 a folder registered as views under their own names. They share building blocks

@@ -1,4 +1,4 @@
-"""Comparing a Spark DataFrame with the rows of a reference SQL statement run in DuckDB."""
+"""Comparing a Spark DataFrame with the rows of a SQL statement run in DuckDB."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Batch views against their reference SQL, on the scale tables and the odd tables."""
+"""Batch views against their SQL statements, on the scale tables and the odd tables."""
 
 from __future__ import annotations
 
@@ -37,7 +37,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("which", ["sf_mid", "odd_root"])
-def test_matches_reference_sql(spark, request, which, name, sql):
+def test_matches_sql_statement(spark, request, which, name, sql):
     root = request.getfixturevalue(which)
     df = getattr(batch, name)(spark, root)
     assert_same_rows(df, duck(root), sql)
