@@ -41,7 +41,7 @@ from swipeguard.functions.values import cents, money_from_cents
 from swipeguard.schemas import APPROVED, LIMIT_REACHED
 from swipeguard.session import checkpoint_root, ship_with_closures
 
-ship_with_closures(__name__)
+ship_with_closures("swipeguard")
 
 BATCH_ORDER = ("time_stamp", "transaction_id")
 

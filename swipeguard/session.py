@@ -96,11 +96,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def ship_with_closures(module_name: str) -> None:
-    """Send a module's functions to Python workers by value.
+    """Send a module's (or package's, with all its submodules) functions to Python workers by value.
 
-    Functions that run inside tasks (``mapInArrow``, stateful stream functions)
-    are then serialized with their code, so executors need no installed copy of
-    this package.
+    Functions that run inside tasks (``mapInArrow``, stateful stream processors)
+    are then serialized with their code and the helpers they call, so executors
+    need no installed copy of this package.
     """
     import sys
 

@@ -23,18 +23,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from swipeguard.functions.rules import zip_verdict
+from swipeguard.functions.rules import zip_verdict_value
 from swipeguard.functions.values import cents, money_from_cents
 from swipeguard.operators import parse
 from swipeguard.schemas import (
-    ACCOUNT_COLUMNS,
     APPROVED,
     BAD_ZIPCODE,
     LIMIT_REACHED,
@@ -44,7 +41,7 @@ from swipeguard.schemas import (
 from swipeguard.session import ship_with_closures
 from swipeguard.sources import topic
 
-ship_with_closures(__name__)
+ship_with_closures("swipeguard")
 
 ARRIVAL = ["msg_time", "msg_partition", "msg_offset"]
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -107,45 +104,77 @@ def first_arrivals(valid: DataFrame, stored_ledger: DataFrame | None = None) ->
         FirstArrival(), outputStructType=schema, outputMode="Append", timeMode="None", initialState=initial)
 
 
-def _fold_account(key, chunks, state):
-    """Decide one account's purchases of this micro-batch in arrival order."""
-    rows = pd.concat(list(chunks), ignore_index=True)
-    rows = rows.sort_values(ARRIVAL, kind="mergesort").reset_index(drop=True)
-    n = len(rows)
-    approved = [None] * n
-    after = [None] * n
-    seq_out = [None] * n
-    screened = (rows["outcome"] == SCREENED).tolist()
-    if any(screened):
-        if state.exists:
-            balance, total, seq = state.get
-        else:
-            first = screened.index(True)
-            balance = int(rows["_open_c"].iloc[first])
-            total = int(rows["_total_c"].iloc[first])
-            seq = 0
-        amounts = rows["_amount_c"].tolist()
-        limits = rows["_limit_c"].tolist()
-        early = rows["_has_early"].tolist()
-        for i in range(n):
-            if not screened[i]:
-                continue
-            ok = False
-            if not early[i]:
-                proposed = balance + int(amounts[i])
-                if proposed <= int(limits[i]):
-                    balance = proposed
-                    total = balance
-                    ok = True
-            seq += 1
-            approved[i] = ok
-            after[i] = balance
-            seq_out[i] = seq
-        state.update((balance, total, seq))
-    rows["_approved"] = pd.array(approved, dtype="boolean")
-    rows["_after_c"] = pd.array(after, dtype="Int64")
-    rows["user_seq"] = pd.array(seq_out, dtype="Int64")
-    yield rows
+_ACCOUNT_STATE = T.StructType([
+    T.StructField("zipcode", T.StringType()),
+    T.StructField("is_traveling", T.StringType()),
+    T.StructField("limit_c", T.LongType()),
+    T.StructField("balance_c", T.LongType()),
+    T.StructField("total_c", T.LongType()),
+    T.StructField("seq", T.LongType()),
+])
+
+_DECISION_FIELDS = [
+    T.StructField("outcome", T.StringType()),
+    T.StructField("early", T.StringType()),
+    T.StructField("_approved", T.BooleanType()),
+    T.StructField("_after_c", T.LongType()),
+    T.StructField("user_seq", T.LongType()),
+]
+
+
+class AccountFold(StatefulProcessor):
+    """Keyed by user_id: the account's rule fields and running balance, seeded from the account table.
+
+    Each micro-batch's kept purchases of the account are decided in arrival order.
+    Accounts are read once, as the initial state, instead of being joined to every
+    micro-batch; a purchase whose user has no state is an unknown user.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.account = handle.getValueState("account", _ACCOUNT_STATE)
+
+    def handleInitialState(self, key, initialState, timerValues) -> None:
+        self.account.update((initialState["zipcode"], initialState["is_traveling"], initialState["_limit_c"],
+                             initialState["_open_c"], initialState["_total_c"], 0))
+
+    def handleInputRows(self, key, rows, timerValues):
+        ordered = sorted(rows, key=lambda r: (r["msg_time"], r["msg_partition"], r["msg_offset"]))
+        state = list(self.account.get()) if self.account.exists() else None
+        out = []
+        for row in ordered:
+            d = row.asDict()
+            outcome, early, approved, after, seq = SCREENED, None, None, None, None
+            if d["_stored"]:
+                outcome = REPLAYED
+            elif state is None:
+                outcome = UNKNOWN_USER
+            else:
+                zipcode, traveling, limit, balance, total, seq = state
+                early = zip_verdict_value(d["is_local"], zipcode, d["local_zipcode"], d["billing_zipcode"],
+                                          traveling)
+                if early == BAD_ZIPCODE:
+                    outcome, early, seq = ZIP_REJECTED, None, None
+                else:
+                    approved = False
+                    if early is None:
+                        amount = None if d["amount"] is None else int(d["amount"] * 100)
+                        if balance is None or amount is None or limit is None:
+                            approved = True
+                        elif balance + amount <= limit:
+                            balance, approved = balance + amount, True
+                        if approved:
+                            total = balance
+                    seq += 1
+                    after = balance
+                    state = [zipcode, traveling, limit, balance, total, seq]
+            d.update(outcome=outcome, early=early, _approved=approved, _after_c=after, user_seq=seq)
+            out.append(Row(**d))
+        if state is not None:
+            self.account.update(tuple(state))
+        return iter(out)
+
+    def close(self) -> None:
+        pass
 
 
 @dataclass
@@ -180,38 +209,18 @@ def intake_streams(messages: DataFrame, stored_ledger: DataFrame | None = None)
 
 
 def decision_stream(kept: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Outcome and verdict of every kept purchase against the (static) account table."""
-    acct = accounts.select(*ACCOUNT_COLUMNS).withColumn("_known", F.lit(True))
-    joined = kept.join(acct, on="user_id", how="left")
-    early = zip_verdict(F.col("is_local"), F.col("zipcode"), F.col("local_zipcode"),
-                        F.col("billing_zipcode"), F.col("is_traveling"))
-    outcome = (F.when(F.coalesce(F.col("_stored"), F.lit(False)), F.lit(REPLAYED))
-               .when(F.col("_known").isNull(), F.lit(UNKNOWN_USER))
-               .when(early.eqNullSafe(F.lit(BAD_ZIPCODE)), F.lit(ZIP_REJECTED))
-               .otherwise(F.lit(SCREENED)))
-    prepared = joined.select(
-        *PARSED_TRANSACTION_COLUMNS, "zipcode", "credit_card_limit", "current_balance", "is_traveling",
-        "total_purchase",
-        outcome.alias("outcome"),
-        early.alias("early"),
-        F.coalesce(cents(F.col("amount")), F.lit(0)).alias("_amount_c"),
-        F.coalesce(cents(F.col("credit_card_limit")), F.lit(0)).alias("_limit_c"),
-        F.coalesce(cents(F.col("current_balance")), F.lit(0)).alias("_open_c"),
-        F.coalesce(cents(F.col("total_purchase")), F.lit(0)).alias("_total_c"),
-        early.isNotNull().alias("_has_early"),
-    )
-    out_schema = T.StructType(prepared.schema.fields + [
-        T.StructField("_approved", T.BooleanType()),
-        T.StructField("_after_c", T.LongType()),
-        T.StructField("user_seq", T.LongType()),
-    ])
-    folded = prepared.groupBy("user_id").applyInPandasWithState(
-        _fold_account,
-        outputStructType=out_schema,
-        stateStructType="balance long, total long, seq long",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+    """Outcome and verdict of every kept purchase; accounts enter once as keyed state."""
+    spark = kept.sparkSession
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    initial = accounts.select(
+        "user_id", "zipcode", "is_traveling",
+        cents(F.col("credit_card_limit")).alias("_limit_c"),
+        cents(F.col("current_balance")).alias("_open_c"),
+        cents(F.col("total_purchase")).alias("_total_c"),
+    ).groupBy("user_id")
+    schema = T.StructType(kept.schema.fields + _DECISION_FIELDS)
+    folded = kept.groupBy("user_id").transformWithState(
+        AccountFold(), outputStructType=schema, outputMode="Append", timeMode="None", initialState=initial)
     verdict = F.when(F.col("outcome") == F.lit(SCREENED), F.coalesce(
         F.col("early"), F.when(F.col("_approved"), F.lit(APPROVED)).otherwise(F.lit(LIMIT_REACHED))))
     return folded.select(
