@@ -115,3 +115,56 @@ def test_stream_restart_charges_nothing_twice(spark, sf_small, arrival_order_bat
     got = S.screened_ledger_rows(spark, loc)
     assert got.groupBy("transaction_id").count().where(F.col("count") > 1).count() == 0
     assert sorted(got.collect()) == sorted(arrival_order_batch)
+
+
+def test_account_refresh_sees_an_outside_edit(spark, sf_small):
+    """An account edit committed between two micro-batches applies from the next batch."""
+    from swipeguard.streaming import refresh
+
+    parts = _deliver(spark, sf_small, 2)
+    checked = {}
+    for edit in (False, True):
+        landing, store_root = _fresh("landing-"), _fresh("store-")
+        store = jobs.open_store(spark, store_root, tables.table_path(sf_small, "accounts"),
+                                tables.table_path(sf_small, "ledger"))
+        _land(parts[:1], landing, 1_000_000)
+        refresh.start_account_refresh(spark, landing, store, f"{store_root}/_ck", max_files_per_trigger=1,
+                                      available_now=True).awaitTermination()
+        if edit:
+            # An outside edit: every account's limit drops to zero.
+            base = store.latest()
+            accounts = store.read(jobs.ACCOUNTS, base).withColumn("credit_card_limit", F.lit(0).cast("decimal(18,2)"))
+            path = store.write(accounts, jobs.ACCOUNTS, base.version + 1)
+            store.commit(base, replaced={jobs.ACCOUNTS: path})
+        _land(parts[1:], landing, 2_000_000)
+        refresh.start_account_refresh(spark, landing, store, f"{store_root}/_ck", max_files_per_trigger=1,
+                                      available_now=True).awaitTermination()
+        snap = store.latest()
+        second = [p for p in snap.tables[jobs.LEDGER] if "/ledger/v=" in p][-1]
+        rows = spark.read.parquet(second)
+        checked[edit] = (rows.where(F.col("alerted") == "NO").count(),
+                         rows.where(F.col("alerted") == "limit reached").count())
+    assert checked[True][1] > checked[False][1]
+    assert checked[True][0] < checked[False][0]
+
+
+def test_customer_stream_equals_batch_load(spark, sf_small):
+    from swipeguard.streaming import refresh
+
+    lines = tables.read_table(spark, sf_small, tables.CUSTOMER_LINES)
+    landing, store_root = _fresh("lines-"), _fresh("store-")
+    names = [r[0] for r in lines.select("source_file").distinct().orderBy("source_file").collect()]
+    for i, name in enumerate(names):
+        lines.where(F.col("source_file") == name).coalesce(1).write.parquet(f"{landing}/f{i:03d}")
+    os.makedirs(f"{landing}/all")
+    for i in range(len(names)):
+        src = glob.glob(f"{landing}/f{i:03d}/part-*.parquet")[0]
+        target = f"{landing}/all/part-{i:05d}.parquet"
+        shutil.copy(src, target)
+        os.utime(target, (1_000_000 + i, 1_000_000 + i))
+    store = jobs.open_store(spark, store_root, tables.table_path(sf_small, "accounts"),
+                            tables.table_path(sf_small, "ledger"))
+    refresh.start_customer_load(spark, f"{landing}/all", store, f"{store_root}/_ck", max_files_per_trigger=1,
+                                available_now=True).awaitTermination()
+    got = store.read(jobs.CUSTOMERS).collect()
+    assert sorted(got) == sorted(batch.new_customers(spark, sf_small).collect())
