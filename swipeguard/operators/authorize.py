@@ -45,6 +45,18 @@ ship_with_closures("swipeguard")
 
 BATCH_ORDER = ("time_stamp", "transaction_id")
 
+# Below this estimated input size even the whole input folds quickly in one task,
+# so splitting hot accounts (one extra write of the input) does not pay off.
+SPLIT_MIN_BYTES = 256 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """Catalyst's size estimate of a DataFrame's optimized plan, when available."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
+
 # Segment summary emitted by the measuring pass for accounts at partition edges.
 _SEGMENT_SCHEMA = T.StructType([
     T.StructField("pid", T.IntegerType()),
@@ -245,7 +257,7 @@ def _fold_split_accounts(prepared: DataFrame, order, partitions: int | None) ->
 
 
 def authorize(candidates: DataFrame, order=BATCH_ORDER, partitions: int | None = None,
-              split_hot_accounts: bool = False) -> DataFrame:
+              split_hot_accounts: bool | str = "auto") -> DataFrame:
     """Decide every candidate purchase in order, per account.
 
     ``candidates`` carries ``user_id``, the ``order`` columns, ``amount``,
@@ -257,7 +269,8 @@ def authorize(candidates: DataFrame, order=BATCH_ORDER, partitions: int | None =
 
     With ``split_hot_accounts`` the input is materialized once in the checkpoint
     folder and accounts spanning partitions are split where exact (module notes);
-    otherwise each account is folded whole in one task.
+    otherwise each account is folded whole in one task. ``"auto"`` splits when the
+    optimizer estimates the input at ``SPLIT_MIN_BYTES`` or more (or cannot say).
     """
     prepared = candidates.select(
         "*",
@@ -266,6 +279,9 @@ def authorize(candidates: DataFrame, order=BATCH_ORDER, partitions: int | None =
         cents(F.col("current_balance")).alias("_open_c"),
         F.col("early").isNotNull().alias("_has_early"),
     )
+    if split_hot_accounts == "auto":
+        size = estimated_bytes(prepared)
+        split_hot_accounts = size is None or size >= SPLIT_MIN_BYTES
     if split_hot_accounts:
         folded = _fold_split_accounts(prepared, order, partitions)
     else:

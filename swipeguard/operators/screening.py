@@ -96,12 +96,13 @@ class Screening:
 
 def screen(deduped: DataFrame, accounts: DataFrame, ledger: DataFrame | None, order=BATCH_ORDER,
            threshold: int = DEFAULT_ZIP_GAP_THRESHOLD, partitions: int | None = None,
-           split_hot_accounts: bool = True) -> Screening:
+           split_hot_accounts: bool | str = "auto") -> Screening:
     """Screen deduplicated purchases against accounts, skipping ids already in the ledger.
 
-    With ``split_hot_accounts`` (the default) the fold input is materialized once in
-    the checkpoint folder so that an account with a large share of all purchases
-    can be folded in parallel segments (see ``operators.authorize``).
+    With ``split_hot_accounts`` the fold input is materialized once in the
+    checkpoint folder so that an account with a large share of all purchases can be
+    folded in parallel segments (see ``operators.authorize``); by default that
+    happens when the input is large enough for it to pay off.
     """
     enriched = with_zip_verdict(screenable(deduped, accounts, ledger), threshold)
     zip_rejects = enriched.where(F.col("early") == F.lit(BAD_ZIPCODE))
