@@ -19,7 +19,7 @@ from swipeguard.functions.rules import (
     zip_verdict,
 )
 from swipeguard.functions.values import zip_gap
-from swipeguard.operators.authorize import BATCH_ORDER, authorize
+from swipeguard.operators.authorize import BATCH_ORDER, SPLIT_MIN_BYTES, authorize, estimated_bytes
 from swipeguard.operators.dedupe import not_stored
 from swipeguard.schemas import ACCOUNT_COLUMNS, APPROVED, BAD_ZIPCODE, SCREENED_COLUMNS, TRANSACTION_KEYS
 
@@ -109,8 +109,13 @@ def screen(deduped: DataFrame, accounts: DataFrame, ledger: DataFrame | None, or
     candidates = enriched.where(F.col("early").isNull() | (F.col("early") != F.lit(BAD_ZIPCODE)))
     columns = [c for c in TRANSACTION_KEYS if c != "alerted"] + [
         c for c in candidates.columns if c not in TRANSACTION_KEYS]
+    if split_hot_accounts == "auto":
+        # Sized on the purchases before the joins: join estimates without column
+        # statistics multiply the sides and say nothing about the fold input.
+        size = estimated_bytes(deduped)
+        split_hot_accounts = size is None or size >= SPLIT_MIN_BYTES
     decided = authorize(candidates.select(*columns), order=order, partitions=partitions,
-                        split_hot_accounts=split_hot_accounts)
+                        split_hot_accounts=bool(split_hot_accounts))
     return Screening(decided=decided, zip_rejects=zip_rejects, order=tuple(order))
 
 
