@@ -168,3 +168,24 @@ def test_customer_stream_equals_batch_load(spark, sf_small):
                                 available_now=True).awaitTermination()
     got = store.read(jobs.CUSTOMERS).collect()
     assert sorted(got) == sorted(batch.new_customers(spark, sf_small).collect())
+
+
+def test_recent_alerts_board_tracks_the_stream(spark, sf_small):
+    from swipeguard.streaming import reports as stream_reports
+
+    parts = _deliver(spark, sf_small, 3)
+    landing = _fresh("landing-")
+    _land(parts, landing, 1_000_000)
+    accounts, ledger = tables.accounts(spark, sf_small), tables.ledger(spark, sf_small)
+    loc, _ = S.start_screening(spark, landing, accounts, ledger, _fresh("stream-"), max_files_per_trigger=1,
+                               available_now=True, decision_files_per_trigger=2)
+    board_root = _fresh("board-")
+    q = stream_reports.start_recent_alerts_board(spark, loc, ledger, board_root, f"{board_root}/_ck",
+                                                 available_now=True)
+    q.awaitTermination()
+    last = max(int(p.split("=")[-1]) for p in glob.glob(f"{board_root}/batch=*"))
+    board = {r.transaction_id for r in spark.read.parquet(f"{board_root}/batch={last}").collect()}
+    final = stream_reports.recent_alerts_after_stream(spark, loc, ledger, accounts)
+    declined_ids = {r.t_id for r in final.collect()}
+    assert len(board) == 10
+    assert declined_ids <= board
