@@ -24,6 +24,7 @@ from swipeguard.operators import parse, screening
 from swipeguard.operators.dedupe import dedupe_transactions
 from swipeguard.schemas import ACCOUNT_COLUMNS, CUSTOMER_KEYS, PARSED_TRANSACTION_COLUMNS, SCREENED_COLUMNS
 from swipeguard.session import scratch_path, use_utc
+from swipeguard.sources import tables
 from swipeguard.sources.store import Snapshot, TableStore
 
 log = logging.getLogger("swipeguard.jobs")
@@ -190,9 +191,8 @@ def run_load_and_screen_job(spark: SparkSession, lines_path: str, messages_path:
 
 
 def _paths(root: str):
-    from swipeguard.sources.tables import ACCOUNTS as A, CUSTOMER_LINES, LEDGER as L, TRANSACTION_MESSAGES, table_path
-    return (table_path(root, CUSTOMER_LINES), table_path(root, TRANSACTION_MESSAGES),
-            table_path(root, A), table_path(root, L))
+    return (tables.table_path(root, tables.CUSTOMER_LINES), tables.table_path(root, tables.TRANSACTION_MESSAGES),
+            tables.table_path(root, tables.ACCOUNTS), tables.table_path(root, tables.LEDGER))
 
 
 def screen_tables(spark: SparkSession, root: str) -> DataFrame:

@@ -35,7 +35,6 @@ from swipeguard.schemas import (
     APPROVED,
     BAD_ZIPCODE,
     LIMIT_REACHED,
-    PARSED_TRANSACTION_COLUMNS,
     SCREENED_COLUMNS,
 )
 from swipeguard.session import ship_with_closures
