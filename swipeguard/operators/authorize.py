@@ -24,9 +24,10 @@ purchase of the segment is approved. Walking an account's segments in order on
 the driver (a few numbers per partition), whenever the headroom at a segment's
 start covers its need, the segment approves everything and the next opening is
 exact: opening + total. Every segment then folds in parallel from its exact
-opening. Accounts for which the headroom runs out at a boundary cannot be split
-exactly; their rows are folded whole in one task, after a hash partitioning by
-account, which is the only exact way.
+opening. Where an account's headroom does not cover a segment's need, the rest
+of that account cannot be split exactly: its rows from that segment on (whose
+opening is still exact) are folded in one task after a hash partitioning by
+account, which is the only exact way, while its earlier segments stay parallel.
 """
 
 from __future__ import annotations
@@ -119,23 +120,26 @@ def _measure_edges(batches):
 
 
 def plan_segments(summaries):
-    """Opening state of every continuing segment, and the accounts that cannot be split.
+    """Opening state of every continuing segment, and where each account turns sequential.
 
     ``summaries`` are rows of (pid, user_id, rows, candidates, total_c, need_c,
     open_c, limit_c). Returns ({(pid, user): (opening_c, last_approved_c, seq)},
-    {unsplittable users}).
+    {user: pid}): the second maps an account to the first partition from which
+    its rows must be folded in one task, because the headroom at the start of that
+    segment does not cover its need. That segment's opening is still exact, so the
+    single-task fold starts there rather than at the account's first purchase.
     """
     by_user = {}
     for s in summaries:
         by_user.setdefault(s[1], []).append(s)
-    starts, serial = {}, set()
+    starts, serial_from = {}, {}
     for user, segs in by_user.items():
         segs.sort(key=lambda s: s[0])
         if len(segs) < 2:
             continue
         balance, limit = segs[0][6], segs[0][7]
         if balance is None or limit is None:
-            serial.add(user)
+            serial_from[user] = segs[0][0]
             continue
         last_approved, seq = None, 0
         for k, (pid, _, rows, cand, total, need, _, _) in enumerate(segs):
@@ -144,23 +148,23 @@ def plan_segments(summaries):
             if k == len(segs) - 1:
                 break
             if cand and limit - balance < need:
-                serial.add(user)
+                serial_from[user] = pid
                 break
             if cand:
                 balance += total
                 last_approved = balance
             seq += rows
-    for user in serial:
-        for key in [k for k in starts if k[1] == user]:
-            starts.pop(key)
-    return starts, serial
+    return starts, serial_from
 
 
-def _folder(starts: dict, serial: frozenset):
-    """The fold of one sorted partition, given opening states of continuing segments."""
+def _folder(starts: dict, serial_from: dict):
+    """The fold of one sorted partition, given opening states of continuing segments.
+
+    Rows of an account from its ``serial_from`` partition on are left out (they are
+    folded in one task elsewhere).
+    """
 
     def fold(batches):
-        pid = -1
         current_user = None
         skip = False
         balance = 0
@@ -169,9 +173,8 @@ def _folder(starts: dict, serial: frozenset):
         for batch in batches:
             users, amounts, limits, openings, early = [
                 batch.column(c).to_pylist() for c in ("user_id", "_amount_c", "_limit_c", "_open_c", "_has_early")]
-            if starts and batch.num_rows:
-                pid = int(batch.column("_pid")[0].as_py())
             n = len(users)
+            pids = batch.column("_pid").to_pylist() if (starts or serial_from) else [-1] * n
             keep = np.ones(n, dtype=bool)
             approved = np.zeros(n, dtype=bool)
             after = [None] * n
@@ -181,7 +184,8 @@ def _folder(starts: dict, serial: frozenset):
                 user = users[i]
                 if user != current_user:
                     current_user = user
-                    skip = user in serial
+                    pid = pids[i]
+                    skip = user in serial_from and pid >= serial_from[user]
                     start = starts.get((pid, user))
                     if start is None:
                         balance, last_approved, seq = openings[i], None, 0
@@ -230,7 +234,7 @@ def _fold_whole_accounts(prepared: DataFrame, order, partitions: int | None) ->
     arranged = (prepared.repartition(partitions, "user_id") if partitions
                 else prepared.repartition("user_id"))
     arranged = arranged.sortWithinPartitions("user_id", *order)
-    return arranged.mapInArrow(_folder({}, frozenset()), _fold_schema(prepared))
+    return arranged.mapInArrow(_folder({}, {}), _fold_schema(prepared))
 
 
 def _fold_split_accounts(prepared: DataFrame, order, partitions: int | None) -> DataFrame:
@@ -247,12 +251,19 @@ def _fold_split_accounts(prepared: DataFrame, order, partitions: int | None) ->
     checkpoint_root(spark)
     ranged = ranged.checkpoint(eager=True)
     summaries = [tuple(r) for r in ranged.mapInArrow(_measure_edges, _SEGMENT_SCHEMA).collect()]
-    starts, serial = plan_segments(summaries)
-    split = ranged.mapInArrow(_folder(starts, frozenset(serial)), _fold_schema(ranged)).drop("_pid")
-    if not serial:
+    starts, serial_from = plan_segments(summaries)
+    split = ranged.mapInArrow(_folder(starts, serial_from), _fold_schema(ranged)).drop("_pid")
+    if not serial_from:
         return split
-    rest = _fold_whole_accounts(ranged.where(F.col("user_id").isin(list(serial))).drop("_pid"),
-                                order, partitions)
+    # The sequential tails: rows of those accounts from their first unsplittable
+    # segment on, folded whole per account from that segment's exact opening.
+    first_serial = F.create_map(*[F.lit(v) for kv in serial_from.items() for v in kv])
+    tails = ranged.where(F.col("_pid") >= F.try_element_at(first_serial, F.col("user_id")))
+    arranged = (tails.repartition(partitions, "user_id") if partitions else tails.repartition("user_id"))
+    arranged = arranged.sortWithinPartitions("user_id", *order)
+    tail_starts = {(pid, user): starts[(pid, user)] for user, pid in serial_from.items()
+                   if (pid, user) in starts}
+    rest = arranged.mapInArrow(_folder(tail_starts, {}), _fold_schema(ranged)).drop("_pid")
     return split.unionByName(rest)
 
 

@@ -55,6 +55,8 @@ def test_plan_segments_walks_headroom():
     summaries = [(0, 1, 10, 10, 500, 600, 0, 1000), (1, 1, 10, 10, 300, 350, 0, 1000),
                  (2, 1, 5, 5, 100, 100, 0, 1000),
                  (0, 2, 10, 10, 500, 600, 0, 700), (1, 2, 10, 10, 300, 350, 0, 700), (2, 2, 4, 4, 1, 1, 0, 700)]
-    starts, serial = plan_segments(summaries)
-    assert starts == {(1, 1): (500, 500, 10), (2, 1): (800, 800, 20)}
-    assert serial == {2}
+    starts, serial_from = plan_segments(summaries)
+    # Account 1 splits everywhere; account 2 runs out of headroom in its second
+    # segment, which still gets its exact opening and starts the single-task tail.
+    assert starts == {(1, 1): (500, 500, 10), (2, 1): (800, 800, 20), (1, 2): (500, 500, 10)}
+    assert serial_from == {2: 1}
