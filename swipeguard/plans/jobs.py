@@ -16,7 +16,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from swipeguard.operators import customers as customer_ops
@@ -48,15 +48,25 @@ class RunReport:
         return self.version is not None
 
 
-def _stage(store: TableStore, classified: DataFrame, version: int, name: str) -> tuple[DataFrame, DataFrame]:
-    """Write classified rows once, split by outcome; return (valid, rejected) read back."""
+def _stage(store: TableStore, classified: DataFrame, version: int, name: str):
+    """Write classified rows once, split by outcome; return (valid, rejected, counts) read back.
+
+    The valid and rejected counts are observed while the rows are written, so the
+    report costs no further scan.
+    """
     path = f"{store.root}/_staging/{name}/v={version}"
     outcome = F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected"))
     staged = classified.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
-    staged.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(path)
+    seen = Observation(f"{name}_counts")
+    observed = staged.withColumn("outcome", outcome).observe(
+        seen, F.count_if(F.col("reason").isNull()).alias("valid"),
+        F.count_if(F.col("reason").isNotNull()).alias("rejected"))
+    observed.write.mode("overwrite").partitionBy("outcome").parquet(path)
+    counts = seen.get
     back = store.spark.read.parquet(path)
     return (back.where(F.col("outcome") == "valid").drop("outcome"),
-            back.where(F.col("outcome") == "rejected").drop("outcome"))
+            back.where(F.col("outcome") == "rejected").drop("outcome"),
+            (int(counts["valid"]), int(counts["rejected"])))
 
 
 def _existing(store: TableStore, snap: Snapshot, name: str) -> DataFrame | None:
@@ -76,7 +86,8 @@ def load_customer_file(spark: SparkSession, lines: DataFrame, store: TableStore,
     use_utc(spark)
     base = store.latest()
     version = base.version + 1
-    valid, rejected = _stage(store, parse.classify_customer_lines(lines), version, "customer_lines")
+    valid, rejected, (n_valid, n_rejected) = _stage(store, parse.classify_customer_lines(lines), version,
+                                                    "customer_lines")
     valid = valid.select(*parse.LINE_COLUMNS, *CUSTOMER_KEYS)
     quarantine = _new_rejects(store, base, rejected.select(*parse.LINE_COLUMNS, "value", "reason"),
                               LINE_QUARANTINE, ["line_id"])
@@ -92,8 +103,6 @@ def load_customer_file(spark: SparkSession, lines: DataFrame, store: TableStore,
 
     written = inserted_back.count()
     new_rejects = spark.read.parquet(quarantine_path).count()
-    n_valid = valid.count()
-    n_rejected = rejected.count()
     log.info("customer load: %d valid lines, %d rejected lines, %d new users", n_valid, n_rejected, written)
     if written == 0 and new_rejects == 0:
         return RunReport(None, n_valid, n_rejected, 0)
@@ -121,7 +130,7 @@ def screen_messages(spark: SparkSession, messages: DataFrame, store: TableStore,
     use_utc(spark)
     base = store.latest()
     version = base.version + 1
-    valid, rejected = _stage(store, parse.classify_messages(messages), version, "messages")
+    valid, rejected, (n_valid, n_rejected) = _stage(store, parse.classify_messages(messages), version, "messages")
     valid = valid.select(*PARSED_TRANSACTION_COLUMNS)
     quarantine = _new_rejects(store, base, rejected.select("msg_partition", "msg_offset", "msg_time",
                                                            "value", "reason"),
@@ -139,8 +148,6 @@ def screen_messages(spark: SparkSession, messages: DataFrame, store: TableStore,
 
     written = new_rows.count()
     new_rejects = spark.read.parquet(quarantine_path).count()
-    n_valid = valid.count()
-    n_rejected = rejected.count()
     log.info("screening: %d valid messages, %d rejected, %d screened", n_valid, n_rejected, written)
     if written == 0 and new_rejects == 0:
         return RunReport(None, n_valid, n_rejected, 0)

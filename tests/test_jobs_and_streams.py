@@ -63,6 +63,8 @@ def test_uncommitted_folders_are_invisible(spark, sf_small):
     assert store.read(jobs.LEDGER).count() == before
     report = jobs.screen_messages(spark, tables.messages(spark, sf_small), store)
     assert report.committed and store.read(jobs.LEDGER).count() == before + report.written
+    assert report.valid == batch.parse_transactions(spark, sf_small).count()
+    assert report.rejected == batch.transaction_rejects(spark, sf_small).count()
 
 
 def test_customer_load_is_safe_to_rerun(spark, sf_small):
