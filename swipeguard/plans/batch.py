@@ -24,6 +24,7 @@ from swipeguard.operators import analytics, customers, parse, publish, reports,
 from swipeguard.operators.dedupe import ARRIVAL_ORDER
 from swipeguard.operators.dedupe import dedupe_transactions as _dedupe
 from swipeguard.schemas import (
+    APPROVED,
     BAD_ZIPCODE,
     LEDGER_COLUMNS,
     LIMIT_REACHED,
@@ -229,12 +230,15 @@ def verdict_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def balance_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per screened account: opening + approved amounts = closing, from one pass over the decisions."""
     run = run_screening(spark, root)
-    closing = run.closing_accounts().select("user_id", F.col("current_balance").alias("closing_balance"))
-    approved = screening.approved_totals(run.decided)
+    per_account = run.decided.groupBy("user_id").agg(
+        F.max_by("balance_after", "user_seq").alias("closing_balance"),
+        F.sum(F.when(F.col("alerted") == F.lit(APPROVED), F.col("amount"))).cast("decimal(38,2)")
+        .alias("_approved"))
     opening = tables.accounts(spark, root).select("user_id", F.col("current_balance").alias("opening_balance"))
-    joined = closing.join(opening, on="user_id").join(approved, on="user_id", how="left")
-    total = F.coalesce(F.col("approved_total"), F.lit(0).cast("decimal(38,2)"))
+    joined = per_account.join(opening, on="user_id")
+    total = F.coalesce(F.col("_approved"), F.lit(0).cast("decimal(38,2)"))
     return joined.select(
         "user_id", "opening_balance", total.alias("approved_total"), "closing_balance",
         F.coalesce((F.col("opening_balance") + total) == F.col("closing_balance"), F.lit(False)).alias("balanced"))

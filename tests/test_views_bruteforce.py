@@ -90,6 +90,8 @@ def test_approx_daily_active_users_within_five_percent(spark, root):
 def test_balance_reconciliation_all_balanced(spark, root):
     rows = batch.balance_reconciliation(spark, root).collect()
     assert rows and all(r.balanced for r in rows)
+    closing = {r.user_id: r.current_balance for r in batch.closing_accounts(spark, root).collect()}
+    assert {r.user_id: r.closing_balance for r in rows} == closing
 
 
 def test_screening_reconciliation_accounts_for_every_message(spark, root):
