@@ -1,0 +1 @@
+"""Batch views over table folders, the SQL statements that check them, and the table-changing jobs."""
