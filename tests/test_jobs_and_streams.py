@@ -191,3 +191,18 @@ def test_recent_alerts_board_tracks_the_stream(spark, sf_small):
     declined_ids = {r.t_id for r in final.collect()}
     assert len(board) == 10
     assert declined_ids <= board
+
+
+def test_watermark_dedupe_keeps_state_bounded_and_rows_unique(spark, sf_small):
+    from swipeguard.streaming import intake
+
+    parts = _deliver(spark, sf_small, 4)
+    landing, out = _fresh("landing-"), _fresh("wm-")
+    _land(parts, landing, 1_000_000)
+    intake.start_watermark_dedupe(spark, landing, f"{out}/rows", f"{out}/_ck", delay="1 hour",
+                                  max_files_per_trigger=1, available_now=True).awaitTermination()
+    rows = spark.read.parquet(f"{out}/rows")
+    assert rows.groupBy("transaction_id").count().where(F.col("count") > 1).count() == 0
+    parsed = batch.parse_transactions(spark, sf_small)
+    assert rows.exceptAll(parsed).count() == 0
+    assert rows.count() <= batch.dedupe_transactions(spark, sf_small).count()
