@@ -206,3 +206,19 @@ def test_watermark_dedupe_keeps_state_bounded_and_rows_unique(spark, sf_small):
     parsed = batch.parse_transactions(spark, sf_small)
     assert rows.exceptAll(parsed).count() == 0
     assert rows.count() <= batch.dedupe_transactions(spark, sf_small).count()
+
+
+def test_command_line_screen_and_rerun(spark, sf_small, capsys):
+    from swipeguard.__main__ import main
+
+    store = _fresh("cli-store-")
+    args = ["screen", "--messages", tables.table_path(sf_small, "transaction_messages"),
+            "--accounts", tables.table_path(sf_small, "accounts"),
+            "--ledger", tables.table_path(sf_small, "ledger"), "--store", store]
+    assert main(args) == 0
+    first = capsys.readouterr().out.strip().splitlines()[-1]
+    assert main(args) == 0
+    second = capsys.readouterr().out.strip().splitlines()[-1]
+    import json
+    assert json.loads(first)["screened"] == batch.screen_transactions(spark, sf_small).count()
+    assert json.loads(second)["screened"] == 0 and json.loads(second)["version"] is None
