@@ -16,10 +16,13 @@ from pyspark.sql import SparkSession
 # Settings the jobs are tuned for. AQE coalesces small shuffle partitions, splits
 # skewed join partitions (one account can hold a large share of all purchases) and
 # turns sort-merge joins into broadcast joins only when a side is measured small.
+# On a cluster, set spark.sql.shuffle.partitions from the largest shuffle (about
+# total shuffle bytes / 128 MB); AQE then merges partitions down to the advisory size.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "10000",
