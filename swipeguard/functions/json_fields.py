@@ -61,15 +61,26 @@ def _json_text(doc: Column, key: str) -> Column:
 
 
 def is_id(doc: Column, key: str) -> Column:
-    """An id is a JSON integer or a string of ASCII digits."""
+    """An id is a JSON integer or a string of ASCII digits.
+
+    Digits-only text is valid whichever JSON type it came from; only other text
+    (a negative number, say) needs the JSON rendering to tell a number from a string.
+    """
     j = _json_text(doc, key)
-    return F.coalesce(j.rlike(_JSON_INTEGER) | j.rlike(_JSON_DIGIT_STRING), F.lit(False))
+    typed = F.coalesce(j.rlike(_JSON_INTEGER) | j.rlike(_JSON_DIGIT_STRING), F.lit(False))
+    return F.when(F.coalesce(text(doc, key).rlike(DIGITS_PATTERN), F.lit(False)), F.lit(True)).otherwise(typed)
 
 
 def is_money(doc: Column, key: str) -> Column:
-    """Money is a JSON number or a string holding a plain decimal number."""
+    """Money is a JSON number or a string holding a plain decimal number.
+
+    Text in plain decimal form is valid whichever JSON type it came from; only
+    other text (an exponent, say) needs the JSON rendering.
+    """
     j = _json_text(doc, key)
-    return F.coalesce(j.rlike(_JSON_NUMBER) | j.rlike(_JSON_DECIMAL_STRING), F.lit(False))
+    typed = F.coalesce(j.rlike(_JSON_NUMBER) | j.rlike(_JSON_DECIMAL_STRING), F.lit(False))
+    plain = F.coalesce(text(doc, key).rlike(PLAIN_DECIMAL_PATTERN), F.lit(False))
+    return F.when(plain, F.lit(True)).otherwise(typed)
 
 
 def first_failure(checks) -> Column:
