@@ -9,12 +9,13 @@ much faster than the number of purchases, so a general parallel prefix is not
 practical either.)
 
 Plan. The balance-free verdicts are computed first for all rows at once
-(``functions.rules``). The fold input is range-partitioned by (account, order) and
-sorted within partitions, so small accounts sit whole inside one partition while a
-hot account is cut into consecutive segments spread over many partitions. The
-fold streams over Arrow record batches with one running balance per partition, so
-memory stays bounded by the batch size; the wide text columns pass through
-without conversion, and money is folded in integer cents.
+(``functions.rules``). The fold streams over Arrow record batches of a partition
+sorted by (account, order) with one running balance, so memory stays bounded by
+the batch size; the wide text columns pass through without conversion, and money
+is folded in integer cents. Small inputs are hash-partitioned by account, so each
+account is whole in one task. Large inputs are range-partitioned by (account,
+order) instead: small accounts still sit whole inside one partition, while a hot
+account is cut into consecutive segments spread over many partitions.
 
 A segment that does not start an account needs the balance the previous segment
 ended with. A cheap first pass measures, for the accounts that straddle partition
