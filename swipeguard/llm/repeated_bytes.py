@@ -20,11 +20,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import scratch_path
 from .run_length_index import repeated_starts
 from .text_batches import add_from_text, text_runs
 
 GRAM = 16
-SHARD_BYTES = 1 << 20
+# A shard of this size stays in the processor's cache.
+SHARD_BYTES = 1 << 18
 # An anchor with more different segments than this has its windows compared one by one, by digest.
 CROWDED = 1500
 
@@ -99,7 +101,8 @@ def _cut_out(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
                 columns = zip(zip(*out[first:first + 10_000], strict=True), (pa.int64(), pa.int64(), pa.int32(), pa.binary()), strict=True)
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in columns], ["anchor", "doc", "start", "piece"])
 
-    return texts.join(lists, "doc").select("doc", "text", "pieces").mapInArrow(read, "anchor long, doc long, start int, piece binary")
+    # The key isn't needed, but with it Spark shuffles the texts once for this join and the last one.
+    return texts.join(lists, "doc").select("key", "text", "doc", "pieces").mapInArrow(read, "anchor long, doc long, start int, piece binary")
 
 
 def _partial_matches(pieces: DataFrame, length: int) -> DataFrame:
@@ -158,20 +161,22 @@ def remove_repeats(docs: DataFrame, length: int = 200, key: str = "doc_id", text
     holds the other bytes, which need not be valid text. Matches never cross
     documents. Null texts count as empty. Repeated rows are copies of each other.
     """
-    texts = docs.select(F.col(key), F.coalesce(text, F.lit("")).alias("text")).withColumn("doc", F.xxhash64(key, "text"))
-    long = texts.filter(F.octet_length("text") >= length).select("doc", "text")
-    found = _all_segments(long, length)
+    spark = docs.sparkSession
+    texts = docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text")).withColumn("doc", F.xxhash64("key", "text"))
+    found = _all_segments(texts.filter(F.octet_length("text") >= length).select("doc", "text"), length)
     kinds = found.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), F.min("doc").alias("doc"), F.min_by("start", "doc").alias("start"),
                                                   F.first("windows").alias("windows"))
+    met = found.groupBy("anchor").count().filter("count > 1").select("anchor")
+    # Written once, since every later step needs it; most anchors occur once and are gone by now.
+    path = scratch_path(spark, "repeated-segments")
+    kinds.join(met, "anchor").write.parquet(path)
+    kinds = spark.read.parquet(path)
     several = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("copies").alias("fewest")).filter("kinds > 1 and fewest = 1")
-    mixed = kinds.join(several.drop("fewest"), "anchor").select("anchor", "doc", "start", "windows", "kinds")
-
-    crowded = F.col("kinds") > CROWDED
-    pieces = _cut_out(long.distinct(), mixed.filter(~crowded), length)
-    many = _cut_out(long.distinct(), mixed.filter(crowded), length)
+    mixed = kinds.join(several, "anchor").select("anchor", "doc", "start", "windows", (F.col("kinds") > CROWDED).alias("crowded"))
+    few, many = (_cut_out(texts, mixed.filter(kind), length) for kind in ("not crowded", "crowded"))
     copied = found.join(kinds.filter("copies > 1").select("anchor", "digest"), ["anchor", "digest"])
     copied = copied.select("doc", F.col("start").alias("from"), (F.col("start") + F.col("windows") + length - 1).alias("to"))
-    spans = _partial_matches(pieces, length).union(_crowded_matches(many, length)).union(copied)
+    spans = _partial_matches(few, length).union(_crowded_matches(many, length)).union(copied)
     spans = spans.groupBy("doc").agg(F.collect_list(F.struct("from", "to")).alias("spans"))
 
     def apply(rows: pa.Array) -> list:
@@ -192,5 +197,5 @@ def remove_repeats(docs: DataFrame, length: int = 200, key: str = "doc_id", text
             kept.append(np.frombuffer(data, np.uint8)[~gone].tobytes())
         return [pa.array(sizes, pa.int64()), pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), pa.array(kept, pa.binary())]
 
-    joined = texts.join(spans, "doc", "left").select(key, F.struct("text", "spans").alias("pack"))
+    joined = texts.join(spans, "doc", "left").select(F.col("key").alias(key), F.struct("text", "spans").alias("pack"))
     return add_from_text(joined, apply, "n_bytes long, removed array<struct<start:long,end:long>>, kept binary", "pack", [key])

@@ -6,72 +6,78 @@ import numpy as np
 
 
 def suffix_order(text: np.ndarray) -> np.ndarray:
-    """Positions sorted by the suffix that starts there. Zeros end a piece; each sorts by its place.
+    """Positions sorted by the suffix that starts there.
 
     Ranks of prefixes double in length until all differ. Two ranks and the position
-    share one integer, so each round is one plain sort.
+    share one integer, so each round is one plain sort; a text has less than 2 MB.
     """
     n = len(text)
-    bits = max(1, int(n + 1).bit_length())
+    bits = int(n + 1).bit_length()
     place, low = np.arange(n, dtype=np.uint64), np.uint64((1 << bits) - 1)
-    zeros = text == 0
-    # Zeros rank first, by place; other bytes after them.
-    rank = np.where(zeros, np.cumsum(zeros) - 1, 0).astype(np.uint64)
-    used = np.flatnonzero(np.bincount(text, minlength=256)[1:]) + 1
+    # The first round ranks as many letters as fit beside the position.
     codes = np.zeros(256, np.uint64)
-    codes[used] = np.arange(len(used), dtype=np.uint64) + np.uint64(zeros.sum())
-    rank = np.where(zeros, rank, codes[text])
-    step = 1
+    used = np.flatnonzero(np.bincount(text, minlength=256))
+    codes[used] = np.arange(1, len(used) + 1, dtype=np.uint64)
+    width = int(len(used)).bit_length()
+    step = max(1, (64 - bits) // width)
+    letters = np.concatenate((codes[text], np.zeros(step, np.uint64)))
+    key = np.zeros(n, np.uint64)
+    for i in range(step):
+        key = key << np.uint64(width) | letters[i:i + n]
+    key = np.sort(key << np.uint64(bits) | place)
     while True:
-        follow = np.zeros(n, np.uint64)
-        follow[:n - step] = rank[step:] + np.uint64(1)
-        key = np.sort((rank << np.uint64(2 * bits)) | (follow << np.uint64(bits)) | place)
         order = (key & low).astype(np.int64)
         key >>= np.uint64(bits)
-        new = np.concatenate(([0], key[1:] != key[:-1])).astype(np.uint64)
-        names = np.cumsum(new, dtype=np.uint64)
+        names = np.zeros(n, np.uint64)
+        np.cumsum(key[1:] != key[:-1], out=names[1:])
         if names[-1] == n - 1:
             return order
         rank = np.empty(n, np.uint64)
         rank[order] = names
+        key = rank << np.uint64(bits)
+        key[:max(0, n - step)] |= rank[step:] + np.uint64(1)
+        key = np.sort(key << np.uint64(bits) | place)
         step *= 2
 
 
 def repeated_starts(text: np.ndarray, length: int) -> np.ndarray:
-    """Where a stretch of ``length`` bytes starts that also starts elsewhere in the text; no stretch crosses a zero.
+    """Where a stretch of ``length`` bytes starts that also starts elsewhere in the text; no stretch holds a zero.
 
     Neighbours in suffix order share the longest matches. Where the transform's
     letter stays the same, a match is the one before it less its first byte, so only
     the ends of runs are compared; the statistics of all other positions follow by
-    streaming over the text.
+    streaming over the text. The text holds no byte 254.
     """
-    if len(text) < 2:
+    n = len(text)
+    if n < 2:
         return np.zeros(0, np.int64)
     order = suffix_order(text)
     letters = text[order - 1]
-    heads = np.flatnonzero(np.concatenate(([True], (letters[1:] != letters[:-1]) | (letters[1:] == 0))))
-    heads = np.union1d(heads, np.flatnonzero(order == 0))
-    run_start, run_end_before = order[heads], order[heads - 1]
-    match = np.zeros(len(text), np.int64)
-    match[run_start] = _common(text, run_start, run_end_before)
-    match[order[0]] = 0
-    is_head = np.zeros(len(text), bool)
-    is_head[run_start] = True
-    last_head = np.maximum.accumulate(np.where(is_head, np.arange(len(text)), 0))
-    match = match[last_head] - (np.arange(len(text)) - last_head)
+    # A run's sampled ends: where it starts in the text, and where the run before it ends.
+    heads = np.flatnonzero(np.concatenate(([True], letters[1:] != letters[:-1])) | (order == 0) | np.concatenate(([True], order[:-1] == 0)))
+    place = np.arange(n)
+    match, last_head = np.zeros(n, np.int64), np.zeros(n, np.int64)
+    match[order[heads[1:]]] = _common(text, order[heads[1:]], order[heads[1:] - 1])
+    last_head[order[heads]] = order[heads]
+    last_head = np.maximum.accumulate(last_head)
+    match = match[last_head] - (place - last_head)
+    # A match ends at the next zero.
+    zeros = np.append(np.flatnonzero(text == 0), n)
     long = match[order] >= length
-    return np.sort(order[long | np.concatenate((long[1:], [False]))])
+    found = np.sort(order[long | np.append(long[1:], False)])
+    return found[zeros[np.searchsorted(zeros, found)] - found >= length]
 
 
 def _common(text: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The common length of the suffixes at a and b up to the next zero."""
-    padded = np.concatenate((text, np.zeros(8, np.uint8)))
-    words = np.lib.stride_tricks.as_strided(padded, (len(text) + 1, 8), (1, 1))
+    """The common length of the suffixes at a and b."""
+    padded = np.concatenate((text, np.full(8, 254, np.uint8)))
+    words = np.lib.stride_tricks.as_strided(padded, (len(text) + 1, 8), (1, 1)).copy().view(np.uint64)[:, 0]
     found, open_ = np.zeros(len(a), np.int64), np.arange(len(a))
     while len(open_):
-        x, y = words[np.minimum(a[open_] + found[open_], len(text))], words[np.minimum(b[open_] + found[open_], len(text))]
-        same = (x == y) & (x != 0)
-        step = np.where(same.all(axis=1), 8, same.argmin(axis=1))
-        found[open_] += step
-        open_ = open_[step == 8]
+        differs = words[a[open_] + found[open_]] ^ words[b[open_] + found[open_]]
+        # The lowest set bit lies in the first byte that differs.
+        lowest = (differs & (~differs + np.uint64(1))).astype(np.float64)
+        same = np.where(differs == 0, 8, np.log2(np.maximum(lowest, 1)).astype(np.int64) // 8)
+        found[open_] += same
+        open_ = open_[(same == 8) & (np.maximum(a[open_], b[open_]) + found[open_] < len(text))]
     return found

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-RUN_BYTES = 1 << 20
+# A run of this size and numpy's arrays for it stay in the processor's cache.
+RUN_BYTES = 1 << 18
 
 
 def text_runs(texts: pa.Array, run_bytes: int = RUN_BYTES, run_rows: int = 4096) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
