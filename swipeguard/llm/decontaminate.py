@@ -154,20 +154,23 @@ def add_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 10, text: str
 
 
 def remove_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 10, text: str = "text") -> DataFrame:
-    """Cut benchmark passages out of the texts, from the first to the last word of each merged span; other texts stay as they are."""
-    found = add_leaks(docs.withColumn("__kept", F.col(text)), benchmark, width, text, [*docs.columns, "__kept"])
-
-    def compute(rows: pa.Array) -> list:
-        texts, leaks = rows.field("text"), rows.field("words")
-        cleaned = texts.to_pylist() if pc.any(pc.greater(pc.list_value_length(leaks), 0)).as_py() else None
-        if cleaned is None:
-            return [texts]
-        for i in np.flatnonzero(pc.greater(pc.list_value_length(leaks), 0).to_numpy(False)):
-            cleaned[i] = cut_words(cleaned[i], np.array(leaks[int(i)].as_py()))
-        return [pa.array(cleaned, pa.string())]
-
-    packed = found.withColumn("__pack", F.struct(F.col("__kept").alias("text"), F.col("leaked_words").alias("words")))
-    return add_from_text(packed, compute, f"`{text}` string", "__pack", docs.columns).select(*docs.columns)
+    """Cut benchmark passages out of the texts, from the first to the last word of each merged span; other texts stay as they are.
+
+    Each block of the benchmark is searched in what the blocks before it left.
+    """
+    columns = docs.columns
+    for block in phrase_blocks(benchmark, width):
+        shared = docs.sparkSession.sparkContext.broadcast(block)
+
+        def compute(texts: pa.Array, shared=shared) -> list:
+            _, words, _ = shared.value.find(texts)
+            hit = np.zeros(len(texts), bool)
+            hit[list(words)] = True
+            cleaned = [cut_words(texts[row].as_py(), words[row]) for row in sorted(words)]
+            return [pc.replace_with_mask(texts, pa.array(hit), pa.array(cleaned, texts.type))]
+
+        docs = add_from_text(docs, compute, f"`{text}` string", text)
+    return docs.select(*columns)
 
 
 def cut_words(text: str, places: np.ndarray) -> str:

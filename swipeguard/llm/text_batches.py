@@ -18,6 +18,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 # A run of this size and numpy's arrays for it stay in the processor's cache.
 RUN_BYTES = 1 << 18
+# Rows of a batch that are computed, and sent back, at once.
+STEP_ROWS = 2048
 
 
 def text_runs(texts: pa.Array, run_bytes: int = RUN_BYTES, run_rows: int = 4096) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -51,10 +53,14 @@ def add_from_text(docs: DataFrame, compute: Callable[[pa.Array], list], new: str
 
     def batches(source):
         for batch in source:
-            made = compute(batch.column(len(kept)))
-            made = [x if isinstance(x, pa.Array) else pa.array(x, t.type) for x, t in zip(made, types, strict=True)]
-            made = [x if x.type == t.type else x.cast(t.type) for x, t in zip(made, types, strict=True)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:len(kept)], *made], [*kept, *new.names])
+            for first in range(0, batch.num_rows, STEP_ROWS):
+                part = batch.slice(first, STEP_ROWS)
+                made = compute(part.column(len(kept)))
+                made = [x if isinstance(x, pa.Array) else pa.array(x, t.type) for x, t in zip(made, types, strict=True)]
+                made = [x if x.type == t.type else x.cast(t.type) for x, t in zip(made, types, strict=True)]
+                yield pa.RecordBatch.from_arrays([*part.columns[:len(kept)], *made], [*kept, *new.names])
+        # Python workers outlive a task; what they keep would add up over the stages of a job.
+        pa.default_memory_pool().release_unused()
 
     schema = T.StructType([*(frame.schema[name] for name in kept), *new.fields])
     return frame.mapInArrow(batches, schema)
