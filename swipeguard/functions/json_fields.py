@@ -16,27 +16,35 @@ from swipeguard.functions.values import DIGITS_PATTERN, PLAIN_DECIMAL_PATTERN
 # JSON text of a number as rendered by to_json on a variant scalar.
 _JSON_INTEGER = r"^-?[0-9]+$"
 _JSON_NUMBER = r"^-?[0-9]"
-_JSON_DIGIT_STRING = '^"' + DIGITS_PATTERN[1:-1] + '"$'
-_JSON_DECIMAL_STRING = '^"' + PLAIN_DECIMAL_PATTERN[1:-1] + '"$'
+_JSON_DIGIT_STRING = '^"' + DIGITS_PATTERN[1:-2] + r'"\z'
+_JSON_DECIMAL_STRING = '^"' + PLAIN_DECIMAL_PATTERN[1:-2] + r'"\z'
 
 
 def parse_document(value: Column) -> Column:
-    """Parse JSON text to a VARIANT, or null when it is not valid JSON."""
-    return F.try_parse_json(value)
+    """Parse JSON text, wrapped in a list, to a VARIANT, or null when it is not valid JSON.
+
+    The parser stops after the first value and ignores what follows. Inside a list,
+    most text after the value breaks the JSON or adds an element.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
 
 
 def is_json_object(value: Column, doc: Column) -> Column:
     """True when the text parsed and is one JSON object with nothing after it."""
+    # Only text after the value that starts with a bracket could close the list early.
+    wrapped = F.try_parse_json(F.concat(F.lit('{"a":'), value, F.lit("}")))
     return (
         doc.isNotNull()
         & F.coalesce(value.rlike(r"^\s*\{"), F.lit(False))
         & F.coalesce(value.rlike(r"\}\s*$"), F.lit(False))
+        & F.variant_get(doc, "$[1]", "variant").isNull()
+        & F.when(value.rlike(r"\}\s*\]"), wrapped.isNotNull()).otherwise(F.lit(True))
     )
 
 
 def field(doc: Column, key: str) -> Column:
     """The raw variant of one top-level key; SQL null when the key is absent."""
-    return F.variant_get(doc, f"$.{key}", "variant")
+    return F.variant_get(doc, f"$[0].{key}", "variant")
 
 
 def has_field(doc: Column, key: str) -> Column:
@@ -53,7 +61,7 @@ def has_all_fields(doc: Column, keys) -> Column:
 
 def text(doc: Column, key: str) -> Column:
     """A field as text: strings verbatim, numbers as written, JSON null as null."""
-    return F.try_variant_get(doc, f"$.{key}", "string")
+    return F.try_variant_get(doc, f"$[0].{key}", "string")
 
 
 def _json_text(doc: Column, key: str) -> Column:

@@ -8,25 +8,22 @@ from pyspark.sql import functions as F
 from swipeguard.schemas import MONEY
 
 # Wire format of purchase times: yyyyMMdd HHmmss, always UTC.
-WIRE_TIME_PATTERN = r"^[0-9]{8} [0-9]{6}$"
+WIRE_TIME_PATTERN = r"^[0-9]{8} [0-9]{6}\z"
 # A plain decimal number written as text: optional minus, digits, optional fraction.
-PLAIN_DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
-DIGITS_PATTERN = r"^[0-9]+$"
+PLAIN_DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
+DIGITS_PATTERN = r"^[0-9]+\z"
 # Digits with optional surrounding white space (a zip code "trimmed").
-TRIMMED_DIGITS_PATTERN = r"^\s*[0-9]+\s*$"
+TRIMMED_DIGITS_PATTERN = r"^\s*[0-9]+\s*\z"
 
 
 def to_cents_money(text: Column) -> Column:
     """Exact decimal text to DECIMAL(18,2), rounded half up to cents; null if not numeric."""
-    wide = text.try_cast("decimal(38,18)")
+    # The third decimal alone decides the rounding, so longer fractions are cut there, not rounded twice.
+    short = F.when(F.length(text) > 18, F.regexp_replace(text, r"(\.[0-9]{3})[0-9]+\z", "$1")).otherwise(text)
+    wide = short.try_cast("decimal(38,18)")
     return F.round(wide, 2).try_cast(MONEY)
 
 
-def is_digits(text: Column) -> Column:
-    """True when the text is one or more ASCII digits (false for null)."""
-    return F.coalesce(text.rlike(DIGITS_PATTERN), F.lit(False))
-
-
 def trimmed_digits(text: Column) -> Column:
     """True when the text, trimmed of white space, is all ASCII digits."""
     return F.coalesce(text.rlike(TRIMMED_DIGITS_PATTERN), F.lit(False))

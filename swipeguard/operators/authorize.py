@@ -11,11 +11,13 @@ practical either.)
 Plan. The balance-free verdicts are computed first for all rows at once
 (``functions.rules``). The fold streams over Arrow record batches of a partition
 sorted by (account, order) with one running balance, so memory stays bounded by
-the batch size; the wide text columns pass through without conversion, and money
-is folded in integer cents. Small inputs are hash-partitioned by account, so each
-account is whole in one task. Large inputs are range-partitioned by (account,
-order) instead: small accounts still sit whole inside one partition, while a hot
-account is cut into consecutive segments spread over many partitions.
+the batch size; text columns pass through without conversion, and money is folded
+in integer cents. Where an account's headroom covers the largest running sum of its
+purchases in a batch, all are approved at once by a cumulative sum; only accounts
+that may reach their limit are walked purchase by purchase.
+
+Rows are range-partitioned by (account, order): small accounts sit whole inside one
+partition, while a hot account is cut into consecutive segments spread over many.
 
 A segment that does not start an account needs the balance the previous segment
 ended with. A cheap first pass measures, for the accounts that straddle partition
@@ -47,18 +49,6 @@ ship_with_closures("swipeguard")
 
 BATCH_ORDER = ("time_stamp", "transaction_id")
 
-# Below this estimated input size even the whole input folds quickly in one task,
-# so splitting hot accounts (one extra write of the input) does not pay off.
-SPLIT_MIN_BYTES = 256 * 1024 * 1024
-
-
-def estimated_bytes(df: DataFrame) -> int | None:
-    """Catalyst's size estimate of a DataFrame's optimized plan, when available."""
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return None
-
 # Segment summary emitted by the measuring pass for accounts at partition edges.
 _SEGMENT_SCHEMA = T.StructType([
     T.StructField("pid", T.IntegerType()),
@@ -166,57 +156,62 @@ def _folder(starts: dict, serial_from: dict):
     """
 
     def fold(batches):
-        current_user = None
-        skip = False
-        balance = 0
-        last_approved = None
-        seq = 0
+        user, state = None, None  # the account read last, and its (balance, last approved balance, position)
         for batch in batches:
-            users, amounts, limits, openings, early = [
-                batch.column(c).to_pylist() for c in ("user_id", "_amount_c", "_limit_c", "_open_c", "_has_early")]
-            n = len(users)
-            pids = batch.column("_pid").to_pylist() if (starts or serial_from) else [-1] * n
-            keep = np.ones(n, dtype=bool)
-            approved = np.zeros(n, dtype=bool)
-            after = [None] * n
-            total = [None] * n
-            position = np.zeros(n, dtype=np.int64)
-            for i in range(n):
-                user = users[i]
-                if user != current_user:
-                    current_user = user
-                    pid = pids[i]
-                    skip = user in serial_from and pid >= serial_from[user]
-                    start = starts.get((pid, user))
-                    if start is None:
-                        balance, last_approved, seq = openings[i], None, 0
-                    else:
-                        balance, last_approved, seq = start
-                if skip:
-                    keep[i] = False
-                    continue
-                if not early[i]:
-                    if balance is None or amounts[i] is None or limits[i] is None:
+            if batch.num_rows == 0:
+                continue
+            users, pids, early = _columns(batch, "user_id", "_pid", "_has_early")
+            amounts, limits, openings = [batch.column(c) for c in ("_amount_c", "_limit_c", "_open_c")]
+            first = np.concatenate(([0], np.flatnonzero(users[1:] != users[:-1]) + 1))
+            sizes = np.diff(np.append(first, len(users)))
+            opening, limit = openings.take(pa.array(first)).to_pylist(), limits.take(pa.array(first)).to_pylist()
+            keep = np.ones(len(first), dtype=bool)
+            states = []
+            for i, at in enumerate(first.tolist()):
+                key = (int(pids[at]), int(users[at]))
+                keep[i] = not (key[1] in serial_from and key[0] >= serial_from[key[1]])
+                states.append(state if key[1] == user else starts.get(key, (opening[i], None, 0)))
+                user = key[1]
+
+            # Approve whole accounts where nothing can reach the limit.
+            known = amounts.is_valid().to_numpy(zero_copy_only=False) | early
+            cents_ = amounts.fill_null(0).to_numpy(zero_copy_only=False)
+            moved = np.where(early, 0, cents_)
+            run = np.cumsum(moved)
+            run -= np.repeat(run[first] - moved[first], sizes)
+            peak = np.maximum.reduceat(np.where(early, np.iinfo(np.int64).min, run), first)
+            tried = np.cumsum(~early)
+            tried -= np.repeat(tried[first] - ~early[first], sizes)
+            plain = np.minimum.reduceat(known, first) & np.array(
+                [s[0] is not None and top is not None and s[0] + p <= top
+                 for s, top, p in zip(states, limit, peak.tolist(), strict=True)])
+            balance = np.array([s[0] or 0 for s in states], dtype=np.int64)
+            last = np.array([s[1] or 0 for s in states], dtype=np.int64)
+            approved = ~early
+            after = run + np.repeat(balance, sizes)
+            total = np.where(tried > 0, after, np.repeat(last, sizes))
+            no_after = np.zeros(len(users), dtype=bool)
+            no_total = (tried == 0) & np.repeat([s[1] is None for s in states], sizes)
+            position = np.arange(1, len(users) + 1) - np.repeat(first, sizes) + np.repeat([s[2] for s in states], sizes)
+
+            for i in np.flatnonzero(~plain & keep).tolist():
+                now, latest, _ = states[i]
+                for j in range(first[i], first[i] + sizes[i]):
+                    if not early[j]:
                         # Unknown money is never over the limit (the comparison is unknown,
                         # as in SQL): approved, with the balance unchanged.
-                        approved[i] = True
-                        last_approved = balance
-                    else:
-                        proposed = balance + amounts[i]
-                        if proposed <= limits[i]:
-                            balance = proposed
-                            last_approved = balance
-                            approved[i] = True
-                seq += 1
-                after[i] = balance
-                total[i] = last_approved
-                position[i] = seq
+                        unknown = now is None or limit[i] is None or not known[j]
+                        approved[j] = unknown or now + int(cents_[j]) <= limit[i]
+                        if approved[j]:
+                            now = now if unknown else now + int(cents_[j])
+                            latest = now
+                    after[j], no_after[j] = now or 0, now is None
+                    total[j], no_total[j] = latest or 0, latest is None
+            state = (None if no_after[-1] else int(after[-1]), None if no_total[-1] else int(total[-1]), int(position[-1]))
             out = pa.RecordBatch.from_arrays(
-                list(batch.columns) + [pa.array(approved), pa.array(after, type=pa.int64()),
-                                       pa.array(total, type=pa.int64()), pa.array(position)],
-                names=list(batch.schema.names) + ["_approved", "_after_c", "_total_c", "_seq"],
-            )
-            yield out.filter(pa.array(keep)) if not keep.all() else out
+                [*batch.columns, pa.array(approved), pa.array(after, mask=no_after), pa.array(total, mask=no_total), pa.array(position)],
+                names=[*batch.schema.names, "_approved", "_after_c", "_total_c", "_seq"])
+            yield out if keep.all() else out.filter(pa.array(np.repeat(keep, sizes)))
 
     return fold
 
@@ -230,15 +225,7 @@ def _fold_schema(prepared: DataFrame) -> T.StructType:
     ])
 
 
-def _fold_whole_accounts(prepared: DataFrame, order, partitions: int | None) -> DataFrame:
-    """Every account whole in one task: hash-partition by account, sort, fold."""
-    arranged = (prepared.repartition(partitions, "user_id") if partitions
-                else prepared.repartition("user_id"))
-    arranged = arranged.sortWithinPartitions("user_id", *order)
-    return arranged.mapInArrow(_folder({}, {}), _fold_schema(prepared))
-
-
-def _fold_split_accounts(prepared: DataFrame, order, partitions: int | None) -> DataFrame:
+def _fold(prepared: DataFrame, order, partitions: int | None) -> DataFrame:
     """Range-partitioned fold in which hot accounts are cut into segments (see module notes)."""
     spark = prepared.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -269,7 +256,7 @@ def _fold_split_accounts(prepared: DataFrame, order, partitions: int | None) ->
 
 
 def authorize(candidates: DataFrame, order=BATCH_ORDER, partitions: int | None = None,
-              split_hot_accounts: bool | str = "auto") -> DataFrame:
+              columns: list[str] | None = None) -> DataFrame:
     """Decide every candidate purchase in order, per account.
 
     ``candidates`` carries ``user_id``, the ``order`` columns, ``amount``,
@@ -279,27 +266,21 @@ def authorize(candidates: DataFrame, order=BATCH_ORDER, partitions: int | None =
     before any) and ``user_seq`` (position in the account's order). Input rows
     must be unique per account and order key.
 
-    With ``split_hot_accounts`` the input is materialized once in the checkpoint
-    folder and accounts spanning partitions are split where exact (module notes);
-    otherwise each account is folded whole in one task. ``"auto"`` splits when the
-    optimizer estimates the input at ``SPLIT_MIN_BYTES`` or more (or cannot say).
+    The input is written once to the checkpoint folder. ``columns`` names those of
+    ``candidates`` that the caller needs in the result; no others are shuffled.
     """
+    columns = candidates.columns if columns is None else columns
+    needed = {*columns, "user_id", "early", *order}
     prepared = candidates.select(
-        "*",
+        *[c for c in candidates.columns if c in needed],
         cents(F.col("amount")).alias("_amount_c"),
         cents(F.col("credit_card_limit")).alias("_limit_c"),
         cents(F.col("current_balance")).alias("_open_c"),
         F.col("early").isNotNull().alias("_has_early"),
     )
-    if split_hot_accounts == "auto":
-        size = estimated_bytes(prepared)
-        split_hot_accounts = size is None or size >= SPLIT_MIN_BYTES
-    if split_hot_accounts:
-        folded = _fold_split_accounts(prepared, order, partitions)
-    else:
-        folded = _fold_whole_accounts(prepared, order, partitions)
+    folded = _fold(prepared, order, partitions)
     verdict = F.coalesce(F.col("early"), F.when(F.col("_approved"), F.lit(APPROVED)).otherwise(F.lit(LIMIT_REACHED)))
-    keep = [c for c in candidates.columns
+    keep = [c for c in columns
             if c not in ("alerted", "balance_after", "approved", "total_after", "user_seq")]
     return folded.select(
         *keep,

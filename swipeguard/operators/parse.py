@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from swipeguard.functions import json_fields as J
 from swipeguard.functions.rules import in_store
 from swipeguard.functions.values import parse_wire_time, to_cents_money, trimmed_digits
+from swipeguard.session import use_utc
 from swipeguard.schemas import (
     CUSTOMER_KEYS,
     CUSTOMER_TEXT,
@@ -32,6 +33,7 @@ def _parse_once(rows: DataFrame, keep, value: str = "value") -> DataFrame:
     the validation reads, but it never moves a filter below the generator that
     defines the column it tests.
     """
+    use_utc(rows.sparkSession)
     one = F.array(F.struct(J.parse_document(F.col(value)).alias("_doc")))
     return rows.select(*keep, value, F.inline(one))
 

@@ -19,9 +19,9 @@ from swipeguard.functions.rules import (
     zip_verdict,
 )
 from swipeguard.functions.values import zip_gap
-from swipeguard.operators.authorize import BATCH_ORDER, SPLIT_MIN_BYTES, authorize, estimated_bytes
+from swipeguard.operators.authorize import BATCH_ORDER, authorize
 from swipeguard.operators.dedupe import not_stored
-from swipeguard.schemas import ACCOUNT_COLUMNS, APPROVED, BAD_ZIPCODE, SCREENED_COLUMNS, TRANSACTION_KEYS
+from swipeguard.schemas import ACCOUNT_COLUMNS, BAD_ZIPCODE, SCREENED_COLUMNS, TRANSACTION_KEYS
 
 def new_transactions(deduped: DataFrame, ledger: DataFrame | None) -> DataFrame:
     """Deduplicated purchases whose id the ledger does not hold yet (all of them without a ledger)."""
@@ -96,26 +96,20 @@ class Screening:
 
 def screen(deduped: DataFrame, accounts: DataFrame, ledger: DataFrame | None, order=BATCH_ORDER,
            threshold: int = DEFAULT_ZIP_GAP_THRESHOLD, partitions: int | None = None,
-           split_hot_accounts: bool | str = "auto") -> Screening:
+           columns: list[str] | None = None) -> Screening:
     """Screen deduplicated purchases against accounts, skipping ids already in the ledger.
 
-    With ``split_hot_accounts`` the fold input is materialized once in the
-    checkpoint folder so that an account with a large share of all purchases can be
-    folded in parallel segments (see ``operators.authorize``); by default that
-    happens when the input is large enough for it to pay off.
+    The rows to decide are written once to the checkpoint folder, arranged so that an
+    account with a large share of all purchases is folded in parallel segments (see
+    ``operators.authorize``). ``columns`` limits the purchase and account columns of
+    ``decided`` to those that the caller needs.
     """
     enriched = with_zip_verdict(screenable(deduped, accounts, ledger), threshold)
     zip_rejects = enriched.where(F.col("early") == F.lit(BAD_ZIPCODE))
     candidates = enriched.where(F.col("early").isNull() | (F.col("early") != F.lit(BAD_ZIPCODE)))
-    columns = [c for c in TRANSACTION_KEYS if c != "alerted"] + [
+    kept = [c for c in TRANSACTION_KEYS if c != "alerted"] + [
         c for c in candidates.columns if c not in TRANSACTION_KEYS]
-    if split_hot_accounts == "auto":
-        # Sized on the purchases before the joins: join estimates without column
-        # statistics multiply the sides and say nothing about the fold input.
-        size = estimated_bytes(deduped)
-        split_hot_accounts = size is None or size >= SPLIT_MIN_BYTES
-    decided = authorize(candidates.select(*columns), order=order, partitions=partitions,
-                        split_hot_accounts=bool(split_hot_accounts))
+    decided = authorize(candidates.select(*kept), order=order, partitions=partitions, columns=columns)
     return Screening(decided=decided, zip_rejects=zip_rejects, order=tuple(order))
 
 
@@ -130,8 +124,3 @@ def updated_accounts(accounts: DataFrame, closing: DataFrame) -> DataFrame:
         F.coalesce("_tp", "total_purchase").alias("total_purchase"),
     )
 
-
-def approved_totals(decided: DataFrame) -> DataFrame:
-    return decided.groupBy("user_id").agg(
-        F.sum(F.when(F.col("alerted") == F.lit(APPROVED), F.col("amount")).otherwise(F.lit(0))
-              .cast("decimal(38,2)")).alias("approved_total"))

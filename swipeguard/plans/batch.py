@@ -133,10 +133,10 @@ def enlarged_accounts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_screening(spark: SparkSession, root: str, accounts: DataFrame | None = None,
-                  threshold: int = DEFAULT_ZIP_GAP_THRESHOLD) -> screening.Screening:
+                  threshold: int = DEFAULT_ZIP_GAP_THRESHOLD, columns: list[str] | None = None) -> screening.Screening:
     acct = accounts if accounts is not None else tables.accounts(spark, root)
     return screening.screen(dedupe_transactions(spark, root), acct, tables.ledger(spark, root),
-                            threshold=threshold)
+                            threshold=threshold, columns=columns)
 
 
 def active_accounts(spark: SparkSession, root: str) -> DataFrame:
@@ -207,18 +207,24 @@ def ordered_user_histories(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sequential_authorization(spark: SparkSession, root: str) -> DataFrame:
-    return run_screening(spark, root).verdicts()
+    return run_screening(spark, root, columns=["transaction_id", "user_id"]).verdicts()
+
+
+def decide_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Decide purchases held back by an outage; they are neither in the topic nor in the ledger."""
+    return screening.screen(tables.backlog(spark, root), tables.accounts(spark, root), None,
+                            columns=["transaction_id", "user_id"]).verdicts()
 
 
 def limit_declines(spark: SparkSession, root: str) -> DataFrame:
-    decided = run_screening(spark, root).decided
+    decided = run_screening(spark, root, columns=["transaction_id", "user_id", "amount", "credit_card_limit"]).decided
     return decided.where(F.col("alerted") == F.lit(LIMIT_REACHED)).select(
         "transaction_id", "user_id", "amount", F.col("balance_after").alias("balance_before"),
         "credit_card_limit")
 
 
 def closing_accounts(spark: SparkSession, root: str) -> DataFrame:
-    return run_screening(spark, root).closing_accounts()
+    return run_screening(spark, root, columns=["user_id", "total_purchase"]).closing_accounts()
 
 
 def updated_accounts(spark: SparkSession, root: str) -> DataFrame:
@@ -226,7 +232,7 @@ def updated_accounts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def verdict_counts(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.verdict_counts(run_screening(spark, root).decided)
+    return analytics.verdict_counts(run_screening(spark, root, columns=["user_id"]).decided)
 
 
 def balance_reconciliation(spark: SparkSession, root: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from swipeguard.operators import customers as customer_ops
 from swipeguard.operators import parse, screening
 from swipeguard.operators.dedupe import dedupe_transactions
-from swipeguard.schemas import ACCOUNT_COLUMNS, CUSTOMER_KEYS, PARSED_TRANSACTION_COLUMNS, SCREENED_COLUMNS
+from swipeguard.schemas import ACCOUNT_COLUMNS, CUSTOMER_KEYS, MONEY, PARSED_TRANSACTION_COLUMNS, SCREENED_COLUMNS
 from swipeguard.session import scratch_path, use_utc
 from swipeguard.sources import tables
 from swipeguard.sources.store import Snapshot, TableStore
@@ -54,16 +54,14 @@ def _stage(store: TableStore, classified: DataFrame, version: int, name: str):
     The valid and rejected counts are observed while the rows are written, so the
     report costs no further scan.
     """
-    path = f"{store.root}/_staging/{name}/v={version}"
     outcome = F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected"))
     staged = classified.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
     seen = Observation(f"{name}_counts")
     observed = staged.withColumn("outcome", outcome).observe(
         seen, F.count_if(F.col("reason").isNull()).alias("valid"),
         F.count_if(F.col("reason").isNotNull()).alias("rejected"))
-    observed.write.mode("overwrite").partitionBy("outcome").parquet(path)
+    back = store.stage(observed, name, version, "outcome")
     counts = seen.get
-    back = store.spark.read.parquet(path)
     return (back.where(F.col("outcome") == "valid").drop("outcome"),
             back.where(F.col("outcome") == "rejected").drop("outcome"),
             (int(counts["valid"]), int(counts["rejected"])))
@@ -103,6 +101,7 @@ def load_customer_file(spark: SparkSession, lines: DataFrame, store: TableStore,
 
     written = inserted_back.count()
     new_rejects = spark.read.parquet(quarantine_path).count()
+    store.clear_staging()
     log.info("customer load: %d valid lines, %d rejected lines, %d new users", n_valid, n_rejected, written)
     if written == 0 and new_rejects == 0:
         return RunReport(None, n_valid, n_rejected, 0)
@@ -148,6 +147,7 @@ def screen_messages(spark: SparkSession, messages: DataFrame, store: TableStore,
 
     written = new_rows.count()
     new_rejects = spark.read.parquet(quarantine_path).count()
+    store.clear_staging()
     log.info("screening: %d valid messages, %d rejected, %d screened", n_valid, n_rejected, written)
     if written == 0 and new_rejects == 0:
         return RunReport(None, n_valid, n_rejected, 0)
@@ -166,7 +166,10 @@ def open_store(spark: SparkSession, store_root: str, accounts_path: str, ledger_
 def _new_ledger_rows(store: TableStore, report: RunReport) -> DataFrame:
     if report.committed:
         return store.spark.read.parquet(store.table_path(LEDGER, report.version))
-    return store.spark.createDataFrame([], store.read(LEDGER).select(*SCREENED_COLUMNS).schema)
+    ledger = store.read(LEDGER)
+    if "balance_after" not in ledger.columns:
+        ledger = ledger.withColumn("balance_after", F.lit(None).cast(MONEY))
+    return store.spark.createDataFrame([], ledger.select(*SCREENED_COLUMNS).schema)
 
 
 def run_screening_job(spark: SparkSession, messages_path: str, accounts_path: str, ledger_path: str,

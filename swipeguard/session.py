@@ -7,7 +7,7 @@ the wire format is defined in.
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -49,7 +49,9 @@ def build_session(app_name: str = "swipeguard", master: str | None = None,
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Pin the session clock to UTC; purchase times and wire text are UTC."""
+    """Pin the session clock to UTC; purchase times and wire text are UTC. Of a key that a JSON text repeats, the last value counts."""
+    if spark.conf.get("spark.sql.variant.allowDuplicateKeys", None) != "true":
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
@@ -58,12 +60,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and scratch tables.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint directory).
-    Only when neither is set, as in a local test session, a private folder is
-    created and registered so that ``DataFrame.checkpoint()`` works.
+    Only a local session without either gets a private folder; on a cluster,
+    executors couldn't share it, so a missing setting is an error.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not re.match(r"local(\[|$)", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="swipeguard-ckpt-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
@@ -88,16 +92,6 @@ def is_local_path(path: str) -> bool:
     return "://" not in path or path.startswith("file:")
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Existence check that works for any Hadoop file system."""
-    if is_local_path(path):
-        return os.path.exists(local_path(path))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def ship_with_closures(module_name: str) -> None:
     """Send a module's (or package's, with all its submodules) functions to Python workers by value.
 

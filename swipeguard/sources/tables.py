@@ -46,6 +46,10 @@ def ledger(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, LEDGER)
 
 
+def backlog(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "backlog_purchases")
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread rows over all cores before CPU-heavy parsing when the scan has few splits.
 

@@ -250,14 +250,13 @@ def start_intake(spark: SparkSession, topic_location: str, loc: ScreeningLocatio
 
 
 def start_decisions(spark: SparkSession, loc: ScreeningLocations, accounts: DataFrame,
-                    available_now: bool = False, trigger_seconds: int = 1,
-                    max_files_per_trigger: int | None = None):
-    """Start the decision stage over the intake stage's committed output."""
+                    available_now: bool = False, trigger_seconds: int = 1):
+    """Start the decision stage over the intake stage's committed output.
+
+    It takes whole intake batches, so that an account's purchases stay in order.
+    """
     schema = T.StructType(_parsed_schema(spark).fields + [T.StructField("_stored", T.BooleanType())])
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    outcomes = decision_stream(reader.parquet(loc.kept), accounts)
+    outcomes = decision_stream(spark.readStream.schema(schema).parquet(loc.kept), accounts)
     return (outcomes.writeStream.format("parquet").partitionBy("outcome")
             .option("checkpointLocation", f"{loc.checkpoint}/decisions")
             .outputMode("append").trigger(**_trigger(available_now, trigger_seconds)).start(loc.outcomes))
@@ -265,8 +264,7 @@ def start_decisions(spark: SparkSession, loc: ScreeningLocations, accounts: Data
 
 def start_screening(spark: SparkSession, topic_location: str, accounts: DataFrame, ledger: DataFrame | None,
                     out_root: str, fmt: str = "parquet", max_files_per_trigger: int | None = None,
-                    available_now: bool = False, trigger_seconds: int = 1, topic_options: dict | None = None,
-                    decision_files_per_trigger: int | None = None):
+                    available_now: bool = False, trigger_seconds: int = 1, topic_options: dict | None = None):
     """Run the whole screening stream; returns (locations, [intake, quarantine, decisions]).
 
     Continuous mode starts all three queries at once. With ``available_now`` the
@@ -279,8 +277,7 @@ def start_screening(spark: SparkSession, topic_location: str, accounts: DataFram
     if available_now:
         for q in intake:
             q.awaitTermination()
-    decisions = start_decisions(spark, loc, accounts, available_now, trigger_seconds,
-                                decision_files_per_trigger)
+    decisions = start_decisions(spark, loc, accounts, available_now, trigger_seconds)
     if available_now:
         decisions.awaitTermination()
     return loc, intake + [decisions]
@@ -308,7 +305,10 @@ def closing_balances(spark: SparkSession, loc: ScreeningLocations, accounts: Dat
 
 
 def batch_counts(queries) -> list[tuple[int, int]]:
-    """(batch id, screened rows) for every micro-batch the screening query reported."""
+    """(batch id, screened rows) for the micro-batches whose progress the screening query still holds.
+
+    Spark keeps the last ``spark.sql.streaming.numRecentProgressUpdates`` of them.
+    """
     out = []
     for progress in queries[-1].recentProgress:
         metrics = progress.observedMetrics or {}

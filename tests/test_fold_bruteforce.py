@@ -58,10 +58,10 @@ def _python_fold(rows):
 
 
 @pytest.mark.parametrize("seed", [1, 2])
-@pytest.mark.parametrize("split", [False, True])
-def test_fold_matches_python(spark, seed, split):
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_fold_matches_python(spark, seed, partitions):
     rows = _history(seed)
     df = spark.createDataFrame(rows, SCHEMA).repartition(6)
     got = {r.transaction_id: (r.alerted, r.balance_after)
-           for r in authorize(df, partitions=7, split_hot_accounts=split).collect()}
+           for r in authorize(df, partitions=partitions).collect()}
     assert got == _python_fold(rows)

@@ -40,14 +40,43 @@ def frames(spark):
             spark.createDataFrame(rows, LEDGER_SCHEMA).repartition(5))
 
 
-@pytest.mark.parametrize("partitions", [3, 16])
-def test_split_equals_whole(frames, partitions):
+def _plain_fold(accounts, purchases):
+    """Verdict and balance of every purchase, one after another in plain Python."""
+    state, decided = {a.user_id: [a.current_balance, a.credit_card_limit] for a in accounts.collect()}, set()
+    for r in sorted(purchases.collect(), key=lambda r: (r.time_stamp, r.transaction_id)):
+        balance, limit = state[r.user_id]
+        if r.is_local == "YES":
+            verdict = "remote local" if int(r.local_zipcode) > 20000 else None
+        else:
+            verdict = "wrong billing" if r.billing_zipcode != "10000" else None
+        verdict = verdict or ("limit reached" if balance + r.amount > limit else "NO")
+        if verdict == "NO":
+            state[r.user_id][0] = balance + r.amount
+        decided.add((r.transaction_id, r.user_id, verdict, state[r.user_id][0]))
+    return decided
+
+
+@pytest.mark.parametrize("partitions", [1, 3, 16])
+def test_split_accounts_equal_a_plain_fold(frames, partitions):
     accounts, purchases = frames
-    cols = ["transaction_id", "alerted", "balance_after", "total_after", "user_seq"]
-    split = screening.screen(purchases, accounts, None, partitions=partitions, split_hot_accounts=True)
-    whole = screening.screen(purchases, accounts, None, partitions=partitions, split_hot_accounts=False)
-    assert sorted(split.decided.select(*cols).collect()) == sorted(whole.decided.select(*cols).collect())
-    assert sorted(split.closing_accounts().collect()) == sorted(whole.closing_accounts().collect())
+    run = screening.screen(purchases, accounts, None, partitions=partitions)
+    assert {tuple(r) for r in run.verdicts().collect()} == _plain_fold(accounts, purchases)
+
+
+def test_verdicts_survive_a_skewed_join(spark, frames):
+    """A join whose hot partition Spark splits hands an account's purchases on in pieces."""
+    forced = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false",
+              "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.1",
+              "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"}
+    before = {k: spark.conf.get(k) for k in forced}
+    try:
+        for k, v in forced.items():
+            spark.conf.set(k, v)
+        accounts, purchases = frames
+        assert {tuple(r) for r in screening.screen(purchases, accounts, None).verdicts().collect()} == _plain_fold(accounts, purchases)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
 
 
 def test_plan_segments_walks_headroom():

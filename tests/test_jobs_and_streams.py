@@ -142,7 +142,7 @@ def test_account_refresh_sees_an_outside_edit(spark, sf_small):
         refresh.start_account_refresh(spark, landing, store, f"{store_root}/_ck", max_files_per_trigger=1,
                                       available_now=True).awaitTermination()
         snap = store.latest()
-        second = [p for p in snap.tables[jobs.LEDGER] if "/ledger/v=" in p][-1]
+        second = [p for p in snap.tables[jobs.LEDGER] ][-1]
         rows = spark.read.parquet(second)
         checked[edit] = (rows.where(F.col("alerted") == "NO").count(),
                          rows.where(F.col("alerted") == "limit reached").count())
@@ -180,7 +180,7 @@ def test_recent_alerts_board_tracks_the_stream(spark, sf_small):
     _land(parts, landing, 1_000_000)
     accounts, ledger = tables.accounts(spark, sf_small), tables.ledger(spark, sf_small)
     loc, _ = S.start_screening(spark, landing, accounts, ledger, _fresh("stream-"), max_files_per_trigger=1,
-                               available_now=True, decision_files_per_trigger=2)
+                               available_now=True)
     board_root = _fresh("board-")
     q = stream_reports.start_recent_alerts_board(spark, loc, ledger, board_root, f"{board_root}/_ck",
                                                  available_now=True)
@@ -222,3 +222,33 @@ def test_command_line_screen_and_rerun(spark, sf_small, capsys):
     import json
     assert json.loads(first)["screened"] == batch.screen_transactions(spark, sf_small).count()
     assert json.loads(second)["screened"] == 0 and json.loads(second)["version"] is None
+
+
+def test_a_losing_writer_leaves_committed_data_alone(spark):
+    root = _fresh("store-")
+    first, second = TableStore(spark, f"{root}/s"), TableStore(spark, f"{root}/s")
+    seed = f"{root}/seed"
+    spark.range(3).write.parquet(seed)
+    base = first.seed({"t": seed})
+    won, lost = first.write(spark.range(10, 15), "t", 1), second.write(spark.range(90, 91), "t", 1)
+    first.commit(base, appended={"t": won})
+    with pytest.raises(RuntimeError):
+        second.commit(base, appended={"t": lost})
+    assert sorted(r.id for r in second.read("t").collect()) == [0, 1, 2, 10, 11, 12, 13, 14]
+    # A crash while a commit is written leaves a draft, which readers ignore.
+    with open(f"{root}/s/_commits/{2:020d}.json.abc.tmp", "w") as draft:
+        draft.write("{")
+    assert TableStore(spark, f"{root}/s").latest().version == 1
+    snap = first.latest()
+    for version in range(2, 6):
+        snap = first.commit(snap, appended={"t": TableStore(spark, f"{root}/s").write(spark.range(version, version + 1), "t", version)})
+    assert first.read("t").count() == 12
+
+
+def test_empty_topic_screens_nothing(spark, sf_small):
+    root = _fresh("empty-")
+    tables.read_table(spark, sf_small, tables.TRANSACTION_MESSAGES).limit(0).write.parquet(f"{root}/topic")
+    found = jobs.run_screening_job(spark, f"{root}/topic", tables.table_path(sf_small, "accounts"),
+                                   tables.table_path(sf_small, "ledger"), f"{root}/store")
+    assert found.count() == 0
+    assert not glob.glob(f"{root}/store/_staging/*/*")

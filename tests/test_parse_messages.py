@@ -59,6 +59,17 @@ CASES = [
     ("empty", "", "bad_json"),
     ("truncated", json.dumps(GOOD)[:40], "bad_json"),
     ("missing value", None, "bad_json"),
+    ("text after the object", json.dumps(GOOD) + " x}", "bad_json"),
+    ("two objects", json.dumps(GOOD) * 2, "bad_json"),
+    ("two objects with a comma", json.dumps(GOOD) + "," + json.dumps(GOOD), "bad_json"),
+    ("brackets after the object", json.dumps(GOOD) + "] }", "bad_json"),
+    ("braces after the object", json.dumps(GOOD) + "} }", "bad_json"),
+    ("white space around", " \n" + json.dumps(GOOD) + "\n ", None),
+    ("brackets inside", _with(description="}] {[}"), None),
+    ("repeated key, last value counts", json.dumps(GOOD)[:-1] + ', "amount": "x"}', "bad_number"),
+    ("repeated key, last value is good", '{"amount": "x", ' + json.dumps(GOOD)[1:], None),
+    ("amount with a line end", _with(amount="1.5\n"), "bad_number"),
+    ("id with a line end", _with(user_id="2\n"), "bad_id"),
     ("missing key before bad amount", _with(category=_DROP, amount="abc"), "missing_key"),
 ]
 
@@ -112,3 +123,14 @@ def test_customer_lines(spark):
     df = spark.createDataFrame(rows, "line_id bigint, source_file string, line_number int, value string")
     got = {r.line_id: r.reason for r in parse.classify_customer_lines(df).collect()}
     assert got == {i: reason for i, (_, reason) in enumerate(cases)}
+
+
+@pytest.mark.parametrize("text,cents", [("0.00499999999999999999999", "0.00"), ("0.005", "0.01"), ("-0.00500000000000000000001", "-0.01"),
+                                        ("1234567890123456.78499999999999999999", "1234567890123456.78"), ("12345678901234567890", None)])
+def test_amounts_are_rounded_once(spark, text, cents):
+    from pyspark.sql import functions as F
+
+    from swipeguard.functions.values import to_cents_money
+
+    found = spark.range(1).select(to_cents_money(F.lit(text)).alias("m")).first().m
+    assert found == (None if cents is None else D(cents))
