@@ -51,7 +51,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "vec_id",
         wanted = group.column("query").to_numpy()
         if float(np.abs(points).max()) ** 2 * size >= LARGEST_SCORE:
             raise ValueError("vector components are too large for exact scores")
-        return pa.table({"size": [size], "shard": [group.column("shard")[0].as_py()], "tree": [pickle.dumps(BallTree.build(keys, points.astype(np.int32)))],
+        return pa.table({"size": [size], "shard": [group.column("shard")[0].as_py()], "tree": [pickle.dumps(vars(BallTree.build(keys, points.astype(np.int32))))],
                          "queries": [pickle.dumps((keys[wanted], points[wanted].astype(np.float64), np.full(int(wanted.sum()), -np.inf)))]},
                         schema=pa.schema([("size", pa.int32()), ("shard", pa.int32()), ("tree", pa.binary()), ("queries", pa.binary())]))
 
@@ -62,7 +62,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "vec_id",
         for batch in source:
             for tree, block in zip(batch.column("tree"), batch.column("queries"), strict=True):
                 keys, queries, floors = pickle.loads(block.as_py())
-                found = pickle.loads(tree.as_py()).search(keys, queries, floors, k)
+                found = BallTree(**pickle.loads(tree.as_py())).search(keys, queries, floors, k)
                 ids = np.repeat(keys, [len(x) for x, _ in found])
                 empty = np.zeros(0, np.int64)
                 hits = pa.array([[{"query_id": q, "key": x, "score": s} for q, x, s in zip(
