@@ -232,7 +232,7 @@ def updated_accounts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def verdict_counts(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.verdict_counts(run_screening(spark, root, columns=["user_id"]).decided)
+    return analytics.verdict_counts(run_screening(spark, root, columns=["user_id", "amount"]).decided)
 
 
 def balance_reconciliation(spark: SparkSession, root: str) -> DataFrame:
