@@ -21,7 +21,8 @@ from swipeguard.functions.rules import (
 from swipeguard.functions.values import zip_gap
 from swipeguard.operators.authorize import BATCH_ORDER, authorize
 from swipeguard.operators.dedupe import not_stored
-from swipeguard.schemas import ACCOUNT_COLUMNS, BAD_ZIPCODE, SCREENED_COLUMNS, TRANSACTION_KEYS
+from swipeguard.schemas import ACCOUNT_COLUMNS, BAD_ZIPCODE, SCREENED_COLUMNS
+
 
 def new_transactions(deduped: DataFrame, ledger: DataFrame | None) -> DataFrame:
     """Deduplicated purchases whose id the ledger does not hold yet (all of them without a ledger)."""
@@ -107,9 +108,7 @@ def screen(deduped: DataFrame, accounts: DataFrame, ledger: DataFrame | None, or
     enriched = with_zip_verdict(screenable(deduped, accounts, ledger), threshold)
     zip_rejects = enriched.where(F.col("early") == F.lit(BAD_ZIPCODE))
     candidates = enriched.where(F.col("early").isNull() | (F.col("early") != F.lit(BAD_ZIPCODE)))
-    kept = [c for c in TRANSACTION_KEYS if c != "alerted"] + [
-        c for c in candidates.columns if c not in TRANSACTION_KEYS]
-    decided = authorize(candidates.select(*kept), order=order, partitions=partitions, columns=columns)
+    decided = authorize(candidates.drop("alerted"), order=order, partitions=partitions, columns=columns)
     return Screening(decided=decided, zip_rejects=zip_rejects, order=tuple(order))
 
 

@@ -20,7 +20,7 @@ from swipeguard.functions.rules import (
     zip_unusable,
     zip_verdict,
 )
-from swipeguard.operators import analytics, customers, parse, publish, reports, screening
+from swipeguard.operators import analytics, comparisons, customers, parse, publish, reports, screening
 from swipeguard.operators.dedupe import ARRIVAL_ORDER
 from swipeguard.operators.dedupe import dedupe_transactions as _dedupe
 from swipeguard.schemas import (
@@ -33,7 +33,7 @@ from swipeguard.schemas import (
     SCREENED_COLUMNS,
     TRANSACTION_KEYS,
 )
-from swipeguard.session import scratch_path
+from swipeguard.session import checkpoint_root, scratch_path
 from swipeguard.sources import tables, topic
 
 # --- topic messages -------------------------------------------------------------
@@ -308,6 +308,48 @@ def screening_reconciliation(spark: SparkSession, root: str) -> DataFrame:
         "outcome", F.coalesce(F.col("messages"), F.lit(0)).cast("bigint").alias("messages"))
 
 
+# --- screening the same purchases twice -------------------------------------------
+
+# The remote-purchase threshold that the written rules name; the one in force is higher.
+DOCUMENTED_ZIP_GAP_THRESHOLD = 800
+
+
+def _new_purchases_once(spark: SparkSession, root: str) -> DataFrame:
+    """Purchases not in the ledger yet, stored so that two screenings parse the topic once."""
+    checkpoint_root(spark)
+    new = screening.new_transactions(dedupe_transactions(spark, root), tables.ledger(spark, root))
+    return new.select("transaction_id", "user_id", "time_stamp", *ARRIVAL_ORDER, "amount", "is_local",
+                      "local_zipcode", "billing_zipcode").checkpoint()
+
+
+def zip_threshold_backtest(spark: SparkSession, root: str, threshold: int = DOCUMENTED_ZIP_GAP_THRESHOLD) -> DataFrame:
+    """How verdicts would change under another remote-purchase threshold, limit verdicts included."""
+    new, acct = _new_purchases_once(spark, root), tables.accounts(spark, root)
+    now = screening.screen(new, acct, None, columns=["transaction_id", "user_id", "amount"]).decided
+    stricter = screening.screen(new, acct, None, threshold=threshold, columns=["transaction_id"]).decided
+    return comparisons.verdict_changes(now.select("transaction_id", "user_id", "amount", "alerted"), stricter)
+
+
+def late_arrival_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Purchases whose verdict in order of arrival, as the stream decides, differs from that in order of purchase."""
+    new, acct = _new_purchases_once(spark, root), tables.accounts(spark, root)
+    shown = ["transaction_id", "user_id", "time_stamp", "msg_time", "amount"]
+    arrived = screening.screen(new, acct, None, order=ARRIVAL_ORDER, columns=shown).decided
+    bought = screening.screen(new, acct, None, columns=["transaction_id"]).decided
+    both = arrived.select(*shown, F.col("alerted").alias("stream_alerted")).join(
+        bought.select("transaction_id", F.col("alerted").alias("batch_alerted")), on="transaction_id")
+    return both.where(F.col("stream_alerted") != F.col("batch_alerted"))
+
+
+def impossible_trips(spark: SparkSession, root: str, window_seconds: int = 3600,
+                     threshold: int = DEFAULT_ZIP_GAP_THRESHOLD) -> DataFrame:
+    """In-store purchases, stored or new, made too soon after a far-away one with the same account."""
+    columns = ["transaction_id", "user_id", "time_stamp", "is_local", "local_zipcode"]
+    screened = run_screening(spark, root, columns=columns).decided.select(*columns, "alerted")
+    purchases = tables.ledger(spark, root).select(*columns, "alerted").unionByName(screened)
+    return comparisons.impossible_trips(purchases, window_seconds, threshold)
+
+
 # --- ledger reports ---------------------------------------------------------------
 
 
