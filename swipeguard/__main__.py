@@ -2,6 +2,7 @@
 
     python -m swipeguard screen --messages M --accounts A --ledger L --store S
     python -m swipeguard load-customers --lines C --accounts A --ledger L --store S
+    python -m swipeguard load-customers --folder F --accounts A --ledger L --store S
     python -m swipeguard stream --topic T --format kafka --accounts A --ledger L --out O \
         --option kafka.bootstrap.servers=host:9092
 
@@ -38,7 +39,9 @@ def main(argv=None) -> int:
     screen.add_argument("--store", required=True)
 
     load = sub.add_parser("load-customers", help="load a customer file into the customer and account tables")
-    load.add_argument("--lines", required=True)
+    source = load.add_mutually_exclusive_group(required=True)
+    source.add_argument("--lines", help="a Parquet table of customer lines")
+    source.add_argument("--folder", help="a folder of raw JSON-lines files")
     load.add_argument("--accounts", required=True)
     load.add_argument("--ledger", required=True)
     load.add_argument("--store", required=True)
@@ -64,7 +67,8 @@ def main(argv=None) -> int:
                           "screened": report.written}))
     elif args.command == "load-customers":
         store = jobs.open_store(spark, args.store, args.accounts, args.ledger)
-        report = jobs.load_customer_file(spark, spark.read.parquet(args.lines), store)
+        report = (jobs.load_customer_folder(spark, args.folder, store) if args.folder
+                  else jobs.load_customer_file(spark, spark.read.parquet(args.lines), store))
         print(json.dumps({"version": report.version, "valid_lines": report.valid,
                           "rejected_lines": report.rejected, "inserted": report.written}))
     else:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipeguard.operators.dedupe import dedupe_customers
+from swipeguard.operators.dedupe import dedupe_customers, first_per_key
 from swipeguard.schemas import ACCOUNT_COLUMNS, CUSTOMER_KEYS, MONEY
 
 
@@ -18,10 +18,11 @@ def first_customer_records(parsed_customers: DataFrame) -> DataFrame:
     return dedupe_customers(parsed_customers).select("user_id", "line_id", *CUSTOMER_KEYS[1:])
 
 
-def new_customers(parsed_customers: DataFrame, known_users: DataFrame) -> DataFrame:
-    """Customer-master rows a load inserts: first per user and not in ``known_users``."""
-    first = first_customer_records(parsed_customers)
-    return first.join(known_users.select("user_id"), on="user_id", how="left_anti").select(*CUSTOMER_KEYS)
+def new_customers(parsed_customers: DataFrame, known_users: DataFrame, order=("line_id",),
+                  columns=CUSTOMER_KEYS) -> DataFrame:
+    """Customer-master rows a load inserts: first per user, in ``order`` of the lines, and not in ``known_users``."""
+    first = first_per_key(parsed_customers, "user_id", order)
+    return first.join(known_users.select("user_id"), on="user_id", how="left_anti").select(*columns)
 
 
 def account_seed(new_customer_rows: DataFrame) -> DataFrame:

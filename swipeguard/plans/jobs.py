@@ -25,6 +25,7 @@ from swipeguard.operators.dedupe import dedupe_transactions
 from swipeguard.schemas import ACCOUNT_COLUMNS, CUSTOMER_KEYS, MONEY, PARSED_TRANSACTION_COLUMNS, SCREENED_COLUMNS
 from swipeguard.session import scratch_path, use_utc
 from swipeguard.sources import tables
+from swipeguard.sources.raw_files import read_lines
 from swipeguard.sources.store import Snapshot, TableStore
 
 log = logging.getLogger("swipeguard.jobs")
@@ -34,6 +35,8 @@ ACCOUNTS = "accounts"
 CUSTOMERS = "customers"
 MESSAGE_QUARANTINE = "message_rejects"
 LINE_QUARANTINE = "customer_line_rejects"
+# The customer master says which line each customer came from.
+LOADED_CUSTOMER_COLUMNS = ("user_id", "source_file", "line_number", *(c for c in CUSTOMER_KEYS if c != "user_id"))
 
 
 @dataclass
@@ -79,8 +82,11 @@ def _new_rejects(store: TableStore, snap: Snapshot, rejects: DataFrame, name: st
 
 
 def load_customer_file(spark: SparkSession, lines: DataFrame, store: TableStore,
-                       stream_batch: tuple | None = None) -> RunReport:
-    """Validate a customer file and insert its unknown users into the customer and account tables."""
+                       stream_batch: tuple | None = None, position=("line_id",)) -> RunReport:
+    """Validate a customer file and insert its unknown users into the customer and account tables.
+
+    ``position`` names the columns that identify and order the lines.
+    """
     use_utc(spark)
     base = store.latest()
     version = base.version + 1
@@ -88,12 +94,12 @@ def load_customer_file(spark: SparkSession, lines: DataFrame, store: TableStore,
                                                     "customer_lines")
     valid = valid.select(*parse.LINE_COLUMNS, *CUSTOMER_KEYS)
     quarantine = _new_rejects(store, base, rejected.select(*parse.LINE_COLUMNS, "value", "reason"),
-                              LINE_QUARANTINE, ["line_id"])
+                              LINE_QUARANTINE, position)
     known = store.read(ACCOUNTS, base).select("user_id")
     master = _existing(store, base, CUSTOMERS)
     if master is not None:
         known = known.unionByName(master.select("user_id"))
-    inserted = customer_ops.new_customers(valid, known)
+    inserted = customer_ops.new_customers(valid, known, position, LOADED_CUSTOMER_COLUMNS)
     customer_path = store.write(inserted, CUSTOMERS, version)
     inserted_back = spark.read.parquet(customer_path)
     account_path = store.write(customer_ops.account_seed(inserted_back), ACCOUNTS, version)
@@ -191,6 +197,22 @@ def run_customer_load_job(spark: SparkSession, lines_path: str, accounts_path: s
         spark.read.parquet(lines_path)).select(*CUSTOMER_KEYS).schema)
 
 
+def load_customer_folder(spark: SparkSession, folder: str, store: TableStore) -> RunReport:
+    """Load a folder of raw JSON-lines files; of a user's lines the first by file path, then line number, counts."""
+    return load_customer_file(spark, read_lines(spark, folder), store, position=("source_file", "line_number"))
+
+
+def run_customer_folder_job(spark: SparkSession, folder: str, accounts_path: str, ledger_path: str,
+                            store_root: str) -> DataFrame:
+    """Entry point: load the raw files in ``folder``; return the inserted customer rows with their file and line."""
+    store = open_store(spark, store_root, accounts_path, ledger_path)
+    report = load_customer_folder(spark, folder, store)
+    if not report.committed:
+        empty = parse.valid_customers(parse.classify_customer_lines(read_lines(spark, folder)))
+        return spark.createDataFrame([], empty.select(*LOADED_CUSTOMER_COLUMNS).schema)
+    return spark.read.parquet(store.table_path(CUSTOMERS, report.version)).select(*LOADED_CUSTOMER_COLUMNS)
+
+
 def run_load_and_screen_job(spark: SparkSession, lines_path: str, messages_path: str, accounts_path: str,
                             ledger_path: str, store_root: str) -> DataFrame:
     """Entry point: load customers first, then screen messages against the enlarged accounts."""
