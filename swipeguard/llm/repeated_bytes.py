@@ -13,6 +13,7 @@ a run-length compressed index and streams its matching statistics to mark long m
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from .text_batches import add_from_text, text_runs
 GRAM = 16
 # A shard of this size stays in the processor's cache.
 SHARD_BYTES = 1 << 18
-# An anchor with more different segments than this has its windows compared one by one, by digest.
+# An anchor with more different segments than this has its windows compared by digest, in blocks.
 CROWDED = 1500
 
 _CODES = np.random.default_rng(23).integers(0, 2**64, 256, dtype=np.uint64)
@@ -137,20 +138,55 @@ def _partial_matches(pieces: DataFrame, length: int) -> DataFrame:
     return pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(read, "doc long, from int, to int")
 
 
-def _crowded_matches(pieces: DataFrame, length: int) -> DataFrame:
-    """The same for anchors with very many different segments: windows are counted by digest, so no group must meet in one task."""
+def _blocks(pieces: DataFrame, length: int, width: int) -> DataFrame:
+    """Cut pieces into blocks of up to ``width`` windows, with a digest of what a block's windows share and one of the whole block.
+
+    Blocks are counted from the anchor, so equal windows lie in blocks that share the first digest.
+    """
     def read(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        digest = xxhash.xxh3_128_digest
         for batch in source:
-            for doc, start, piece in zip(*(batch.column(c).to_pylist() for c in ("doc", "start", "piece")), strict=True):
-                n = len(piece) - length + 1
-                both = np.frombuffer(b"".join(digest(piece[i:i + length]) for i in range(n)), np.int64).reshape(-1, 2)
-                yield pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1]), pa.array(np.full(n, doc)),
-                                                  pa.array(np.arange(start, start + n, dtype=np.int32))], ["a", "b", "doc", "from"])
-
-    windows = pieces.mapInArrow(read, "a long, b long, doc long, from int")
-    repeated = windows.groupBy("a", "b").count().filter("count > 1").drop("count")
-    return windows.join(repeated, ["a", "b"]).select("doc", "from", (F.col("from") + length).alias("to"))
+            out, cores = [], []
+            for anchor, doc, start, piece in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                # Were there an earlier gram like it, the first window would have chosen that one.
+                at = int(np.flatnonzero(_gram_hashes(np.frombuffer(piece, np.uint8)).view(np.int64) == anchor)[0])
+                first, windows = 0, len(piece) - length + 1
+                while first < windows:
+                    number = (at - first) // width
+                    end = at - number * width + 1
+                    cores.append(xxhash.xxh3_128_digest(piece[end - 1:end - width + length], number))
+                    block = piece[first:min(end, windows) + length - 1]
+                    out.append((anchor, doc, start + first, block, xxhash.xxh3_64_intdigest(block) - (1 << 63)))
+                    first = end
+            for first in range(0, len(out), 10_000):
+                columns = zip(zip(*out[first:first + 10_000], strict=True), (pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.int64()), strict=True)
+                shared = np.frombuffer(b"".join(cores[first:first + 10_000]), np.int64).reshape(-1, 2)
+                yield pa.RecordBatch.from_arrays([*(pa.array(c, t) for c, t in columns), pa.array(shared[:, 0]), pa.array(shared[:, 1])],
+                                                 ["anchor", "doc", "start", "piece", "whole", "a", "b"])
+
+    return pieces.mapInArrow(read, "anchor long, doc long, start int, piece binary, whole long, a long, b long")
+
+
+def _crowded_matches(pieces: DataFrame, length: int) -> DataFrame:
+    """The same for anchors with very many different segments, by digest, so that no group must meet in one task.
+
+    Blocks of windows that share nothing are dropped and blocks with a copy repeat as a
+    whole. Only blocks that may match in part are cut further, one of each kind, down to
+    single windows.
+    """
+    spark, path = pieces.sparkSession, scratch_path(pieces.sparkSession, "crowded-segments")
+    pieces.write.parquet(f"{path}/all")
+    pieces, spans = spark.read.parquet(f"{path}/all"), []
+    for width in sorted({max(1, length // 6), max(1, length // 36), 1}, reverse=True):
+        blocks = _blocks(pieces, length, width)
+        kinds = blocks.groupBy("a", "b", "whole").agg(F.count("*").alias("copies"), F.min(F.struct("doc", "start")).alias("one"))
+        shared = kinds.groupBy("a", "b").agg(F.sum("copies").alias("blocks"), F.count("*").alias("kinds")).filter("blocks > 1").drop("blocks")
+        met = blocks.join(kinds.join(shared, ["a", "b"]), ["a", "b", "whole"])
+        is_open = (F.col("kinds") > 1) & (F.struct("doc", "start") == F.col("one"))
+        met.select("anchor", "doc", "start", "piece", "copies", is_open.alias("open")).write.parquet(f"{path}/{width}")
+        met = spark.read.parquet(f"{path}/{width}")
+        spans.append(met.filter("copies > 1").select("doc", F.col("start").alias("from"), (F.col("start") + F.octet_length("piece")).alias("to")))
+        pieces = met.filter("open").select("anchor", "doc", "start", "piece")
+    return reduce(DataFrame.union, spans)
 
 
 def remove_repeats(docs: DataFrame, length: int = 200, key: str = "doc_id", text: str = "text") -> DataFrame:
