@@ -35,8 +35,8 @@ ACCOUNTS = "accounts"
 CUSTOMERS = "customers"
 MESSAGE_QUARANTINE = "message_rejects"
 LINE_QUARANTINE = "customer_line_rejects"
-# The customer master says which line each customer came from.
-LOADED_CUSTOMER_COLUMNS = ("user_id", "source_file", "line_number", *(c for c in CUSTOMER_KEYS if c != "user_id"))
+# Customers loaded from raw files are stored with the line they came from.
+CUSTOMER_FILE_COLUMNS = ("user_id", "source_file", "line_number", *(c for c in CUSTOMER_KEYS if c != "user_id"))
 
 
 @dataclass
@@ -82,10 +82,12 @@ def _new_rejects(store: TableStore, snap: Snapshot, rejects: DataFrame, name: st
 
 
 def load_customer_file(spark: SparkSession, lines: DataFrame, store: TableStore,
-                       stream_batch: tuple | None = None, position=("line_id",)) -> RunReport:
+                       stream_batch: tuple | None = None, position=("line_id",),
+                       columns=CUSTOMER_KEYS) -> RunReport:
     """Validate a customer file and insert its unknown users into the customer and account tables.
 
-    ``position`` names the columns that identify and order the lines.
+    ``position`` names the columns that identify and order the lines, ``columns`` those
+    of the customer table.
     """
     use_utc(spark)
     base = store.latest()
@@ -99,7 +101,7 @@ def load_customer_file(spark: SparkSession, lines: DataFrame, store: TableStore,
     master = _existing(store, base, CUSTOMERS)
     if master is not None:
         known = known.unionByName(master.select("user_id"))
-    inserted = customer_ops.new_customers(valid, known, position, LOADED_CUSTOMER_COLUMNS)
+    inserted = customer_ops.new_customers(valid, known, position, columns)
     customer_path = store.write(inserted, CUSTOMERS, version)
     inserted_back = spark.read.parquet(customer_path)
     account_path = store.write(customer_ops.account_seed(inserted_back), ACCOUNTS, version)
@@ -198,8 +200,14 @@ def run_customer_load_job(spark: SparkSession, lines_path: str, accounts_path: s
 
 
 def load_customer_folder(spark: SparkSession, folder: str, store: TableStore) -> RunReport:
-    """Load a folder of raw JSON-lines files; of a user's lines the first by file path, then line number, counts."""
-    return load_customer_file(spark, read_lines(spark, folder), store, position=("source_file", "line_number"))
+    """Load a folder of raw JSON-lines files; of a user's lines the first by file path, then line number, counts.
+
+    The customer table also gets each customer's file and line. A table has the columns
+    of its latest load, so a store that also loads customer lines from tables shows them
+    only until then.
+    """
+    return load_customer_file(spark, read_lines(spark, folder), store, position=("source_file", "line_number"),
+                              columns=CUSTOMER_FILE_COLUMNS)
 
 
 def run_customer_folder_job(spark: SparkSession, folder: str, accounts_path: str, ledger_path: str,
@@ -209,8 +217,8 @@ def run_customer_folder_job(spark: SparkSession, folder: str, accounts_path: str
     report = load_customer_folder(spark, folder, store)
     if not report.committed:
         empty = parse.valid_customers(parse.classify_customer_lines(read_lines(spark, folder)))
-        return spark.createDataFrame([], empty.select(*LOADED_CUSTOMER_COLUMNS).schema)
-    return spark.read.parquet(store.table_path(CUSTOMERS, report.version)).select(*LOADED_CUSTOMER_COLUMNS)
+        return spark.createDataFrame([], empty.select(*CUSTOMER_FILE_COLUMNS).schema)
+    return spark.read.parquet(store.table_path(CUSTOMERS, report.version)).select(*CUSTOMER_FILE_COLUMNS)
 
 
 def run_load_and_screen_job(spark: SparkSession, lines_path: str, messages_path: str, accounts_path: str,
