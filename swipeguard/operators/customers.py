@@ -33,6 +33,18 @@ def account_seed(new_customer_rows: DataFrame) -> DataFrame:
     ).select(*ACCOUNT_COLUMNS)
 
 
+def edited_accounts(accounts: DataFrame, edits: DataFrame) -> DataFrame:
+    """Every account, each field as the last of its edits (by edit_time, then edit_id) that sets it leaves it.
+
+    Null fields of an edit change nothing, and neither do edits of unknown users.
+    """
+    fields = ("zipcode", "credit_card_limit", "current_balance", "is_traveling")
+    last = edits.groupBy("user_id").agg(*[
+        F.max_by(c, F.when(F.col(c).isNotNull(), F.struct("edit_time", "edit_id"))).alias(f"_{c}") for c in fields])
+    joined = accounts.select(*ACCOUNT_COLUMNS).join(last, on="user_id", how="left")
+    return joined.select(*[F.coalesce(f"_{c}", c).alias(c) if c in fields else c for c in ACCOUNT_COLUMNS])
+
+
 def loaded_customer_count(classified_lines: DataFrame) -> DataFrame:
     valid = F.col("reason").isNull()
     return classified_lines.agg(

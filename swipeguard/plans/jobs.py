@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from swipeguard.operators import customers as customer_ops
-from swipeguard.operators import parse, screening
-from swipeguard.operators.dedupe import dedupe_transactions
+from swipeguard.operators import parse, reports, screening
+from swipeguard.operators.authorize import BATCH_ORDER
+from swipeguard.operators.dedupe import dedupe_transactions, not_stored
 from swipeguard.schemas import ACCOUNT_COLUMNS, CUSTOMER_KEYS, MONEY, PARSED_TRANSACTION_COLUMNS, SCREENED_COLUMNS
 from swipeguard.session import scratch_path, use_utc
 from swipeguard.sources import tables
@@ -35,6 +36,8 @@ ACCOUNTS = "accounts"
 CUSTOMERS = "customers"
 MESSAGE_QUARANTINE = "message_rejects"
 LINE_QUARANTINE = "customer_line_rejects"
+SEEN_IDS = "seen_transactions"
+ALERTS_BOARD = "recent_alerts"
 # Customers loaded from raw files are stored with the line they came from.
 CUSTOMER_FILE_COLUMNS = ("user_id", "source_file", "line_number", *(c for c in CUSTOMER_KEYS if c != "user_id"))
 
@@ -120,11 +123,10 @@ def load_customer_file(spark: SparkSession, lines: DataFrame, store: TableStore,
 
 def _closing_from_ledger_rows(rows: DataFrame, stored_accounts: DataFrame) -> DataFrame:
     """Closing balance and total per screened account, from the run's written ledger rows."""
-    order = F.struct("time_stamp", "transaction_id")
     approved = F.col("alerted") == F.lit("NO")
     closing = rows.groupBy("user_id").agg(
-        F.max_by("balance_after", order).alias("current_balance"),
-        F.max_by("balance_after", F.when(approved, order)).alias("_last_approved"))
+        F.max_by("balance_after", "user_seq").alias("current_balance"),
+        F.max_by("balance_after", F.when(approved, F.col("user_seq"))).alias("_last_approved"))
     stored = stored_accounts.select("user_id", F.col("total_purchase").alias("_stored_total"))
     return closing.join(stored, on="user_id", how="left").select(
         "user_id", "current_balance",
@@ -132,8 +134,13 @@ def _closing_from_ledger_rows(rows: DataFrame, stored_accounts: DataFrame) -> Da
 
 
 def screen_messages(spark: SparkSession, messages: DataFrame, store: TableStore,
-                    threshold: int | None = None, stream_batch: tuple | None = None) -> RunReport:
-    """Screen a batch of topic messages and commit ledger rows and an account snapshot together."""
+                    threshold: int | None = None, stream_batch: tuple | None = None, order=BATCH_ORDER,
+                    once: bool = False) -> RunReport:
+    """Screen a batch of topic messages and commit ledger rows and an account snapshot together.
+
+    An account's purchases are decided by ``order``. With ``once``, only the first message
+    of an id ever counts: an id that an earlier run saw and skipped is not screened later.
+    """
     use_utc(spark)
     base = store.latest()
     version = base.version + 1
@@ -145,8 +152,14 @@ def screen_messages(spark: SparkSession, messages: DataFrame, store: TableStore,
     accounts = store.read(ACCOUNTS, base).select(*ACCOUNT_COLUMNS)
     ledger = store.read(LEDGER, base)
     kwargs = {} if threshold is None else {"threshold": threshold}
-    run = screening.screen(dedupe_transactions(valid), accounts, ledger, **kwargs)
-    ledger_path = store.write(run.ledger_rows().select(*SCREENED_COLUMNS), LEDGER, version)
+    deduped, appended = dedupe_transactions(valid), {}
+    if once:
+        seen = _existing(store, base, SEEN_IDS)
+        deduped = deduped if seen is None else not_stored(deduped, seen, "transaction_id")
+        appended[SEEN_IDS] = store.write(valid.select("transaction_id").distinct(), SEEN_IDS, version)
+    run = screening.screen(deduped, accounts, ledger, order=order, **kwargs)
+    # The position within the account tells which balance is the closing one.
+    ledger_path = store.write(run.decided.select(*SCREENED_COLUMNS, "user_seq"), LEDGER, version)
     quarantine_path = store.write(quarantine, MESSAGE_QUARANTINE, version)
 
     new_rows = spark.read.parquet(ledger_path)
@@ -157,13 +170,27 @@ def screen_messages(spark: SparkSession, messages: DataFrame, store: TableStore,
     new_rejects = spark.read.parquet(quarantine_path).count()
     store.clear_staging()
     log.info("screening: %d valid messages, %d rejected, %d screened", n_valid, n_rejected, written)
-    if written == 0 and new_rejects == 0:
+    if written == 0 and new_rejects == 0 and not once:
         return RunReport(None, n_valid, n_rejected, 0)
-    snap = store.commit(base, appended={LEDGER: ledger_path, MESSAGE_QUARANTINE: quarantine_path},
+    snap = store.commit(base, appended={LEDGER: ledger_path, MESSAGE_QUARANTINE: quarantine_path, **appended},
                         replaced={ACCOUNTS: accounts_path}, stream_batch=stream_batch)
     return RunReport(snap.version, n_valid, n_rejected, written)
 
 
+def edit_accounts(edits: DataFrame, store: TableStore) -> None:
+    """Commit outside edits to the account table; runs that start later use the edited accounts."""
+    base = store.latest()
+    edited = customer_ops.edited_accounts(store.read(ACCOUNTS, base), edits)
+    store.commit(base, replaced={ACCOUNTS: store.write(edited, ACCOUNTS, base.version + 1)})
+
+
+def draw_alerts_board(store: TableStore) -> None:
+    """Replace the board of the most recent declines by one of the ledger and accounts as they stand."""
+    base = store.latest()
+    board = reports.recent_alerts(store.read(LEDGER, base), store.read(ACCOUNTS, base))
+    store.commit(base, replaced={ALERTS_BOARD: store.write(board, ALERTS_BOARD, base.version + 1)})
+
+
 def open_store(spark: SparkSession, store_root: str, accounts_path: str, ledger_path: str) -> TableStore:
     """Open a store, taking existing account and ledger locations as its first version."""
     store = TableStore(spark, store_root)
@@ -173,7 +200,7 @@ def open_store(spark: SparkSession, store_root: str, accounts_path: str, ledger_
 
 def _new_ledger_rows(store: TableStore, report: RunReport) -> DataFrame:
     if report.committed:
-        return store.spark.read.parquet(store.table_path(LEDGER, report.version))
+        return store.spark.read.parquet(store.table_path(LEDGER, report.version)).select(*SCREENED_COLUMNS)
     ledger = store.read(LEDGER)
     if "balance_after" not in ledger.columns:
         ledger = ledger.withColumn("balance_after", F.lit(None).cast(MONEY))

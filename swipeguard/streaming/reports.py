@@ -41,9 +41,9 @@ def start_verdict_counts(spark: SparkSession, loc: S.ScreeningLocations, out_pat
 
 
 def start_recent_alerts_board(spark: SparkSession, loc: S.ScreeningLocations, stored_ledger: DataFrame,
-                              board_root: str, checkpoint: str, k: int = reports.REPORT_ROWS,
+                              accounts: DataFrame, board_root: str, checkpoint: str, k: int = reports.REPORT_ROWS,
                               available_now: bool = False, trigger_seconds: int = 1):
-    """Keep the k declined purchases with the highest id, merged batch by batch.
+    """Keep the k declined purchases of known accounts with the highest id, merged batch by batch.
 
     Each batch writes a new board version named by its batch id, computed from the
     previous version and the batch, so a replayed batch rewrites the same board.
@@ -54,7 +54,8 @@ def start_recent_alerts_board(spark: SparkSession, loc: S.ScreeningLocations, st
     def merge(batch: DataFrame, batch_id: int) -> None:
         declined = reports.declined(batch.select(*LEDGER_COLUMNS))
         if batch_id == 0:
-            previous = reports.declined(stored_ledger.select(*LEDGER_COLUMNS))
+            previous = reports.declined(stored_ledger.select(*LEDGER_COLUMNS)).join(
+                accounts.select("user_id"), on="user_id", how="left_semi")
         else:
             previous = spark.read.parquet(board_path(batch_id - 1))
         top = (previous.unionByName(declined).orderBy(F.col("transaction_id").desc()).limit(k))

@@ -182,7 +182,7 @@ def test_recent_alerts_board_tracks_the_stream(spark, sf_small):
     loc, _ = S.start_screening(spark, landing, accounts, ledger, _fresh("stream-"), max_files_per_trigger=1,
                                available_now=True)
     board_root = _fresh("board-")
-    q = stream_reports.start_recent_alerts_board(spark, loc, ledger, board_root, f"{board_root}/_ck",
+    q = stream_reports.start_recent_alerts_board(spark, loc, ledger, accounts, board_root, f"{board_root}/_ck",
                                                  available_now=True)
     q.awaitTermination()
     last = max(int(p.split("=")[-1]) for p in glob.glob(f"{board_root}/batch=*"))
@@ -190,7 +190,7 @@ def test_recent_alerts_board_tracks_the_stream(spark, sf_small):
     final = stream_reports.recent_alerts_after_stream(spark, loc, ledger, accounts)
     declined_ids = {r.t_id for r in final.collect()}
     assert len(board) == 10
-    assert declined_ids <= board
+    assert declined_ids == board
 
 
 def test_watermark_dedupe_keeps_state_bounded_and_rows_unique(spark, sf_small):
