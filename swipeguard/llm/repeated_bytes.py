@@ -173,17 +173,17 @@ def _crowded_matches(pieces: DataFrame, length: int) -> DataFrame:
     whole. Only blocks that may match in part are cut further, one of each kind, down to
     single windows.
     """
-    spark, path = pieces.sparkSession, scratch_path(pieces.sparkSession, "crowded-segments")
-    pieces.write.parquet(f"{path}/all")
-    pieces, spans = spark.read.parquet(f"{path}/all"), []
+    spark, path, spans = pieces.sparkSession, scratch_path(pieces.sparkSession, "crowded-segments"), []
     for width in sorted({max(1, length // 6), max(1, length // 36), 1}, reverse=True):
-        blocks = _blocks(pieces, length, width)
+        # Written once, since three steps read the blocks.
+        _blocks(pieces, length, width).write.parquet(f"{path}/{width}/blocks")
+        blocks = spark.read.parquet(f"{path}/{width}/blocks")
         kinds = blocks.groupBy("a", "b", "whole").agg(F.count("*").alias("copies"), F.min(F.struct("doc", "start")).alias("one"))
         shared = kinds.groupBy("a", "b").agg(F.sum("copies").alias("blocks"), F.count("*").alias("kinds")).filter("blocks > 1").drop("blocks")
         met = blocks.join(kinds.join(shared, ["a", "b"]), ["a", "b", "whole"])
         is_open = (F.col("kinds") > 1) & (F.struct("doc", "start") == F.col("one"))
-        met.select("anchor", "doc", "start", "piece", "copies", is_open.alias("open")).write.parquet(f"{path}/{width}")
-        met = spark.read.parquet(f"{path}/{width}")
+        met.select("anchor", "doc", "start", "piece", "copies", is_open.alias("open")).write.parquet(f"{path}/{width}/met")
+        met = spark.read.parquet(f"{path}/{width}/met")
         spans.append(met.filter("copies > 1").select("doc", F.col("start").alias("from"), (F.col("start") + F.octet_length("piece")).alias("to")))
         pieces = met.filter("open").select("anchor", "doc", "start", "piece")
     return reduce(DataFrame.union, spans)
