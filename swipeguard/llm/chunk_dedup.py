@@ -1,9 +1,10 @@
 """Remove passages that repeat across and within documents, by content-defined chunks.
 
-A gear hash rolls over the last 16 bytes and cuts where its top bits are zero, unless
-it just did. Both rules look only at nearby bytes, so text inserted in front of a
-passage moves its chunks but doesn't change them, and equal passages give equal
-digests wherever they lie.
+A gear hash rolls over the last 8 bytes, and a chunk ends where the hash is smaller
+than at all places within ``REACH`` bytes. That looks only at nearby bytes, so text
+inserted in front of a passage moves its chunks but doesn't change them, and equal
+passages give equal digests wherever they lie. Chunks are short and of similar length,
+so a passage loses little to the text around it.
 """
 
 from __future__ import annotations
@@ -16,8 +17,7 @@ from pyspark.sql import functions as F
 
 from .text_batches import add_from_text, text_runs
 
-CUT_BITS = 5
-MIN_CHUNK = 24
+REACH = 16
 MIN_PASSAGE = 100
 
 _GEAR = np.random.default_rng(17).integers(0, 2**16, 256, dtype=np.uint16)
@@ -26,14 +26,18 @@ _GEAR = np.random.default_rng(17).integers(0, 2**16, 256, dtype=np.uint16)
 def chunk_ends(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Where the chunks of a run of texts end: at content-defined cuts between characters, and at each text's end."""
     gear = _GEAR[data]
-    for step in (1, 2, 4, 8):
+    for step in (1, 2, 4):
         gear[step:] += gear[:-step] << np.uint16(step)
-    starts_char = np.ones(len(data) + 1, bool)
-    starts_char[:-1] = (data & 0xC0) != 0x80
-    cuts = np.flatnonzero((gear >> np.uint16(16 - CUT_BITS) == 0) & starts_char[1:]) + 1
-    # The first 15 bytes of a text would mix with the text before it.
-    cuts = cuts[cuts - bounds[np.searchsorted(bounds, cuts - 1, "right") - 1] >= 16]
-    cuts = cuts[np.diff(cuts, prepend=-MIN_CHUNK) >= MIN_CHUNK]
+    gear[:-1][(data[1:] & 0xC0) == 0x80] = 0xFFFF  # inside a character
+    # The smallest hash of the REACH places from each one on.
+    least = gear.copy()
+    for step in (1, 2, 4, 8):
+        least[:-step] = np.minimum(least[:-step], least[step:])
+    at = np.arange(REACH, max(REACH, len(data) - REACH))
+    cuts = at[(gear[at] < least[at - REACH]) & (gear[at] < least[at + 1])] + 1
+    # Near the ends of a text, the hashes would mix with those of its neighbours.
+    row = np.searchsorted(bounds, cuts - 1, "right") - 1
+    cuts = cuts[(cuts - bounds[row] >= REACH + 8) & (bounds[row + 1] - cuts >= REACH)]
     return np.union1d(cuts, bounds[1:][np.diff(bounds) > 0])
 
 

@@ -129,6 +129,19 @@ def test_repeated_passages_go_wherever_they_lie(spark):
     assert chunk_dedup.drop_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_short_passages_go_in_any_surroundings(spark):
+    """Passages of 51 words, just over 300 bytes, each in two documents that share nothing else."""
+    rng = random.Random(12)
+    word = lambda: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=5))
+    some = lambda n: " ".join(word() for _ in range(n))
+    passages = [some(51) for _ in range(400)]
+    docs = frame(spark, [f"{some(20)} {p} {some(20)}" for p in passages * 2])
+    rows = {r.doc_id: r for r in chunk_dedup.drop_repeated_passages(docs).collect()}
+    gone = [sum(s.end - s.start for s in rows[i].removed) for i in range(800)]
+    assert not any(gone[:400]) and all(gone[400:])
+    assert sum(gone) > 0.75 * sum(map(len, passages))
+
+
 def test_chunks_do_not_depend_on_their_neighbours():
     rng = np.random.default_rng(9)
     data = rng.integers(32, 127, 20_000).astype(np.uint8)
