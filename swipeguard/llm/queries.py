@@ -82,10 +82,14 @@ ADDRESS_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1"
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Every page allowed or blocked by rules or its host's reputation among labelled pages: good ones have quality and aren't toxic."""
+    """Every page allowed or blocked by rules or its host's reputation: good pages show documents that have quality and aren't toxic.
+
+    The number at the end of a page's path is the id of its document.
+    """
     labels = read_table(spark, folder, "labels")
     outcomes = labels.select(F.col("doc_id").alias("page_id"), ((F.col("quality") == 1) & (F.col("toxic") == 0)).cast("int").alias("good"))
-    return url_reputation.judge_pages(read_table(spark, folder, "pages"), outcomes, ADDRESS_RULES)
+    return url_reputation.judge_pages(read_table(spark, folder, "pages"), outcomes, ADDRESS_RULES,
+                                      labelled=url_reputation.document_number(F.col("path")))
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,6 +24,11 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.translate(part(1), string.ascii_uppercase, string.ascii_lowercase), part(2)
 
 
+def document_number(path: Column) -> Column:
+    """The number that ends a path, as in ``/en/12``, ``/en/12/`` and ``/en/12.html``; null without one."""
+    return F.regexp_extract(path, r"/([0-9]+)(\.[A-Za-z]+)?/?$", 1).try_cast("long")
+
+
 def rule_match(host: Column, path: Column, rules: dict[str, str]) -> tuple[Column, Column]:
     """The longest rule that fits, and its verdict; null without one.
 
@@ -66,17 +71,19 @@ def host_reputation(hosts: DataFrame, deviations: float = 2.0) -> DataFrame:
 
 
 def judge_pages(pages: DataFrame, outcomes: DataFrame, rules: dict[str, str], key: str = "page_id", url: str = "url",
-                least_share: float = 0.5) -> DataFrame:
+                least_share: float = 0.5, labelled: Column | None = None) -> DataFrame:
     """One row (key, host, path, rule, verdict, lower_bound) for each page.
 
     ``outcomes`` (key, good) labels some pages, 1 for good ones; null outcomes don't
-    count. Pages without a host share one reputation.
+    count. If they are about something else than pages, such as documents, ``labelled``
+    says which one a page shows, from its ``host`` and ``path``. Pages without a host
+    share one reputation.
     """
     host, path = host_and_path(F.col(url))
     rule, verdict = rule_match(F.col("host"), F.col("path"), rules)
     parsed = pages.select(F.col(key), host.alias("host"), path.alias("path"))
     known = outcomes.select(F.col(key).alias("__key"), F.col("good").cast("double").alias("good")).filter("good is not null")
-    counts = (parsed.join(known, F.col(key) == F.col("__key"), "left").groupBy("host")
+    counts = (parsed.join(known, (F.col(key) if labelled is None else labelled) == F.col("__key"), "left").groupBy("host")
               .agg(F.coalesce(F.sum("good"), F.lit(0.0)).alias("good"), F.count("good").alias("total")))
     reputation = host_reputation(counts).select("host", "lower_bound")
     by_host = F.when(F.col("lower_bound") >= least_share, "allow").otherwise("block")

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from swipeguard.llm import chat_tree, hilbert_shards, repeated_bytes, topk_search, url_reputation
+from swipeguard.llm import chat_tree, hilbert_shards, queries, repeated_bytes, topk_search, url_reputation
 from swipeguard.llm.run_length_index import repeated_starts
 
 
@@ -121,6 +121,17 @@ def test_address_rules_and_reputation(spark):
     assert url_reputation.judge_pages(pages.limit(0), outcomes, RULES).count() == 0
 
 
+def test_pages_are_judged_by_their_own_documents(spark, tmp_path):
+    """Page ids and document ids overlap, but only the number in the address names a page's document."""
+    ends = ["", "/", ".html", "?page=3", "#top"]
+    pages = [(i, f"http://{'good' if i < 50 else 'bad'}.net/en/{99 - i}{ends[i % 5]}") for i in range(100)] + [(100, "http://good.net/" + "9" * 30)]
+    spark.createDataFrame(pages, "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    labels = [(i, int(i >= 50), 0) for i in range(100)]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    found = queries.page_verdicts(spark, str(tmp_path)).collect()
+    assert {(r.host, r.verdict) for r in found} == {("good.net", "allow"), ("bad.net", "block")} and len(found) == 101
+
+
 def made_up_chats():
     """Invented chats that share first turns, some with control strings inside texts."""
     rng = random.Random(6)
