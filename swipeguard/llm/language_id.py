@@ -4,6 +4,8 @@ A text becomes a vector of hashed letter pairs and triples, weighted by TF-IDF a
 scaled to length one. Each language has several centroids, found by clustering a
 bounded sample of labelled texts, since one language holds different kinds of text.
 The nearest centroid by cosine names the language; a text too far from all is rejected.
+How far is too far depends on the text's length and is learned for each language from
+labelled texts that the centroids they are compared with have not seen.
 """
 
 from __future__ import annotations
@@ -19,6 +21,8 @@ from .text_batches import add_from_text, lowered_bytes, text_runs
 
 BUCKETS = 4096
 UNKNOWN = "und"
+# A text's cosine may fall to this share of what nearly all labelled texts of its language reach.
+LEAST_SHARE = 0.6
 
 
 def _letter_table() -> np.ndarray:
@@ -48,31 +52,39 @@ def gram_counts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return counts.reshape(rows, BUCKETS)
 
 
+def expected_cosine(grams: np.ndarray) -> np.ndarray:
+    """About how near texts of so many grams come to their language's centroid: short ones hold few of its grams."""
+    return np.sqrt(grams / (grams + 400))
+
+
 @dataclass
 class LanguageModel:
-    """Centroids of unit length, the language of each, and the gram weights."""
+    """Centroids of unit length, the language and least share of the expected cosine of each, and the gram weights."""
 
     languages: list[str]
     centroids: np.ndarray
     weights: np.ndarray
-    reject_below: float
+    least_shares: np.ndarray
 
     def vectors(self, counts: np.ndarray) -> np.ndarray:
         return _scaled(np.log1p(counts).astype(np.float32) * self.weights)
 
-    def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
-        """The language of each text and its cosine to that centroid; ``und`` and 0 for texts without letters."""
-        found, scores = [], []
+    def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """The language of each text, its cosine to that centroid and whether it is rejected; ``und`` and 0 for texts without letters."""
+        found, scores, rejected = [], [], []
         for first, data, bounds in text_runs(texts, run_rows=512):
-            cosine = self.vectors(gram_counts(data, bounds)) @ self.centroids.T
+            counts = gram_counts(data, bounds)
+            cosine = self.vectors(counts) @ self.centroids.T
             best = cosine.argmax(axis=1) if cosine.size else np.zeros(len(cosine), int)
+            least = self.least_shares[best] * expected_cosine(counts.sum(axis=1)) if cosine.size else np.zeros(len(cosine))
             plain = ((data | 0x20) >= 97) & ((data | 0x20) <= 122)
             letters = np.concatenate(([0], np.cumsum(plain)))[bounds]
             for i in range(len(bounds) - 1):
                 known = cosine.size and (letters[i + 1] > letters[i] or any(c.isalpha() for c in texts[first + i].as_py() or ""))
                 found.append(self.languages[best[i]] if known else UNKNOWN)
                 scores.append(float(np.clip(cosine[i, best[i]], 0, 1)) if known else 0.0)
-        return found, np.array(scores)
+                rejected.append(not known or scores[-1] < least[i])
+        return found, np.array(scores, float), np.array(rejected, bool)
 
 
 def _scaled(rows: np.ndarray) -> np.ndarray:
@@ -91,8 +103,16 @@ def _clustered(vectors: np.ndarray, clusters: int) -> np.ndarray:
     return centres
 
 
-def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", sample: int = 200, clusters: int = 4,
-        reject_below: float = 0.05) -> LanguageModel:
+def _least_share(vectors: np.ndarray, grams: np.ndarray, clusters: int) -> float:
+    """The share of the expected cosine under which texts of a language are rejected; each half is compared with centroids of the other."""
+    if len(vectors) < 2:
+        return 0.0
+    shares = [(vectors[half::2] @ _clustered(vectors[1 - half::2], clusters).T).max(axis=1) / expected_cosine(np.maximum(grams[half::2], 1))
+              for half in (0, 1)]
+    return LEAST_SHARE * float(np.quantile(np.concatenate(shares), 0.01))
+
+
+def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", sample: int = 200, clusters: int = 4) -> LanguageModel:
     """Learn centroids from at most ``sample`` texts of each language, chosen by a hash of the text.
 
     Rows with a null text or language are left out. Only the sample's vectors reach
@@ -114,27 +134,26 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", sample: int
     counts = np.frombuffer(b"".join(v for _, _, v in taken), np.float32).reshape(-1, BUCKETS)
     named = np.array([name for name, _, _ in taken])
     weights = (np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1).astype(np.float32)
-    vectors = _scaled(counts * weights)
-    languages, centroids = [], [np.zeros((0, BUCKETS), np.float32)]
+    vectors, grams = _scaled(counts * weights), np.expm1(counts).sum(axis=1)
+    languages, least_shares, centroids = [], [], [np.zeros((0, BUCKETS), np.float32)]
     for name in sorted(set(named.tolist())):
         own = _clustered(vectors[named == name], clusters)
         centroids.append(own)
         languages += [name] * len(own)
-    return LanguageModel(languages, np.concatenate(centroids), weights, reject_below)
+        least_shares += [_least_share(vectors[named == name], grams[named == name], clusters)] * len(own)
+    return LanguageModel(languages, np.concatenate(centroids), weights, np.array(least_shares))
 
 
 def add_language(docs: DataFrame, model: LanguageModel, text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """Add ``lang_pred``, ``score`` (cosine to the nearest centroid) and ``rejected``.
 
     Null texts and texts without letters are ``und`` with score 0 and rejected; so are
-    texts whose score is under the model's limit, which keep the nearest language.
+    texts whose score is under the model's limit for their length, which keep the nearest language.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def compute(texts: pa.Array) -> list:
-        found, scores = shared.value.predict(texts)
-        return [pa.array(found, pa.string()), pa.array(scores, pa.float64()),
-                pa.array([x == UNKNOWN for x in found], pa.bool_()) if not len(scores) else
-                pa.array((np.array(found) == UNKNOWN) | (scores < shared.value.reject_below))]
+        found, scores, rejected = shared.value.predict(texts)
+        return [pa.array(found, pa.string()), pa.array(scores), pa.array(rejected)]
 
     return add_from_text(docs, compute, "lang_pred string, score double, rejected boolean", text, keep)

@@ -167,3 +167,15 @@ def test_languages_of_held_out_texts(spark):
     assert odd[0].rejected and odd[0].score == 0
     empty = language_id.fit(spark.createDataFrame([], "text string, lang string"))
     assert {r.lang_pred for r in language_id.add_language(frame(spark, ["ka", None]), empty).collect()} == {"und"}
+
+
+def test_texts_of_an_unlearned_language_are_rejected(spark, sf_mid):
+    """One language of the tables is left out of the training texts; random letters are no language either."""
+    docs = spark.read.parquet(f"{sf_mid}/documents.parquet").select("doc_id", "text", "lang")
+    model = language_id.fit(docs.filter("lang <> 'es' and doc_id % 2 = 0"))
+    found = language_id.add_language(docs.filter("lang = 'es' or doc_id % 2 = 1"), model).toPandas()
+    unseen = found.lang == "es"
+    assert found.rejected[unseen].mean() > 0.9 and found.rejected[~unseen].mean() < 0.01
+    rng = random.Random(3)
+    noise = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz     ", k=n)) for n in (400, 2000, 9000)]
+    assert all(r.rejected for r in language_id.add_language(frame(spark, noise), model).collect())
