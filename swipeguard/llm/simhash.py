@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
+from ..session import checkpoint_root, scratch_path
 from .components import smallest_reachable
 from .text_batches import add_from_text, lowered_bytes, text_runs, word_bounds
 
@@ -205,6 +205,16 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, radius: int = 3) -> DataFrame:
-    """Keep one document, that of the smallest key, of each group of near duplicates; rows without a key stay."""
-    gone = near_duplicates(docs, key, text, width, radius).filter(F.col(key) != F.col("component_id")).select(key).distinct()
-    return docs.join(gone, key, "left_anti").select(*docs.columns)
+    """Keep exactly one row of each group of near duplicates: that of the smallest key, or one without a key if none has any.
+
+    Rows are told apart by numbers of their own, so repeated and missing keys do no
+    harm. The numbered rows are written to the shared scratch folder first, since
+    another read could number them differently.
+    """
+    path = scratch_path(docs.sparkSession, "numbered-rows")
+    docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = docs.sparkSession.read.parquet(path)
+    groups = near_duplicates(rows, "__row", text, width, radius).select("__row", "component_id")
+    order = F.struct(F.col(key).isNull(), F.col(key), F.col("__row").alias("row"))
+    kept = groups.join(rows.select("__row", key), "__row").groupBy("component_id").agg(F.min(order).alias("first")).select(F.col("first.row").alias("__row"))
+    return rows.join(kept, "__row", "left_semi").select(*docs.columns)

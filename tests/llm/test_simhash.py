@@ -57,7 +57,15 @@ def test_groups_equal_pairwise_comparison(spark):
     assert len(set(expected.values())) < len(expected) - 10
     kept = drop_near_duplicates(docs, width=4, radius=4)
     assert kept.columns == docs.columns
-    assert {r.doc_id for r in kept.collect()} == set(expected.values()) | {None}
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(set(expected.values()))
+
+
+def test_one_row_stays_of_each_group_whatever_the_keys(spark):
+    rng = random.Random(8)
+    a, b, c, d = (" ".join(f"w{rng.randrange(10**6)}" for _ in range(80)) for _ in range(4))
+    rows = [(0, a), (1, a), (1, b), (2, a), (3, b), (None, a), (None, c), (None, c), (5, d), (5, d), (7, d)]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(0, a), (1, b), (None, c), (5, d)], key=str)
 
 
 def test_large_buckets_are_compared_in_blocks(spark):
