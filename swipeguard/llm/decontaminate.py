@@ -117,7 +117,7 @@ class Phrases:
 
 def phrase_blocks(benchmark: DataFrame, width: int, item: str = "item_id", text: str = "text",
                   block_bytes: int = BLOCK_BYTES) -> Iterator[Phrases]:
-    """The benchmark's phrases in blocks of about ``block_bytes`` of text, so a task never holds more than one block."""
+    """The benchmark's phrases in blocks of about ``block_bytes`` of text, which the driver builds one at a time."""
     block, size = [], 0
     for row in benchmark.select(F.col(item).cast("string"), text).toLocalIterator():
         block.append(tuple(row))
@@ -156,21 +156,21 @@ def add_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 10, text: str
 def remove_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 10, text: str = "text") -> DataFrame:
     """Cut benchmark passages out of the texts, from the first to the last word of each merged span; other texts stay as they are.
 
-    Each block of the benchmark is searched in what the blocks before it left.
+    All blocks of the benchmark are searched in the unchanged text before anything is cut.
     """
-    columns = docs.columns
-    for block in phrase_blocks(benchmark, width):
-        shared = docs.sparkSession.sparkContext.broadcast(block)
-
-        def compute(texts: pa.Array, shared=shared) -> list:
-            _, words, _ = shared.value.find(texts)
-            hit = np.zeros(len(texts), bool)
-            hit[list(words)] = True
-            cleaned = [cut_words(texts[row].as_py(), words[row]) for row in sorted(words)]
-            return [pc.replace_with_mask(texts, pa.array(hit), pa.array(cleaned, texts.type))]
-
-        docs = add_from_text(docs, compute, f"`{text}` string", text)
-    return docs.select(*columns)
+    blocks = [docs.sparkSession.sparkContext.broadcast(block) for block in phrase_blocks(benchmark, width)]
+
+    def compute(texts: pa.Array) -> list:
+        words: dict[int, np.ndarray] = {}
+        for block in blocks:
+            for row, places in block.value.find(texts)[1].items():
+                words[row] = np.union1d(words[row], places) if row in words else places
+        hit = np.zeros(len(texts), bool)
+        hit[list(words)] = True
+        cleaned = [cut_words(texts[row].as_py(), words[row]) for row in sorted(words)]
+        return [pc.replace_with_mask(texts, pa.array(hit), pa.array(cleaned, texts.type))]
+
+    return add_from_text(docs, compute, f"`{text}` string", text).select(*docs.columns)
 
 
 def cut_words(text: str, places: np.ndarray) -> str:

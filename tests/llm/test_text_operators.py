@@ -95,6 +95,17 @@ def test_benchmark_in_several_blocks(spark, monkeypatch):
     assert (row.leaked_words, row.leaked_items) == (list(range(13)), ["1", "2", "3"])
 
 
+def test_removal_does_not_depend_on_blocks(spark, monkeypatch):
+    """Two items share a context; the second one's short question goes with it."""
+    context = "a b c d e f g h i j k l"
+    benchmark = spark.createDataFrame([(1, f"{context} who was it"), (2, f"{context} where is that")], "item_id int, text string")
+    docs = frame(spark, [f"before {context} where is that after", "other"])
+    whole = decontaminate.phrase_blocks
+    for size in (10, 1 << 20):
+        monkeypatch.setattr(decontaminate, "phrase_blocks", lambda b, w, size=size: whole(b.coalesce(1), w, block_bytes=size))
+        assert sorted(r.text for r in decontaminate.remove_leaks(docs, benchmark).collect()) == ["before  after", "other"]
+
+
 def test_index_finds_every_occurrence():
     rng = np.random.default_rng(8)
     for _ in range(20):
