@@ -113,16 +113,18 @@ def _least_share(vectors: np.ndarray, grams: np.ndarray, clusters: int) -> float
 
 
 def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", sample: int = 200, clusters: int = 4) -> LanguageModel:
-    """Learn centroids from at most ``sample`` texts of each language, chosen by a hash of the text.
+    """Learn centroids from at most ``sample`` different texts of each language, chosen by a hash of the text.
 
     Rows with a null text or language are left out. Only the sample's vectors reach
     the driver. Without any labelled text, the model answers ``und`` to everything.
     """
     rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).filter("lang is not null and text is not null")
-    sizes = rows.groupBy("lang").count()
+    rows = rows.withColumn("h", F.xxhash64("text"))
+    sizes = rows.select("lang", "h").distinct().groupBy("lang").count()
     # Thin by hash first, so that only a few whole texts are sorted.
-    few = (rows.withColumn("h", F.xxhash64("text")).join(F.broadcast(sizes.limit(1000)), "lang")
-           .filter(F.pmod(F.col("h"), F.greatest(F.lit(1), F.col("count").cast("long") / (3 * sample)).cast("long")) == 0))
+    few = (rows.join(F.broadcast(sizes), "lang")
+           .filter(F.pmod(F.col("h"), F.greatest(F.lit(1), F.col("count").cast("long") / (3 * sample)).cast("long")) == 0)
+           .groupBy("lang", "h").agg(F.first("text").alias("text")))
     few = few.withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("h"))).filter(F.col("n") <= sample)
 
     def compute(texts: pa.Array) -> list:

@@ -190,3 +190,12 @@ def test_texts_of_an_unlearned_language_are_rejected(spark, sf_mid):
     rng = random.Random(3)
     noise = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz     ", k=n)) for n in (400, 2000, 9000)]
     assert all(r.rejected for r in language_id.add_language(frame(spark, noise), model).collect())
+
+
+def test_copies_do_not_crowd_out_a_language(spark):
+    """Made-up texts: one language is nearly all copies, and many languages have a single text."""
+    rows = [(f"kamo{'ti' * i}", "aa") for i in range(3) for _ in range(400)] + [("sch", "bb")] * 1000 + [("ung" * i, "bb") for i in range(1, 5)]
+    rows += [(f"word{i}", f"l{i}") for i in range(1100)]
+    model = language_id.fit(spark.createDataFrame(rows, "text string, lang string"), sample=5, clusters=5)
+    assert model.languages.count("aa") == 3 and model.languages.count("bb") == 5
+    assert len(set(model.languages)) == 1102
