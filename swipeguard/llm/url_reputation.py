@@ -9,12 +9,37 @@ differ beyond chance. A host passes if its posterior's lower bound does.
 from __future__ import annotations
 
 import string
+from pathlib import Path
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Suffixes of several parts under which domains are registered; any other suffix is the last part of the host.
-LONG_SUFFIXES = ("co.uk", "org.uk", "ac.uk", "com.au", "com.br", "co.jp")
+# The list of publicsuffix.org: suffixes under which anyone can register a domain.
+SUFFIX_FILE = Path(__file__).with_name("public_suffix_list.dat")
+
+
+def suffix_rules() -> set[str]:
+    """The rules of the suffix list, those beyond ASCII also in the form that addresses use."""
+    lines = (line.strip() for line in SUFFIX_FILE.read_text(encoding="utf-8").splitlines())
+    rules = {line for line in lines if line and not line.startswith("//")}
+    coded = lambda part: part if part.isascii() else "xn--" + part.encode("punycode").decode()
+    return rules | {".".join(map(coded, rule.split("."))) for rule in rules}
+
+
+def split_host(host: str, rules: set[str]) -> tuple[str, str]:
+    """The registered domain of a host and its public suffix; a suffix is its own domain."""
+    parts = host.split(".")
+    at = len(parts) - 1
+    for i in range(len(parts)):
+        name, above = ".".join(parts[i:]), ".".join(parts[i + 1:])
+        if "!" + name in rules:
+            at = i + 1
+            break
+        if name in rules or "*." + above in rules:
+            at = i
+            break
+    return ".".join(parts[max(at - 1, 0):]), ".".join(parts[at:])
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -57,8 +82,13 @@ def _shrunk(groups: DataFrame, mean: str, name: str) -> DataFrame:
 
 def host_reputation(hosts: DataFrame, deviations: float = 2.0) -> DataFrame:
     """Add ``reputation`` and ``lower_bound`` to hosts (host, good, total); hosts without labels get their domain's share."""
-    parts = rf"([^.]+\.)?({'|'.join(s.replace('.', chr(92) + '.') for s in LONG_SUFFIXES)}|[^.]*)$"
-    hosts = hosts.withColumn("domain", F.regexp_extract("host", parts, 0)).withColumn("suffix", F.regexp_extract("host", parts, 2))
+    rules = suffix_rules()
+
+    @F.pandas_udf("domain string, suffix string")
+    def split(names: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([split_host(name, rules) for name in names], columns=["domain", "suffix"])
+
+    hosts = hosts.withColumn("__split", split("host")).select(*hosts.columns, "__split.*")
     sums = lambda frame, *keys: frame.groupBy(*keys).agg(F.sum("good").alias("good"), F.sum("total").alias("total"))
     domains = sums(hosts, "domain", "suffix")
     suffixes = sums(domains, "suffix")

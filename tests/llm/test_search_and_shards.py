@@ -132,6 +132,17 @@ def test_pages_are_judged_by_their_own_documents(spark, tmp_path):
     assert {(r.host, r.verdict) for r in found} == {("good.net", "allow"), ("bad.net", "block")} and len(found) == 101
 
 
+def test_domains_follow_the_public_suffix_list(spark):
+    rules = url_reputation.suffix_rules()
+    cases = {"a.b.co.nz": ("b.co.nz", "co.nz"), "shop.com.cn": ("shop.com.cn", "com.cn"), "co.uk": ("co.uk", "co.uk"), "": ("", ""),
+             "x.y.example.org": ("example.org", "org"), "a.b.c.ck": ("b.c.ck", "c.ck"), "a.www.ck": ("www.ck", "ck"), "a.b.unlisted": ("b.unlisted", "unlisted"),
+             "a.b.公司.cn": ("b.公司.cn", "公司.cn"), "a.b.xn--55qx5d.cn": ("b.xn--55qx5d.cn", "xn--55qx5d.cn")}
+    assert {host: url_reputation.split_host(host, rules) for host in cases} == cases
+    hosts = [("old.bad.co.nz", 0.0, 300), ("new.bad.co.nz", 0.0, 0), *((f"site{i}.co.nz", 40.0, 40) for i in range(20))]
+    found = {r.host: r for r in url_reputation.host_reputation(spark.createDataFrame(hosts, "host string, good double, total long")).collect()}
+    assert found["new.bad.co.nz"].reputation < 0.2 and found["site3.co.nz"].reputation > 0.9
+
+
 def made_up_chats():
     """Invented chats that share first turns, some with control strings inside texts."""
     rng = random.Random(6)
