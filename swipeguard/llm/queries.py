@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import byte_bpe, chunk_dedup, decontaminate, hilbert_shards, language_id, repeated_bytes, simhash, topk_search, url_reputation
+from . import (byte_bpe, chunk_dedup, decontaminate, exact_dedup, hilbert_shards, importance, language_id, merkle_manifest, repeated_bytes, simhash,
+               topk_search, url_reputation)
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -99,3 +100,26 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
                                                          F.crc32(text.cast("binary")).alias("text_crc32"), "lang", "source")
     found = hilbert_shards.assign_shards(docs, ["size", "lang", "source"])
     return found.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A twentieth of the documents of at least 20 words, drawn to resemble the benchmark's wording, and the weights of all."""
+    return importance.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def equal_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, the one that stays of its group of equal texts."""
+    return exact_dedup.equal_texts(read_table(spark, folder, "documents"))
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in a hash tree, and whether its proof still leads to the root once half of the texts lose their line ends."""
+    docs = read_table(spark, folder, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    stripped = F.when(changed, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    leaves = docs.select("doc_id", "source", merkle_manifest.row_digest(*fields, "text").alias("leaf"),
+                         merkle_manifest.row_digest(*fields, stripped).alias("found_leaf"))
+    found = merkle_manifest.add_proofs(leaves).withColumn("folded_root", merkle_manifest.fold(F.col("found_leaf"), F.col("path")))
+    return found.select("doc_id", "leaf", "subroot", "root", F.sha2(merkle_manifest.siblings(F.col("path")), 256).alias("proof_sha256"),
+                        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
