@@ -21,6 +21,9 @@ SAFE_CUT = re.compile(r"(?<=[^\W_]) (?=[^\W_])")
 
 PIECE_CHARS = 1 << 16
 
+# White space of this length would overflow the stack of the regular expression, which backs off from it a character at a time.
+LONG_BLANK = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % PIECE_CHARS)
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """Token bytes and their ranks from a rank file: a base64 token and its rank on each line."""
@@ -42,6 +45,22 @@ def safe_pieces(text: str, piece_chars: int = PIECE_CHARS) -> Iterator[str]:
     yield text[start:]
 
 
+def encode(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """The text's ids without special tokens, whatever its length.
+
+    Very long white space is one match of the split pattern by itself, but for its last
+    character if text follows: that one starts the next match.
+    """
+    if len(text) <= PIECE_CHARS:
+        return encoding.encode_ordinary(text)
+    ids, start = [], 0
+    for blank in LONG_BLANK.finditer(text):
+        ids += [i for piece in safe_pieces(text[start:blank.start()]) for i in encoding.encode_ordinary(piece)]
+        start = blank.end() - (blank.end() < len(text))
+        ids += encoding._encode_single_piece(text[blank.start():start])
+    return ids + [i for piece in safe_pieces(text[start:]) for i in encoding.encode_ordinary(piece)]
+
+
 def add_token_ids(docs: DataFrame, rank_file: str, text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """Add ``token_ids``, the text's ids without special tokens; null and empty texts have none.
 
@@ -50,13 +69,8 @@ def add_token_ids(docs: DataFrame, rank_file: str, text: str = "text", keep: lis
     beside its batch.
     """
     def compute(texts: pa.Array) -> list:
-        encode = _encoding(rank_file).encode_ordinary
-        ids = []
-        for value in texts:
-            value = value.as_py() or ""
-            ids.append(pa.array(encode(value) if len(value) <= PIECE_CHARS else
-                                [i for piece in safe_pieces(value) for i in encode(piece)], pa.int32()))
-        return [_lists(ids)]
+        encoding = _encoding(rank_file)
+        return [_lists([pa.array(encode(encoding, value.as_py() or ""), pa.int32()) for value in texts])]
 
     return add_from_text(docs, compute, "token_ids array<int>", text, keep)
 

@@ -46,6 +46,19 @@ def test_token_ids_equal_whole_text_encoding(spark, rank_file):
         assert [i for p in pieces for i in encoding.encode_ordinary(p)] == encoding.encode_ordinary(long[:5000])
 
 
+def test_very_long_white_space_is_encoded(spark, rank_file):
+    """The short runs' ids come from the whole pattern, so the long ones must have the same ends around more of the same middle."""
+    encoding = byte_bpe._encoding(rank_file)
+    for blank in (" ", "\n", "\u3000"):
+        for before, after in (("", ""), ("a b", ""), ("", "c d"), ("a.", "\x1cd"), ("a", "!")):
+            text = before + blank * 100_000 + after
+            assert byte_bpe.encode(encoding, text) == encoding.encode_ordinary(text)
+    texts = [f"a{' ' * 3_000_000}b", "\n" * 3_000_000]
+    ids = byte_bpe.add_token_ids(frame(spark, texts), rank_file)
+    rows = sorted(byte_bpe.add_decoded_bytes(ids, rank_file).collect(), key=lambda r: r.doc_id)
+    assert [bytes(r.decoded).decode() for r in rows] == texts
+
+
 def plain_leaks(text, items, width):
     find = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     words, hit, found = find(text), set(), set()
