@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .ordering import add_running_start
@@ -40,12 +40,11 @@ def curve_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return index
 
 
-def _number(frame: DataFrame, name: str) -> Column:
-    """The column as a number in the same order; of a string, its first six bytes count."""
-    column = F.col(name)
-    if dict(frame.dtypes)[name] == "string":
-        column = F.conv(F.rpad(F.hex(F.substring(column.cast("binary"), 1, 6)), 12, "0"), 16, 10)
-    return F.coalesce(column.cast("double"), F.lit(float("-inf")))
+def _add_text_cell(docs: DataFrame, name: str, cell: str, bits: int) -> DataFrame:
+    """Add the range, of 2**bits about equal ones, that a text column's value lies in. Whole values are ordered, null first."""
+    values, total = add_running_start(docs.groupBy(F.col(name).alias("__value")).agg(F.count("*").alias("__rows")), ["__value"], "__rows", "__first")
+    cells = values.select("__value", F.floor(F.col("__first") * (1 << bits) / max(total, 1)).cast("int").alias(cell))
+    return docs.join(cells, F.col(name).eqNullSafe(F.col("__value"))).drop("__value")
 
 
 def assign_shards(docs: DataFrame, dimensions: list[str], tie: str = "doc_id", shards: int = 8, bits: int = BITS) -> DataFrame:
@@ -54,21 +53,24 @@ def assign_shards(docs: DataFrame, dimensions: list[str], tie: str = "doc_id", s
     Each dimension is cut into 2**bits ranges of about equal counts; nulls come
     first. An empty table gives an empty result.
     """
-    numbers = {name: _number(docs, name) for name in dimensions}
-    cuts = docs.agg(*(F.percentile_approx(x, [k / (1 << bits) for k in range(1, 1 << bits)], 1000).alias(f"c{i}")
-                      for i, x in enumerate(numbers.values()))).first()
-    cell = [sum(((x > cut).cast("int") for cut in sorted(set(found or []))), F.lit(0)) for x, found in zip(numbers.values(), cuts, strict=True)]
+    texts = [name for name in dimensions if dict(docs.dtypes)[name] == "string"]
+    numbers = {name: F.coalesce(F.col(name).cast("double"), F.lit(float("-inf"))) for name in dimensions if name not in texts}
+    cells = {}
+    if numbers:
+        cuts = docs.agg(*(F.percentile_approx(x, [k / (1 << bits) for k in range(1, 1 << bits)], 1000).alias(f"c{i}")
+                          for i, x in enumerate(numbers.values()))).first()
+        cells = {name: sum(((x > cut).cast("int") for cut in sorted(set(found or []))), F.lit(0)) for (name, x), found in zip(numbers.items(), cuts, strict=True)}
+    kept = docs.drop("shard", "slot")
+    for i, name in enumerate(texts):
+        kept = _add_text_cell(kept, name, f"__cell{i}", bits)
+        cells[name] = F.col(f"__cell{i}")
 
     @F.pandas_udf("long")
     def place(cells: pd.DataFrame) -> pd.Series:
         return pd.Series(curve_index(cells.to_numpy(), bits))
 
-    kept = docs.drop("shard", "slot").withColumn("__curve", place(F.struct(*(c.alias(f"d{i}") for i, c in enumerate(cell)))))
+    kept = kept.withColumn("__curve", place(F.struct(*(cells[name].alias(f"d{i}") for i, name in enumerate(dimensions))))).select(
+        "__curve", *(name for name in docs.columns if name not in ("shard", "slot")))
     ranked, total = add_running_start(kept, ["__curve", tie], name="__rank")
     return (ranked.withColumn("shard", F.expr(f"int(__rank * {shards} div {max(total, 1)})"))
             .withColumn("slot", F.expr(f"__rank - (shard * {total}L + {shards - 1}) div {shards}")).drop("__curve", "__rank"))
-
-
-def write_shards(assigned: DataFrame, path: str) -> None:
-    """Write each shard into its own folder; the rows are in curve order already."""
-    assigned.write.partitionBy("shard").parquet(path)

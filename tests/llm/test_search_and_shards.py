@@ -98,6 +98,13 @@ def test_shards_are_even_and_local(spark):
     assert hilbert_shards.assign_shards(docs.limit(0), ["size"]).count() == 0
 
 
+def test_shards_tell_long_names_apart(spark):
+    """Names that begin alike still lie in ranges of their own."""
+    rows = [(i, f"https://example.org/archive/{i % 64:02d}") for i in range(6400)]
+    found = hilbert_shards.assign_shards(spark.createDataFrame(rows, "doc_id long, source string"), ["source"]).toPandas()
+    assert found.groupby("shard")["source"].nunique().tolist() == [8] * 8
+
+
 RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 
 
