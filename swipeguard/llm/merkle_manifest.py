@@ -111,6 +111,7 @@ def add_proofs(rows: DataFrame, key: str = "doc_id", group: str = "source", leaf
     inner, subroots = _climb(nodes.select("tree", (F.col("start") - F.col("first")).alias("place"), "size", "digest", "payload"))
     tops = subroots.select(F.lit(0).alias("tree"), F.col("tree").alias("place"), F.lit(count).alias("size"),
                            F.col("root").alias("digest"), F.lit(None).cast("string").alias("payload"))
-    outer, root = _climb(tops)
-    upper = outer.select(F.col("place").alias("tree"), F.col("digest").alias("subroot"), F.col("path").alias("above")).crossJoin(F.broadcast(root.select("root")))
+    outer, _ = _climb(tops)
+    upper = outer.select(F.col("place").alias("tree"), F.col("digest").alias("subroot"), fold(F.col("digest"), F.col("path")).alias("root"),
+                         F.col("path").alias("above"))
     return inner.join(upper, "tree").select("payload.*", "subroot", "root", F.concat("path", "above").alias("path"))
