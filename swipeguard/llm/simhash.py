@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root, scratch_path
+from ..session import checkpoint_root
 from .components import smallest_reachable
 from .text_batches import add_from_text, lowered_bytes, text_runs, word_bounds
 
@@ -207,14 +207,19 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, radius: int = 3) -> DataFrame:
     """Keep exactly one row of each group of near duplicates: that of the smallest key, or one without a key if none has any.
 
-    Rows are told apart by numbers of their own, so repeated and missing keys do no
-    harm. The numbered rows are written to the shared scratch folder first, since
-    another read could number them differently.
+    Rows are told apart by a digest of key and text, so different texts under one key do
+    no harm. Of rows that agree in both, one is as good as another.
     """
-    path = scratch_path(docs.sparkSession, "numbered-rows")
-    docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(path)
-    rows = docs.sparkSession.read.parquet(path)
-    groups = near_duplicates(rows, "__row", text, width, radius).select("__row", "component_id")
-    order = F.struct(F.col(key).isNull(), F.col(key), F.col("__row").alias("row"))
-    kept = groups.join(rows.select("__row", key), "__row").groupBy("component_id").agg(F.min(order).alias("first")).select(F.col("first.row").alias("__row"))
-    return rows.join(kept, "__row", "left_semi").select(*docs.columns)
+    checkpoint_root(docs.sparkSession)
+    whole = F.concat(F.coalesce(F.col(key).cast("string"), F.lit("")), F.lit(":"), F.coalesce(F.col(text), F.lit("")))
+    named = docs.withColumn("__row", F.unhex(F.sha2(whole.cast("binary"), 256)))
+    prints = add_fingerprints(named.select("__row", F.col(key).alias("__key"), F.col(text).alias("__text")), "__text", width, ["__row", "__key"]).checkpoint()
+    reached = smallest_reachable(fingerprint_links(prints.select("fingerprint", F.col("fingerprint").alias("node")).distinct(), radius))
+    grouped = prints.join(reached, F.col("fingerprint") == F.col("node"), "left").withColumn("__group", F.coalesce("component", "fingerprint"))
+    order = F.struct(F.col("__key").isNull(), F.col("__key"), F.col("__row").alias("row"))
+    first = grouped.groupBy("__group").agg(F.min(order).alias("first"))
+    dropped = grouped.join(first, "__group").filter(F.col("__row") != F.col("first.row")).select("__row").distinct()
+    rest = named.join(dropped, "__row", "left_anti")
+    if not prints.groupBy("__row").count().filter("count > 1").isEmpty():
+        rest = rest.dropDuplicates(["__row"])
+    return rest.select(*docs.columns)
