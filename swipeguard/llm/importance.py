@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
 from .ordering import add_running_start
 from .text_batches import add_from_text, text_runs
 
@@ -160,7 +161,9 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = 5, seed: int = 4
     score and are never drawn; rows that repeat a key get the same noise, and each counts.
     """
     gains = bucket_gains(bucket_counts(docs, text, longest, buckets), bucket_counts(target, text, longest, buckets))
-    weighed = add_weights(docs, gains, text, longest, [key])
+    checkpoint_root(docs.sparkSession)
+    # Dealing by ranges reads its input twice, so the weights are stored first.
+    weighed = add_weights(docs, gains, text, longest, [key]).checkpoint()
     drawn = F.conv(F.substring(F.sha2(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")).cast("binary"), 256), 1, 8), 16, 10).cast("double")
     noise = F.floor(-1000 * F.log(-F.log((drawn + 0.5) / 4294967296)))
     scored = weighed.withColumn("score", F.col("weight") + noise)
