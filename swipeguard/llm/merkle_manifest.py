@@ -103,8 +103,10 @@ def add_proofs(rows: DataFrame, key: str = "doc_id", group: str = "source", leaf
     the siblings to the left and right (see ``fold``). An empty table has no rows and no root.
     """
     checkpoint_root(rows.sparkSession)
-    placed, _ = add_running_start(rows.select(F.col(group).alias("group"), F.col(key).alias("key"), F.col(leaf).alias("digest"),
-                                              F.struct(*rows.columns).alias("payload")), ["group", "key", "digest"])
+    # Dealing by ranges reads its input twice, so the digests are stored first.
+    leaves = rows.select(F.col(group).alias("group"), F.col(key).alias("key"), F.col(leaf).alias("digest"),
+                         F.struct(*rows.columns).alias("payload")).checkpoint()
+    placed, _ = add_running_start(leaves, ["group", "key", "digest"])
     groups, count = add_running_start(placed.groupBy(F.col("group").alias("name")).agg(F.min("start").alias("first"), F.count("*").alias("size")),
                                       ["name"], name="tree")
     nodes = placed.join(groups, F.col("group").eqNullSafe(F.col("name")))
