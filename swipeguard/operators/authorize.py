@@ -26,11 +26,15 @@ its amounts, i.e. the smallest headroom (limit minus balance) with which every
 purchase of the segment is approved. Walking an account's segments in order on
 the driver (a few numbers per partition), whenever the headroom at a segment's
 start covers its need, the segment approves everything and the next opening is
-exact: opening + total. Every segment then folds in parallel from its exact
-opening. Where an account's headroom does not cover a segment's need, the rest
-of that account cannot be split exactly: its rows from that segment on (whose
-opening is still exact) are folded in one task after a hash partitioning by
-account, which is the only exact way, while its earlier segments stay parallel.
+exact: opening + total.
+
+From the first segment whose need the headroom does not cover, an account must be
+walked in order. Only its balance is: parallel tasks pack the amounts of the purchases
+that could be approved into blocks, each with its total, its need and its smallest
+amount, and one task per account passes over those blocks. A block that fits whole is
+added at once, and one whose smallest amount is over the headroom is skipped; only the
+others are opened. That gives every segment its exact opening, and then all segments
+fold in parallel with all their columns.
 """
 
 from __future__ import annotations
@@ -111,49 +115,132 @@ def _measure_edges(batches):
 
 
 def plan_segments(summaries):
-    """Opening state of every continuing segment, and where each account turns sequential.
+    """Opening state of every continuing segment that sums alone can tell, and where accounts must be walked.
 
     ``summaries`` are rows of (pid, user_id, rows, candidates, total_c, need_c,
     open_c, limit_c). Returns ({(pid, user): (opening_c, last_approved_c, seq)},
-    {user: pid}): the second maps an account to the first partition from which
-    its rows must be folded in one task, because the headroom at the start of that
-    segment does not cover its need. That segment's opening is still exact, so the
-    single-task fold starts there rather than at the account's first purchase.
+    {user: (pid, headroom_c)}): the second holds the partition of the first segment
+    whose need the headroom does not cover. That segment's own opening is still exact.
     """
     by_user = {}
     for s in summaries:
         by_user.setdefault(s[1], []).append(s)
-    starts, serial_from = {}, {}
+    starts, walked = {}, {}
     for user, segs in by_user.items():
         segs.sort(key=lambda s: s[0])
-        if len(segs) < 2:
-            continue
         balance, limit = segs[0][6], segs[0][7]
-        if balance is None or limit is None:
-            serial_from[user] = segs[0][0]
-            continue
         last_approved, seq = None, 0
         for k, (pid, _, rows, cand, total, need, _, _) in enumerate(segs):
             if k > 0:
                 starts[(pid, user)] = (balance, last_approved, seq)
             if k == len(segs) - 1:
                 break
-            if cand and limit - balance < need:
-                serial_from[user] = pid
+            # With an unknown balance or limit, everything is approved and nothing moves.
+            known = balance is not None and limit is not None
+            if cand and known and limit - balance < need:
+                walked[user] = (pid, limit - balance)
                 break
             if cand:
-                balance += total
+                balance = balance + total if known else balance
                 last_approved = balance
             seq += rows
-    return starts, serial_from
+    return starts, walked
 
 
-def _folder(starts: dict, serial_from: dict):
-    """The fold of one sorted partition, given opening states of continuing segments.
+# Purchases in a block of the walk.
+BLOCK_PURCHASES = 512
 
-    Rows of an account from its ``serial_from`` partition on are left out (they are
-    folded in one task elsewhere).
-    """
+_BLOCK_SCHEMA = "user_id long, pid int, block long, total_c long, need_c long, least_c long, unknown boolean, amounts array<long>"
+
+
+def _blocks(walked: dict):
+    """Pack the amounts of walked accounts' purchases that have no verdict yet, in order, from their first such segment on."""
+
+    def pack(batches):
+        number = 0
+        for batch in batches:
+            users, pids, early = _columns(batch, "user_id", "_pid", "_has_early")
+            cut = np.flatnonzero(np.concatenate(([True], users[1:] != users[:-1], [True]))) if len(users) else np.zeros(1, int)
+            rows = []
+            for s, e in zip(cut[:-1].tolist(), cut[1:].tolist(), strict=True):
+                user, pid = int(users[s]), int(pids[s])
+                if user not in walked or pid < walked[user][0]:
+                    continue
+                open_ = batch.column("_amount_c").slice(s, e - s).filter(pa.array(~early[s:e]))
+                for at in range(0, len(open_), BLOCK_PURCHASES):
+                    part = open_.slice(at, BLOCK_PURCHASES)
+                    amounts = part.drop_null().to_numpy()
+                    run = np.cumsum(amounts)
+                    total, need, least = (int(run[-1]), int(run.max()), int(amounts.min())) if len(run) else (0, None, None)
+                    rows.append((user, pid, number, total, need, least, part.null_count > 0, amounts))
+                    number += 1
+            if rows:
+                types = [pa.int64(), pa.int32(), *[pa.int64()] * 4, pa.bool_(), pa.list_(pa.int64())]
+                names = ["user_id", "pid", "block", "total_c", "need_c", "least_c", "unknown", "amounts"]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names)
+
+    return pack
+
+
+def _walker(walked: dict):
+    """Pass over whole accounts' blocks in order; tell what each segment leaves: its headroom, and whether it approved anything."""
+
+    def walk(batches):
+        left = {}  # (user, pid) of the latest segment: (headroom, approved)
+        for batch in batches:
+            amounts = batch.column("amounts")
+            plain = [batch.column(i).to_pylist() for i in range(7)]
+            done = []
+            for i, (user, pid, _, total, need, least, unknown) in enumerate(zip(*plain, strict=True)):
+                if (user, pid) not in left:
+                    done += left.items()
+                    left = {(user, pid): (next((h for (u, _), (h, _) in left.items() if u == user), walked[user][1]), False)}
+                headroom, approved = left[(user, pid)]
+                approved = approved or unknown
+                if need is not None and headroom >= need:
+                    headroom, approved = headroom - total, True
+                elif least is not None and headroom >= least:
+                    for amount in amounts[i].as_py():
+                        if amount <= headroom:
+                            headroom, approved = headroom - amount, True
+                left[(user, pid)] = (headroom, approved)
+            if done:
+                yield _leavings(done)
+        if left:
+            yield _leavings(left.items())
+
+    return walk
+
+
+def _leavings(segments) -> pa.RecordBatch:
+    users, pids, headrooms, approved = zip(*[(*key, *state) for key, state in segments], strict=True)
+    return pa.RecordBatch.from_arrays([pa.array(users, pa.int64()), pa.array(pids, pa.int32()), pa.array(headrooms, pa.int64()), pa.array(approved)],
+                                      ["user_id", "pid", "headroom_c", "approved"])
+
+
+def _walked_openings(ranged: DataFrame, summaries: list, starts: dict, walked: dict, partitions: int | None) -> dict:
+    """Opening states of the segments after an account's first one that the headroom does not cover."""
+    narrow = ranged.where(F.col("user_id").isin(list(walked))).select("user_id", "_pid", "_has_early", "_amount_c")
+    blocks = narrow.mapInArrow(_blocks(walked), _BLOCK_SCHEMA)
+    blocks = blocks.repartition(partitions, "user_id") if partitions else blocks.repartition("user_id")
+    left = {(r.pid, r.user_id): (r.headroom_c, r.approved) for r in blocks.sortWithinPartitions("user_id", "pid", "block").mapInArrow(
+        _walker(walked), "user_id long, pid int, headroom_c long, approved boolean").collect()}
+    found = {}
+    for user, (first, headroom) in walked.items():
+        segs = sorted(s for s in summaries if s[1] == user and s[0] >= first)
+        limit = segs[0][7]
+        _, last_approved, seq = starts.get((first, user), (None, None, 0))
+        for (pid, _, rows, *_), after in zip(segs, segs[1:]):
+            # A segment without open purchases has no blocks and leaves things as they are.
+            headroom, approved = left.get((pid, user), (headroom, False))
+            last_approved = limit - headroom if approved else last_approved
+            seq += rows
+            found[(after[0], user)] = (limit - headroom, last_approved, seq)
+    return found
+
+
+def _folder(starts: dict):
+    """The fold of one sorted partition, given opening states of continuing segments."""
 
     def fold(batches):
         user, state = None, None  # the account read last, and its (balance, last approved balance, position)
@@ -165,11 +252,9 @@ def _folder(starts: dict, serial_from: dict):
             first = np.concatenate(([0], np.flatnonzero(users[1:] != users[:-1]) + 1))
             sizes = np.diff(np.append(first, len(users)))
             opening, limit = openings.take(pa.array(first)).to_pylist(), limits.take(pa.array(first)).to_pylist()
-            keep = np.ones(len(first), dtype=bool)
             states = []
             for i, at in enumerate(first.tolist()):
                 key = (int(pids[at]), int(users[at]))
-                keep[i] = not (key[1] in serial_from and key[0] >= serial_from[key[1]])
                 states.append(state if key[1] == user else starts.get(key, (opening[i], None, 0)))
                 user = key[1]
 
@@ -194,7 +279,7 @@ def _folder(starts: dict, serial_from: dict):
             no_total = (tried == 0) & np.repeat([s[1] is None for s in states], sizes)
             position = np.arange(1, len(users) + 1) - np.repeat(first, sizes) + np.repeat([s[2] for s in states], sizes)
 
-            for i in np.flatnonzero(~plain & keep).tolist():
+            for i in np.flatnonzero(~plain).tolist():
                 now, latest, _ = states[i]
                 for j in range(first[i], first[i] + sizes[i]):
                     if not early[j]:
@@ -208,10 +293,9 @@ def _folder(starts: dict, serial_from: dict):
                     after[j], no_after[j] = now or 0, now is None
                     total[j], no_total[j] = latest or 0, latest is None
             state = (None if no_after[-1] else int(after[-1]), None if no_total[-1] else int(total[-1]), int(position[-1]))
-            out = pa.RecordBatch.from_arrays(
+            yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(approved), pa.array(after, mask=no_after), pa.array(total, mask=no_total), pa.array(position)],
                 names=[*batch.schema.names, "_approved", "_after_c", "_total_c", "_seq"])
-            yield out if keep.all() else out.filter(pa.array(np.repeat(keep, sizes)))
 
     return fold
 
@@ -239,20 +323,10 @@ def _fold(prepared: DataFrame, order, partitions: int | None) -> DataFrame:
     checkpoint_root(spark)
     ranged = ranged.checkpoint(eager=True)
     summaries = [tuple(r) for r in ranged.mapInArrow(_measure_edges, _SEGMENT_SCHEMA).collect()]
-    starts, serial_from = plan_segments(summaries)
-    split = ranged.mapInArrow(_folder(starts, serial_from), _fold_schema(ranged)).drop("_pid")
-    if not serial_from:
-        return split
-    # The sequential tails: rows of those accounts from their first unsplittable
-    # segment on, folded whole per account from that segment's exact opening.
-    first_serial = F.create_map(*[F.lit(v) for kv in serial_from.items() for v in kv])
-    tails = ranged.where(F.col("_pid") >= F.try_element_at(first_serial, F.col("user_id")))
-    arranged = (tails.repartition(partitions, "user_id") if partitions else tails.repartition("user_id"))
-    arranged = arranged.sortWithinPartitions("user_id", *order)
-    tail_starts = {(pid, user): starts[(pid, user)] for user, pid in serial_from.items()
-                   if (pid, user) in starts}
-    rest = arranged.mapInArrow(_folder(tail_starts, {}), _fold_schema(ranged)).drop("_pid")
-    return split.unionByName(rest)
+    starts, walked = plan_segments(summaries)
+    if walked:
+        starts |= _walked_openings(ranged, summaries, starts, walked, partitions)
+    return ranged.mapInArrow(_folder(starts), _fold_schema(ranged)).drop("_pid")
 
 
 def authorize(candidates: DataFrame, order=BATCH_ORDER, partitions: int | None = None,

@@ -1,8 +1,8 @@
 """Splitting a hot account over partitions gives exactly the whole-account fold.
 
 The purchases are made up for the test: one busy account with a large limit (split
-into segments), one busy account whose limit is reached part-way (cannot be split
-and is folded whole), and small accounts around them.
+into segments), one busy account whose limit is reached part-way (whose balance is
+walked in order first), and small accounts around them.
 """
 
 from __future__ import annotations
@@ -12,8 +12,9 @@ import random
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
-from swipeguard.operators import screening
+from swipeguard.operators import authorize, screening
 from swipeguard.operators.authorize import plan_segments
 from swipeguard.schemas import ACCOUNT_SCHEMA, LEDGER_SCHEMA
 
@@ -84,8 +85,22 @@ def test_plan_segments_walks_headroom():
     summaries = [(0, 1, 10, 10, 500, 600, 0, 1000), (1, 1, 10, 10, 300, 350, 0, 1000),
                  (2, 1, 5, 5, 100, 100, 0, 1000),
                  (0, 2, 10, 10, 500, 600, 0, 700), (1, 2, 10, 10, 300, 350, 0, 700), (2, 2, 4, 4, 1, 1, 0, 700)]
-    starts, serial_from = plan_segments(summaries)
+    starts, walked = plan_segments(summaries)
     # Account 1 splits everywhere; account 2 runs out of headroom in its second
-    # segment, which still gets its exact opening and starts the single-task tail.
+    # segment, which still gets its exact opening and starts the walk.
     assert starts == {(1, 1): (500, 500, 10), (2, 1): (800, 800, 20), (1, 2): (500, 500, 10)}
-    assert serial_from == {2: 1}
+    assert walked == {2: (1, 200)}
+
+
+@pytest.mark.parametrize("block", [1, 7, 512])
+def test_walk_reads_amounts_only_and_leaves_all_rows_parallel(spark, frames, monkeypatch, block):
+    """Two thirds of the purchases belong to accounts that live at their limit, in any number of partitions."""
+    monkeypatch.setattr(authorize, "BLOCK_PURCHASES", block)
+    accounts, purchases = frames
+    walked, shown = [], authorize._walked_openings
+    monkeypatch.setattr(authorize, "_walked_openings", lambda *args: walked.append(args[3]) or shown(*args))
+    run = screening.screen(purchases.where("user_id <= 2"), accounts.withColumn("credit_card_limit", F.lit(D("900.00"))), None, partitions=9)
+    assert {tuple(r) for r in run.verdicts().collect()} == _plain_fold(accounts.withColumn("credit_card_limit", F.lit(D("900.00"))), purchases.where("user_id <= 2"))
+    assert walked[0].keys() == {1, 2}
+    # Every partition of the fold decides its own part of the busy accounts.
+    assert run.decided.where("user_id = 1").select(F.spark_partition_id()).distinct().count() >= 4
