@@ -123,3 +123,11 @@ def updated_accounts(accounts: DataFrame, closing: DataFrame) -> DataFrame:
         F.coalesce("_tp", "total_purchase").alias("total_purchase"),
     )
 
+
+def changed_accounts(accounts: DataFrame, closing: DataFrame) -> DataFrame:
+    """The accounts whose balance or total a run has changed, with their new values."""
+    c = closing.select("user_id", F.col("current_balance").alias("_cb"), F.col("total_purchase").alias("_tp"))
+    joined = accounts.select(*ACCOUNT_COLUMNS).join(c, on="user_id")
+    same = F.col("_cb").eqNullSafe(F.col("current_balance")) & F.col("_tp").eqNullSafe(F.col("total_purchase"))
+    return joined.where(~same).select("user_id", "zipcode", "credit_card_limit", F.col("_cb").alias("current_balance"),
+                                      "is_traveling", F.col("_tp").alias("total_purchase"))

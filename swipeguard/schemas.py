@@ -81,6 +81,16 @@ ACCOUNT_SCHEMA = T.StructType([
     T.StructField("total_purchase", MONEY),
 ])
 
+ACCOUNT_EDIT_SCHEMA = T.StructType([
+    T.StructField("edit_id", T.LongType()),
+    T.StructField("edit_time", T.TimestampType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("zipcode", T.StringType()),
+    T.StructField("credit_card_limit", MONEY),
+    T.StructField("current_balance", MONEY),
+    T.StructField("is_traveling", T.StringType()),
+])
+
 LEDGER_SCHEMA = T.StructType([
     T.StructField("transaction_id", T.LongType()),
     T.StructField("user_id", T.LongType()),

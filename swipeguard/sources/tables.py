@@ -15,6 +15,7 @@ CUSTOMER_LINES = "customer_lines"
 ACCOUNTS = "accounts"
 LEDGER = "ledger"
 TRANSACTION_MESSAGES = "transaction_messages"
+ACCOUNT_EDITS = "account_edits"
 
 
 def table_path(root: str, name: str) -> str:
