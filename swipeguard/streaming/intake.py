@@ -26,7 +26,7 @@ def watermark_dedupe(valid: DataFrame, delay: str = "48 hours") -> DataFrame:
     """Deduplicate by transaction_id within a watermark on msg_time.
 
     State is bounded: an id is remembered only until the watermark passes it, and
-    rows already behind the watermark are discarded. Use ``first_arrivals`` in
+    rows already behind the watermark are discarded. Use ``take_in`` of
     ``streaming.screening`` when every repeat must be dropped however late.
     """
     return valid.withWatermark("msg_time", delay).dropDuplicatesWithinWatermark(["transaction_id"])

@@ -2,10 +2,11 @@
 
 The stream reuses the batch rules; what changes is who owns the state:
 
-* **First arrival per transaction id** is kept as keyed state by
-  ``transaction_id`` (no watermark, so a redelivery is dropped however late it
-  comes). Within a micro-batch the earliest (msg_time, msg_partition, msg_offset)
-  wins, so the kept message does not depend on how the feed is cut into batches.
+* **First arrival per transaction id**: each intake batch is parsed once, reduced to
+  the earliest (msg_time, msg_partition, msg_offset) of every id and compared with the
+  ids of all earlier batches, however long ago. The kept purchases themselves are the
+  index: only their id column is read, and it is never shuffled for a batch of usual
+  size. The kept message does not depend on how the feed is cut into batches.
 * **Each account's balance** is keyed state by ``user_id``: opened from the account
   table at the account's first appearance and carried across micro-batches without
   expiring. Within a batch an account's purchases are decided in arrival order,
@@ -14,15 +15,16 @@ The stream reuses the batch rules; what changes is who owns the state:
 
 Every kept purchase leaves the stream with an ``outcome``: ``screened``,
 ``replayed`` (already in the stored ledger), ``unknown_user`` or ``zip_rejected``;
-the file sink is partitioned by it. Progress and both kinds of state live in the
-checkpoint, and the file sink commits each batch exactly once, so a restart
-neither loses nor charges anything twice.
+the file sink is partitioned by it. Progress and balances live in the checkpoint, and
+every sink takes each batch exactly once, so a restart neither loses nor charges
+anything twice.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,14 +33,17 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 from swipeguard.functions.rules import zip_verdict_value
 from swipeguard.functions.values import cents, money_from_cents
 from swipeguard.operators import parse
+from swipeguard.operators.dedupe import dedupe_transactions, not_stored
 from swipeguard.schemas import (
     APPROVED,
     BAD_ZIPCODE,
     LIMIT_REACHED,
     SCREENED_COLUMNS,
+    TOPIC_SCHEMA,
 )
 from swipeguard.session import ship_with_closures
 from swipeguard.sources import topic
+from swipeguard.sources.store import exists, make_folder, write_once
 
 ship_with_closures("swipeguard")
 
@@ -57,50 +62,27 @@ def _parsed_schema(spark: SparkSession) -> T.StructType:
     return parse.parse_transactions(empty).schema
 
 
-STORED, SEEN = 1, 2
+# A batch's ids are sent to every task up to this number (8 bytes each); beyond it both sides are shuffled.
+BROADCAST_IDS = 1_000_000
 
 
-class FirstArrival(StatefulProcessor):
-    """Keyed by transaction_id: emit the earliest message the first time the id is seen.
+def first_arrivals(valid: DataFrame, kept: DataFrame | None, stored_ledger: DataFrame | None = None) -> DataFrame:
+    """The first message of each id that no earlier batch has ``kept``.
 
-    The state is seeded with the ids already in the stored ledger, so the first
-    message of such an id leaves flagged ``_stored`` (a replay that must not be
-    charged) without joining the ever-growing ledger in every micro-batch.
-    Row-based, so the many single-message ids cost no per-key DataFrame building.
+    Adds ``_stored``: the id is already in ``stored_ledger``, so it must not be charged.
+    ``valid`` is read several times.
     """
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.status = handle.getValueState("status", T.StructType([T.StructField("status", T.IntegerType())]))
-
-    def handleInitialState(self, key, initialState, timerValues) -> None:
-        self.status.update((STORED,))
-
-    def handleInputRows(self, key, rows, timerValues):
-        status = self.status.get()[0] if self.status.exists() else None
-        if status == SEEN:
-            return iter([])
-        first = min(rows, key=lambda r: (r["msg_time"], r["msg_partition"], r["msg_offset"]))
-        self.status.update((SEEN,))
-        return iter([Row(**first.asDict(), _stored=status == STORED)])
-
-    def close(self) -> None:
-        pass
-
-
-def first_arrivals(valid: DataFrame, stored_ledger: DataFrame | None = None) -> DataFrame:
-    """Streaming first-wins deduplication by transaction_id, unbounded in time.
-
-    Adds ``_stored``: the id is already in ``stored_ledger``. Keyed state needs the
-    RocksDB state store, which the session is switched to.
-    """
-    spark = valid.sparkSession
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    schema = T.StructType(valid.schema.fields + [T.StructField("_stored", T.BooleanType())])
-    initial = None
-    if stored_ledger is not None:
-        initial = stored_ledger.select("transaction_id").groupBy("transaction_id")
-    return valid.groupBy("transaction_id").transformWithState(
-        FirstArrival(), outputStructType=schema, outputMode="Append", timeMode="None", initialState=initial)
+    first = dedupe_transactions(valid)
+    ids = valid.select("transaction_id").distinct()
+    if ids.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    if kept is not None:
+        first = not_stored(first, kept.select("transaction_id").join(ids, on="transaction_id", how="left_semi"), "transaction_id")
+    if stored_ledger is None:
+        return first.withColumn("_stored", F.lit(False))
+    stored = stored_ledger.select("transaction_id").join(ids, on="transaction_id", how="left_semi").distinct()
+    return (first.join(stored.withColumn("_stored", F.lit(True)), on="transaction_id", how="left")
+            .withColumn("_stored", F.coalesce("_stored", F.lit(False))))
 
 
 _ACCOUNT_STATE = T.StructType([
@@ -118,6 +100,7 @@ _DECISION_FIELDS = [
     T.StructField("_approved", T.BooleanType()),
     T.StructField("_after_c", T.LongType()),
     T.StructField("user_seq", T.LongType()),
+    T.StructField("batch_id", T.LongType()),
 ]
 
 
@@ -139,6 +122,7 @@ class AccountFold(StatefulProcessor):
     def handleInputRows(self, key, rows, timerValues):
         ordered = sorted(rows, key=lambda r: (r["msg_time"], r["msg_partition"], r["msg_offset"]))
         state = list(self.account.get()) if self.account.exists() else None
+        batch_id = int(TaskContext.get().getLocalProperty("streaming.sql.batchId"))
         out = []
         for row in ordered:
             d = row.asDict()
@@ -166,7 +150,7 @@ class AccountFold(StatefulProcessor):
                     seq += 1
                     after = balance
                     state = [zipcode, traveling, limit, balance, total, seq]
-            d.update(outcome=outcome, early=early, _approved=approved, _after_c=after, user_seq=seq)
+            d.update(outcome=outcome, early=early, _approved=approved, _after_c=after, user_seq=seq, batch_id=batch_id)
             out.append(Row(**d))
         if state is not None:
             self.account.update(tuple(state))
@@ -200,11 +184,41 @@ class ScreeningLocations:
         return f"{self.root}/_checkpoints"
 
 
-def intake_streams(messages: DataFrame, stored_ledger: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """(first arrivals of valid messages, flagged if already stored; rejected messages)."""
-    classified = parse.classify_messages(messages)
-    kept = first_arrivals(parse.valid_transactions(classified), stored_ledger)
-    return kept, parse.rejected_messages(classified)
+def _kept_schema(spark: SparkSession) -> T.StructType:
+    return T.StructType(_parsed_schema(spark).fields + [T.StructField("_stored", T.BooleanType())])
+
+
+def _batches(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """The rows of all batch folders that are in place."""
+    make_folder(spark, folder)
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
+
+
+def read_kept(spark: SparkSession, loc: ScreeningLocations) -> DataFrame:
+    """The first message of every transaction id so far."""
+    return _batches(spark, loc.kept, _parsed_schema(spark))
+
+
+def read_rejects(spark: SparkSession, loc: ScreeningLocations) -> DataFrame:
+    """All rejected messages so far, with their reasons."""
+    return _batches(spark, loc.rejects, parse.transaction_rejects(spark.createDataFrame([], TOPIC_SCHEMA)).schema)
+
+
+def take_in(batch: DataFrame, batch_id: int, loc: ScreeningLocations, stored_ledger: DataFrame | None = None) -> None:
+    """Parse one batch of messages once; put its rejects and its first arrivals in place, each as a whole.
+
+    The first arrivals come last and mark the batch as done, so a repeated batch does nothing.
+    """
+    spark, name = batch.sparkSession, f"{batch_id:012d}"
+    if exists(spark, f"{loc.kept}/{name}"):
+        return
+    classified = parse.classify_messages(batch).persist()
+    try:
+        write_once(parse.rejected_messages(classified), f"{loc.rejects}/{name}")
+        kept = first_arrivals(parse.valid_transactions(classified), read_kept(spark, loc), stored_ledger)
+        write_once(kept.select(_kept_schema(spark).names), f"{loc.kept}/{name}")
+    finally:
+        classified.unpersist()
 
 
 def decision_stream(kept: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -226,8 +240,8 @@ def decision_stream(kept: DataFrame, accounts: DataFrame) -> DataFrame:
         *[c for c in SCREENED_COLUMNS if c not in ("alerted", "balance_after")],
         F.coalesce(verdict, F.col("alerted")).alias("alerted"),
         money_from_cents(F.col("_after_c")).alias("balance_after"),
-        "user_seq", *ARRIVAL, "outcome",
-    ).observe("screened_rows", F.count_if(F.col("outcome") == F.lit(SCREENED)).alias("screened"))
+        "user_seq", "batch_id", *ARRIVAL, "outcome",
+    )
 
 
 def _trigger(available_now: bool, trigger_seconds: int) -> dict:
@@ -240,13 +254,8 @@ def start_intake(spark: SparkSession, topic_location: str, loc: ScreeningLocatio
                  stored_ledger: DataFrame | None = None):
     """Start the intake stage: parse, quarantine rejects, keep the first arrival per id."""
     messages = topic.read_topic_stream(spark, topic_location, fmt, max_files_per_trigger, topic_options)
-    kept, rejects = intake_streams(messages, stored_ledger)
-    trigger = _trigger(available_now, trigger_seconds)
-    kept_q = (kept.writeStream.format("parquet").option("checkpointLocation", f"{loc.checkpoint}/intake")
-              .outputMode("append").trigger(**trigger).start(loc.kept))
-    rejects_q = (rejects.writeStream.format("parquet").option("checkpointLocation", f"{loc.checkpoint}/rejects")
-                 .outputMode("append").trigger(**trigger).start(loc.rejects))
-    return [kept_q, rejects_q]
+    return (messages.writeStream.foreachBatch(lambda batch, batch_id: take_in(batch, batch_id, loc, stored_ledger))
+            .option("checkpointLocation", f"{loc.checkpoint}/intake").trigger(**_trigger(available_now, trigger_seconds)).start())
 
 
 def start_decisions(spark: SparkSession, loc: ScreeningLocations, accounts: DataFrame,
@@ -255,8 +264,9 @@ def start_decisions(spark: SparkSession, loc: ScreeningLocations, accounts: Data
 
     It takes whole intake batches, so that an account's purchases stay in order.
     """
-    schema = T.StructType(_parsed_schema(spark).fields + [T.StructField("_stored", T.BooleanType())])
-    outcomes = decision_stream(spark.readStream.schema(schema).parquet(loc.kept), accounts)
+    make_folder(spark, loc.kept)
+    kept = spark.readStream.schema(_kept_schema(spark)).option("recursiveFileLookup", "true").parquet(loc.kept)
+    outcomes = decision_stream(kept, accounts)
     return (outcomes.writeStream.format("parquet").partitionBy("outcome")
             .option("checkpointLocation", f"{loc.checkpoint}/decisions")
             .outputMode("append").trigger(**_trigger(available_now, trigger_seconds)).start(loc.outcomes))
@@ -265,9 +275,9 @@ def start_decisions(spark: SparkSession, loc: ScreeningLocations, accounts: Data
 def start_screening(spark: SparkSession, topic_location: str, accounts: DataFrame, ledger: DataFrame | None,
                     out_root: str, fmt: str = "parquet", max_files_per_trigger: int | None = None,
                     available_now: bool = False, trigger_seconds: int = 1, topic_options: dict | None = None):
-    """Run the whole screening stream; returns (locations, [intake, quarantine, decisions]).
+    """Run the whole screening stream; returns (locations, [intake, decisions]).
 
-    Continuous mode starts all three queries at once. With ``available_now`` the
+    Continuous mode starts both queries at once. With ``available_now`` the
     stages run one after the other over everything delivered so far, which is how
     a scheduled catch-up run (or a test) drives the stream to completion.
     """
@@ -275,12 +285,11 @@ def start_screening(spark: SparkSession, topic_location: str, accounts: DataFram
     intake = start_intake(spark, topic_location, loc, fmt, max_files_per_trigger, available_now,
                           trigger_seconds, topic_options, stored_ledger=ledger)
     if available_now:
-        for q in intake:
-            q.awaitTermination()
+        intake.awaitTermination()
     decisions = start_decisions(spark, loc, accounts, available_now, trigger_seconds)
     if available_now:
         decisions.awaitTermination()
-    return loc, intake + [decisions]
+    return loc, [intake, decisions]
 
 
 def read_outcomes(spark: SparkSession, loc: ScreeningLocations, outcome: str = SCREENED) -> DataFrame:
@@ -304,15 +313,6 @@ def closing_balances(spark: SparkSession, loc: ScreeningLocations, accounts: Dat
         "user_id", "current_balance", F.coalesce("_last_approved", "_stored").alias("total_purchase"))
 
 
-def batch_counts(queries) -> list[tuple[int, int]]:
-    """(batch id, screened rows) for the micro-batches whose progress the screening query still holds.
-
-    Spark keeps the last ``spark.sql.streaming.numRecentProgressUpdates`` of them.
-    """
-    out = []
-    for progress in queries[-1].recentProgress:
-        metrics = progress.observedMetrics or {}
-        row = metrics.get("screened_rows")
-        if row is not None:
-            out.append((int(progress.batchId), int(row["screened"])))
-    return out
+def batch_counts(spark: SparkSession, loc: ScreeningLocations) -> DataFrame:
+    """(batch_id, screened): the rows given a verdict in each micro-batch that decided any purchase, since the stream began."""
+    return spark.read.parquet(loc.outcomes).groupBy("batch_id").agg(F.count_if(F.col("outcome") == F.lit(SCREENED)).alias("screened"))

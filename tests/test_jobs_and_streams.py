@@ -10,7 +10,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from swipeguard.operators import screening
+from swipeguard.operators import reports, screening
 from swipeguard.plans import batch, jobs
 from swipeguard.sources import tables
 from swipeguard.sources.store import TableStore
@@ -252,3 +252,46 @@ def test_empty_topic_screens_nothing(spark, sf_small):
                                    tables.table_path(sf_small, "ledger"), f"{root}/store")
     assert found.count() == 0
     assert not glob.glob(f"{root}/store/_staging/*/*")
+
+
+def test_repeats_are_dropped_however_late_and_however_batches_are_cut(spark, sf_small, monkeypatch):
+    """Once with the batch's ids sent to all tasks, once with both sides shuffled; a repeated batch changes nothing."""
+    messages, expected = tables.messages(spark, sf_small), sorted(batch.dedupe_transactions(spark, sf_small).collect())
+    for bound in (S.BROADCAST_IDS, 0):
+        monkeypatch.setattr(S, "BROADCAST_IDS", bound)
+        loc = S.ScreeningLocations(_fresh("intake-"))
+        parts = [messages.where(F.col("msg_time") < "2026-03-04"), messages.where("msg_time >= '2026-03-04'")]
+        for number in (0, 0, 1, 1):
+            S.take_in(parts[number], number, loc, tables.ledger(spark, sf_small))
+        assert sorted(S.read_kept(spark, loc).collect()) == expected
+        assert S.read_rejects(spark, loc).count() == batch.transaction_rejects(spark, sf_small).count()
+        assert not glob.glob(f"{loc.root}/*/_draft*")
+
+
+def test_counts_of_all_batches_remain(spark, sf_small):
+    """More micro-batches than Spark keeps progress reports of."""
+    before = spark.conf.get("spark.sql.streaming.numRecentProgressUpdates")
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "1")
+    try:
+        parts, landing, root = _deliver(spark, sf_small, 3), _fresh("landing-"), _fresh("stream-")
+        accounts, ledger = tables.accounts(spark, sf_small), tables.ledger(spark, sf_small)
+        for i, part in enumerate(parts):
+            _land([part], landing, 1_000_000 + i)
+            loc, _ = S.start_screening(spark, landing, accounts, ledger, root, available_now=True)
+        counts = {r.batch_id: r.screened for r in S.batch_counts(spark, loc).collect()}
+        assert sorted(counts) == [0, 1, 2] and min(counts.values()) > 0
+        assert sum(counts.values()) == S.screened_ledger_rows(spark, loc).count()
+    finally:
+        spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", before)
+
+
+def test_recent_rows_are_found_behind_many_without_an_account(spark, monkeypatch):
+    ledger = spark.range(3000).selectExpr("id as transaction_id", "id as user_id", "timestamp'2026-03-29 02:30:00' as time_stamp",
+                                          "cast(1 as decimal(18,2)) as amount", "'NA' as local_zipcode", "'NA' as billing_zipcode", "'NO' as alerted")
+    accounts = spark.range(40).selectExpr("id * 50 as user_id", "'1' as zipcode", "1 as current_balance", "1 as credit_card_limit", "'NO' as is_traveling")
+    for most in (reports.MOST_TAKEN, 100):
+        monkeypatch.setattr(reports, "MOST_TAKEN", most)
+        rows = reports.recent_transactions(ledger, accounts).collect()
+        assert [r.t_id for r in rows] == [1950 - 50 * i for i in range(10)]
+        assert reports.recent_transactions(ledger.limit(0), accounts).count() == 0
+        assert reports.recent_transactions(ledger, accounts.limit(3)).count() == 3
