@@ -35,3 +35,17 @@ def dedupe_customers(parsed_customers: DataFrame) -> DataFrame:
 def not_stored(new: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """Rows of ``new`` whose key is not in ``stored`` (a stored row always wins)."""
     return new.join(stored.select(key), on=key, how="left_anti")
+
+
+# Keys are sent to every task up to this number (8 bytes each); beyond it both sides are shuffled.
+BROADCAST_KEYS = 1_000_000
+
+
+def matching_keys(stored: DataFrame, new: DataFrame, key: str, new_rows: int) -> DataFrame:
+    """The keys in ``stored`` that ``new``, of ``new_rows`` rows, holds too.
+
+    For a new batch of usual size, only the key column of ``stored`` is read, and it
+    stays where it is however large it has grown.
+    """
+    keys = new.select(key).distinct()
+    return stored.select(key).join(F.broadcast(keys) if new_rows <= BROADCAST_KEYS else keys, on=key, how="left_semi")

@@ -18,13 +18,13 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from swipeguard.operators import customers as customer_ops
 from swipeguard.operators import parse, reports, screening
 from swipeguard.operators.authorize import BATCH_ORDER
-from swipeguard.operators.dedupe import dedupe_transactions, not_stored
+from swipeguard.operators.dedupe import dedupe_transactions, matching_keys, not_stored
 from swipeguard.schemas import ACCOUNT_COLUMNS, ACCOUNT_EDIT_SCHEMA, CUSTOMER_KEYS, MONEY, PARSED_TRANSACTION_COLUMNS, SCREENED_COLUMNS
 from swipeguard.session import scratch_path, use_utc
 from swipeguard.sources import tables
@@ -131,12 +131,13 @@ def load_customer_file(spark: SparkSession, lines: DataFrame, store: TableStore,
     return RunReport(snap.version, n_valid, n_rejected, **done)
 
 
-def _closing_from_ledger_rows(rows: DataFrame, stored_accounts: DataFrame) -> DataFrame:
-    """Closing balance and total per screened account, from the run's written ledger rows."""
+def closing_from_ledger_rows(rows: DataFrame, stored_accounts: DataFrame, order: Column | str = "user_seq") -> DataFrame:
+    """Closing balance and total per screened account, from written ledger rows and their order within the account."""
+    order = F.col(order) if isinstance(order, str) else order
     approved = F.col("alerted") == F.lit("NO")
     closing = rows.groupBy("user_id").agg(
-        F.max_by("balance_after", "user_seq").alias("current_balance"),
-        F.max_by("balance_after", F.when(approved, F.col("user_seq"))).alias("_last_approved"))
+        F.max_by("balance_after", order).alias("current_balance"),
+        F.max_by("balance_after", F.when(approved, order)).alias("_last_approved"))
     stored = stored_accounts.select("user_id", F.col("total_purchase").alias("_stored_total"))
     return closing.join(stored, on="user_id", how="left").select(
         "user_id", "current_balance",
@@ -166,9 +167,11 @@ def screen_messages(spark: SparkSession, messages: DataFrame, store: TableStore,
         deduped, appended = dedupe_transactions(valid), {}
         if once:
             seen = _existing(store, base, SEEN_IDS)
-            deduped = deduped if seen is None else not_stored(deduped, seen, "transaction_id")
+            if seen is not None:
+                deduped = not_stored(deduped, matching_keys(seen, valid, "transaction_id", n_valid), "transaction_id")
             appended[SEEN_IDS] = store.write(valid.select("transaction_id").distinct(), SEEN_IDS, version)
-        run = screening.screen(deduped, accounts, store.read(LEDGER, base), order=order, **kwargs)
+        replayed = matching_keys(store.read(LEDGER, base), valid, "transaction_id", n_valid)
+        run = screening.screen(deduped, accounts, replayed, order=order, **kwargs)
         # The position within the account tells which balance is the closing one.
         ledger_path = store.write(run.decided.select(*SCREENED_COLUMNS, "user_seq"), LEDGER, version)
         quarantine_path = store.write(quarantine, MESSAGE_QUARANTINE, version)
@@ -176,7 +179,7 @@ def screen_messages(spark: SparkSession, messages: DataFrame, store: TableStore,
         done.update(written=new_rows.count(), folder=ledger_path)
         if done["written"] == 0 and not once and spark.read.parquet(quarantine_path).isEmpty():
             return None
-        changed = screening.changed_accounts(accounts, _closing_from_ledger_rows(new_rows, accounts))
+        changed = screening.changed_accounts(accounts, closing_from_ledger_rows(new_rows, accounts))
         return Change(appended={LEDGER: ledger_path, MESSAGE_QUARANTINE: quarantine_path, **appended},
                       changed={ACCOUNTS: store.write_changes(changed, ACCOUNTS, version)},
                       read=(LEDGER, MESSAGE_QUARANTINE, SEEN_IDS), used={ACCOUNTS: new_rows.select("user_id")})

@@ -17,11 +17,6 @@ from swipeguard.schemas import LEDGER_COLUMNS, MONEY_SUM
 from swipeguard.streaming import screening as S
 
 
-def _outcome_stream(spark: SparkSession, loc: S.ScreeningLocations) -> DataFrame:
-    schema = spark.read.parquet(loc.outcomes).schema
-    return spark.readStream.schema(schema).parquet(loc.outcomes).where(F.col("outcome") == F.lit(S.SCREENED))
-
-
 def _trigger(available_now: bool, trigger_seconds: int) -> dict:
     return {"availableNow": True} if available_now else {"processingTime": f"{trigger_seconds} seconds"}
 
@@ -29,7 +24,7 @@ def _trigger(available_now: bool, trigger_seconds: int) -> dict:
 def start_verdict_counts(spark: SparkSession, loc: S.ScreeningLocations, out_path: str, checkpoint: str,
                          available_now: bool = False, trigger_seconds: int = 1):
     """Running count and amount per verdict; each batch overwrites the small result table."""
-    counts = _outcome_stream(spark, loc).groupBy("alerted").agg(
+    counts = S.outcome_stream(spark, loc).groupBy("alerted").agg(
         F.count(F.lit(1)).alias("transactions"), F.sum("amount").cast(MONEY_SUM).alias("amount_total"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -61,7 +56,7 @@ def start_recent_alerts_board(spark: SparkSession, loc: S.ScreeningLocations, st
         top = (previous.unionByName(declined).orderBy(F.col("transaction_id").desc()).limit(k))
         top.coalesce(1).write.mode("overwrite").parquet(board_path(batch_id))
 
-    return (_outcome_stream(spark, loc).writeStream.foreachBatch(merge)
+    return (S.outcome_stream(spark, loc).writeStream.foreachBatch(merge)
             .option("checkpointLocation", checkpoint)
             .trigger(**_trigger(available_now, trigger_seconds)).start())
 

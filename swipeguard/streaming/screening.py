@@ -7,48 +7,36 @@ The stream reuses the batch rules; what changes is who owns the state:
   ids of all earlier batches, however long ago. The kept purchases themselves are the
   index: only their id column is read, and it is never shuffled for a batch of usual
   size. The kept message does not depend on how the feed is cut into batches.
-* **Each account's balance** is keyed state by ``user_id``: opened from the account
-  table at the account's first appearance and carried across micro-batches without
-  expiring. Within a batch an account's purchases are decided in arrival order,
-  and every decision gets a per-account sequence number so that closing balances
-  can be read back in decision order.
+* **Each account's balance** is kept in a keyed table beside the stream's progress:
+  copied once from the account table, and from then on only the changed accounts are
+  written. Within a batch an account's purchases are decided in arrival order by the
+  same fold as in batch runs, so no task holds more than a running balance.
 
 Every kept purchase leaves the stream with an ``outcome``: ``screened``,
-``replayed`` (already in the stored ledger), ``unknown_user`` or ``zip_rejected``;
-the file sink is partitioned by it. Progress and balances live in the checkpoint, and
-every sink takes each batch exactly once, so a restart neither loses nor charges
-anything twice.
+``replayed`` (already in the stored ledger), ``unknown_user`` or ``zip_rejected``.
+Progress and balances live in the checkpoint folder. A batch's outcomes appear as a
+whole and only once, and its balances follow from them, so a restart neither loses nor
+charges anything twice.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from swipeguard.functions.rules import zip_verdict_value
-from swipeguard.functions.values import cents, money_from_cents
 from swipeguard.operators import parse
-from swipeguard.operators.dedupe import dedupe_transactions, not_stored
-from swipeguard.schemas import (
-    APPROVED,
-    BAD_ZIPCODE,
-    LIMIT_REACHED,
-    SCREENED_COLUMNS,
-    TOPIC_SCHEMA,
-)
-from swipeguard.session import ship_with_closures
+from swipeguard.operators.authorize import authorize
+from swipeguard.operators.dedupe import dedupe_transactions, matching_keys, not_stored
+from swipeguard.operators.screening import changed_accounts, with_zip_verdict
+from swipeguard.plans import jobs
+from swipeguard.schemas import ACCOUNT_COLUMNS, BAD_ZIPCODE, MONEY, SCREENED_COLUMNS, SCREENED_SCHEMA, TOPIC_SCHEMA
 from swipeguard.sources import topic
-from swipeguard.sources.store import exists, make_folder, write_once
-
-ship_with_closures("swipeguard")
+from swipeguard.sources.store import Change, Snapshot, TableStore, exists, make_folder, write_once
 
 ARRIVAL = ["msg_time", "msg_partition", "msg_offset"]
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 SCREENED = "screened"
 REPLAYED = "replayed"
@@ -62,104 +50,21 @@ def _parsed_schema(spark: SparkSession) -> T.StructType:
     return parse.parse_transactions(empty).schema
 
 
-# A batch's ids are sent to every task up to this number (8 bytes each); beyond it both sides are shuffled.
-BROADCAST_IDS = 1_000_000
-
-
-def first_arrivals(valid: DataFrame, kept: DataFrame | None, stored_ledger: DataFrame | None = None) -> DataFrame:
+def first_arrivals(valid: DataFrame, kept: DataFrame, stored_ledger: DataFrame | None = None) -> DataFrame:
     """The first message of each id that no earlier batch has ``kept``.
 
     Adds ``_stored``: the id is already in ``stored_ledger``, so it must not be charged.
     ``valid`` is read several times.
     """
-    first = dedupe_transactions(valid)
-    ids = valid.select("transaction_id").distinct()
-    if ids.count() <= BROADCAST_IDS:
-        ids = F.broadcast(ids)
-    if kept is not None:
-        first = not_stored(first, kept.select("transaction_id").join(ids, on="transaction_id", how="left_semi"), "transaction_id")
+    rows = valid.count()
+    first = not_stored(dedupe_transactions(valid), matching_keys(kept, valid, "transaction_id", rows), "transaction_id")
     if stored_ledger is None:
         return first.withColumn("_stored", F.lit(False))
-    stored = stored_ledger.select("transaction_id").join(ids, on="transaction_id", how="left_semi").distinct()
+    stored = matching_keys(stored_ledger, valid, "transaction_id", rows).distinct()
     return (first.join(stored.withColumn("_stored", F.lit(True)), on="transaction_id", how="left")
             .withColumn("_stored", F.coalesce("_stored", F.lit(False))))
 
 
-_ACCOUNT_STATE = T.StructType([
-    T.StructField("zipcode", T.StringType()),
-    T.StructField("is_traveling", T.StringType()),
-    T.StructField("limit_c", T.LongType()),
-    T.StructField("balance_c", T.LongType()),
-    T.StructField("total_c", T.LongType()),
-    T.StructField("seq", T.LongType()),
-])
-
-_DECISION_FIELDS = [
-    T.StructField("outcome", T.StringType()),
-    T.StructField("early", T.StringType()),
-    T.StructField("_approved", T.BooleanType()),
-    T.StructField("_after_c", T.LongType()),
-    T.StructField("user_seq", T.LongType()),
-    T.StructField("batch_id", T.LongType()),
-]
-
-
-class AccountFold(StatefulProcessor):
-    """Keyed by user_id: the account's rule fields and running balance, seeded from the account table.
-
-    Each micro-batch's kept purchases of the account are decided in arrival order.
-    Accounts are read once, as the initial state, instead of being joined to every
-    micro-batch; a purchase whose user has no state is an unknown user.
-    """
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.account = handle.getValueState("account", _ACCOUNT_STATE)
-
-    def handleInitialState(self, key, initialState, timerValues) -> None:
-        self.account.update((initialState["zipcode"], initialState["is_traveling"], initialState["_limit_c"],
-                             initialState["_open_c"], initialState["_total_c"], 0))
-
-    def handleInputRows(self, key, rows, timerValues):
-        ordered = sorted(rows, key=lambda r: (r["msg_time"], r["msg_partition"], r["msg_offset"]))
-        state = list(self.account.get()) if self.account.exists() else None
-        batch_id = int(TaskContext.get().getLocalProperty("streaming.sql.batchId"))
-        out = []
-        for row in ordered:
-            d = row.asDict()
-            outcome, early, approved, after, seq = SCREENED, None, None, None, None
-            if d["_stored"]:
-                outcome = REPLAYED
-            elif state is None:
-                outcome = UNKNOWN_USER
-            else:
-                zipcode, traveling, limit, balance, total, seq = state
-                early = zip_verdict_value(d["is_local"], zipcode, d["local_zipcode"], d["billing_zipcode"],
-                                          traveling)
-                if early == BAD_ZIPCODE:
-                    outcome, early, seq = ZIP_REJECTED, None, None
-                else:
-                    approved = False
-                    if early is None:
-                        amount = None if d["amount"] is None else int(d["amount"] * 100)
-                        if balance is None or amount is None or limit is None:
-                            approved = True
-                        elif balance + amount <= limit:
-                            balance, approved = balance + amount, True
-                        if approved:
-                            total = balance
-                    seq += 1
-                    after = balance
-                    state = [zipcode, traveling, limit, balance, total, seq]
-            d.update(outcome=outcome, early=early, _approved=approved, _after_c=after, user_seq=seq, batch_id=batch_id)
-            out.append(Row(**d))
-        if state is not None:
-            self.account.update(tuple(state))
-        return iter(out)
-
-    def close(self) -> None:
-        pass
-
-
 @dataclass
 class ScreeningLocations:
     """Where the screening streams keep their checkpoints and write their sinks."""
@@ -221,27 +126,47 @@ def take_in(batch: DataFrame, batch_id: int, loc: ScreeningLocations, stored_led
         classified.unpersist()
 
 
-def decision_stream(kept: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Outcome and verdict of every kept purchase; accounts enter once as keyed state."""
-    spark = kept.sparkSession
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    initial = accounts.select(
-        "user_id", "zipcode", "is_traveling",
-        cents(F.col("credit_card_limit")).alias("_limit_c"),
-        cents(F.col("current_balance")).alias("_open_c"),
-        cents(F.col("total_purchase")).alias("_total_c"),
-    ).groupBy("user_id")
-    schema = T.StructType(kept.schema.fields + _DECISION_FIELDS)
-    folded = kept.groupBy("user_id").transformWithState(
-        AccountFold(), outputStructType=schema, outputMode="Append", timeMode="None", initialState=initial)
-    verdict = F.when(F.col("outcome") == F.lit(SCREENED), F.coalesce(
-        F.col("early"), F.when(F.col("_approved"), F.lit(APPROVED)).otherwise(F.lit(LIMIT_REACHED))))
-    return folded.select(
-        *[c for c in SCREENED_COLUMNS if c not in ("alerted", "balance_after")],
-        F.coalesce(verdict, F.col("alerted")).alias("alerted"),
-        money_from_cents(F.col("_after_c")).alias("balance_after"),
-        "user_seq", "batch_id", *ARRIVAL, "outcome",
-    )
+OUTCOME_SCHEMA = T.StructType([*SCREENED_SCHEMA.fields, T.StructField("user_seq", T.LongType()), T.StructField("batch_id", T.LongType()),
+                               *(TOPIC_SCHEMA[c] for c in ARRIVAL), T.StructField("outcome", T.StringType())])
+
+
+def open_balances(spark: SparkSession, loc: ScreeningLocations, accounts: DataFrame) -> TableStore:
+    """The accounts as the stream has left them; a new stream starts from a copy of ``accounts``."""
+    store = TableStore(spark, f"{loc.checkpoint}/accounts", keys={jobs.ACCOUNTS: "user_id"})
+    if store.latest() is None:
+        store.seed({jobs.ACCOUNTS: store.write(accounts.select(*ACCOUNT_COLUMNS), jobs.ACCOUNTS, 0)})
+    return store
+
+
+def outcomes_of(kept: DataFrame, accounts: DataFrame, batch_id: int) -> DataFrame:
+    """The outcome of every kept purchase; those to be screened are decided in order of arrival."""
+    joined = kept.join(accounts.withColumn("_known", F.lit(True)), on="user_id", how="left")
+    judged = with_zip_verdict(joined).withColumn("batch_id", F.lit(batch_id).cast("long")).withColumn(
+        "outcome", F.when(F.col("_stored"), REPLAYED).when(F.col("_known").isNull(), UNKNOWN_USER)
+        .when(F.col("early") == BAD_ZIPCODE, ZIP_REJECTED).otherwise(SCREENED))
+    screened = F.col("outcome") == SCREENED
+    decided = authorize(judged.where(screened), order=ARRIVAL, columns=[c for c in OUTCOME_SCHEMA.names if c in judged.columns])
+    rest = judged.where(~screened).withColumns({"balance_after": F.lit(None).cast(MONEY), "user_seq": F.lit(None).cast("long")})
+    return decided.select(*OUTCOME_SCHEMA.names).unionByName(rest.select(*OUTCOME_SCHEMA.names))
+
+
+def decide(kept: DataFrame, batch_id: int, loc: ScreeningLocations, store: TableStore) -> None:
+    """Put the outcomes of one batch of kept purchases in place, then the balances that follow from them.
+
+    A repeated batch finds its outcomes and does only what is missing.
+    """
+    target = f"{loc.outcomes}/{batch_id:012d}"
+    if not exists(kept.sparkSession, target):
+        write_once(outcomes_of(kept, store.read(jobs.ACCOUNTS), batch_id), target)
+    rows = kept.sparkSession.read.schema(OUTCOME_SCHEMA).parquet(target).where(F.col("outcome") == SCREENED)
+
+    def settle(base: Snapshot) -> Change:
+        accounts = store.read(jobs.ACCOUNTS, base)
+        changed = changed_accounts(accounts, jobs.closing_from_ledger_rows(rows, accounts))
+        return Change(changed={jobs.ACCOUNTS: store.write_changes(changed, jobs.ACCOUNTS, base.version + 1)})
+
+    store.apply(settle, ("decisions", batch_id))
+    jobs.tidy(store)
 
 
 def _trigger(available_now: bool, trigger_seconds: int) -> dict:
@@ -265,11 +190,10 @@ def start_decisions(spark: SparkSession, loc: ScreeningLocations, accounts: Data
     It takes whole intake batches, so that an account's purchases stay in order.
     """
     make_folder(spark, loc.kept)
+    store = open_balances(spark, loc, accounts)
     kept = spark.readStream.schema(_kept_schema(spark)).option("recursiveFileLookup", "true").parquet(loc.kept)
-    outcomes = decision_stream(kept, accounts)
-    return (outcomes.writeStream.format("parquet").partitionBy("outcome")
-            .option("checkpointLocation", f"{loc.checkpoint}/decisions")
-            .outputMode("append").trigger(**_trigger(available_now, trigger_seconds)).start(loc.outcomes))
+    return (kept.writeStream.foreachBatch(lambda batch, batch_id: decide(batch, batch_id, loc, store))
+            .option("checkpointLocation", f"{loc.checkpoint}/decisions").trigger(**_trigger(available_now, trigger_seconds)).start())
 
 
 def start_screening(spark: SparkSession, topic_location: str, accounts: DataFrame, ledger: DataFrame | None,
@@ -293,8 +217,15 @@ def start_screening(spark: SparkSession, topic_location: str, accounts: DataFram
 
 
 def read_outcomes(spark: SparkSession, loc: ScreeningLocations, outcome: str = SCREENED) -> DataFrame:
-    """The committed rows of one outcome (files of unfinished batches are ignored)."""
-    return spark.read.parquet(loc.outcomes).where(F.col("outcome") == F.lit(outcome))
+    """The rows of one outcome (unfinished batches are ignored)."""
+    return _batches(spark, loc.outcomes, OUTCOME_SCHEMA).where(F.col("outcome") == F.lit(outcome))
+
+
+def outcome_stream(spark: SparkSession, loc: ScreeningLocations, outcome: str = SCREENED) -> DataFrame:
+    """The rows of one outcome as they are decided."""
+    make_folder(spark, loc.outcomes)
+    rows = spark.readStream.schema(OUTCOME_SCHEMA).option("recursiveFileLookup", "true").parquet(loc.outcomes)
+    return rows.where(F.col("outcome") == F.lit(outcome))
 
 
 def screened_ledger_rows(spark: SparkSession, loc: ScreeningLocations) -> DataFrame:
@@ -303,16 +234,9 @@ def screened_ledger_rows(spark: SparkSession, loc: ScreeningLocations) -> DataFr
 
 def closing_balances(spark: SparkSession, loc: ScreeningLocations, accounts: DataFrame) -> DataFrame:
     """Per screened account: balance after its last decision, total after its last approval."""
-    rows = read_outcomes(spark, loc, SCREENED)
-    approved = F.col("alerted") == F.lit(APPROVED)
-    closing = rows.groupBy("user_id").agg(
-        F.max_by("balance_after", "user_seq").alias("current_balance"),
-        F.max_by("balance_after", F.when(approved, F.col("user_seq"))).alias("_last_approved"))
-    stored = accounts.select("user_id", F.col("total_purchase").alias("_stored"))
-    return closing.join(stored, on="user_id", how="left").select(
-        "user_id", "current_balance", F.coalesce("_last_approved", "_stored").alias("total_purchase"))
+    return jobs.closing_from_ledger_rows(read_outcomes(spark, loc, SCREENED), accounts, F.struct("batch_id", "user_seq"))
 
 
 def batch_counts(spark: SparkSession, loc: ScreeningLocations) -> DataFrame:
     """(batch_id, screened): the rows given a verdict in each micro-batch that decided any purchase, since the stream began."""
-    return spark.read.parquet(loc.outcomes).groupBy("batch_id").agg(F.count_if(F.col("outcome") == F.lit(SCREENED)).alias("screened"))
+    return _batches(spark, loc.outcomes, OUTCOME_SCHEMA).groupBy("batch_id").agg(F.count_if(F.col("outcome") == F.lit(SCREENED)).alias("screened"))

@@ -8,10 +8,10 @@ from decimal import Decimal
 
 import pytest
 
-from swipeguard.functions.rules import zip_verdict_value
 from swipeguard.operators.comparisons import impossible_trips
 from swipeguard.plans import batch
 from swipeguard.sources import tables
+from tests.plain_rules import zip_verdict_value
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 

@@ -10,7 +10,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from swipeguard.operators import reports, screening
+from swipeguard.operators import dedupe, reports, screening
 from swipeguard.plans import batch, jobs
 from swipeguard.sources import tables
 from swipeguard.sources.store import TableStore
@@ -257,8 +257,8 @@ def test_empty_topic_screens_nothing(spark, sf_small):
 def test_repeats_are_dropped_however_late_and_however_batches_are_cut(spark, sf_small, monkeypatch):
     """Once with the batch's ids sent to all tasks, once with both sides shuffled; a repeated batch changes nothing."""
     messages, expected = tables.messages(spark, sf_small), sorted(batch.dedupe_transactions(spark, sf_small).collect())
-    for bound in (S.BROADCAST_IDS, 0):
-        monkeypatch.setattr(S, "BROADCAST_IDS", bound)
+    for bound in (dedupe.BROADCAST_KEYS, 0):
+        monkeypatch.setattr(dedupe, "BROADCAST_KEYS", bound)
         loc = S.ScreeningLocations(_fresh("intake-"))
         parts = [messages.where(F.col("msg_time") < "2026-03-04"), messages.where("msg_time >= '2026-03-04'")]
         for number in (0, 0, 1, 1):

@@ -9,7 +9,8 @@ import itertools
 
 from pyspark.sql import functions as F
 
-from swipeguard.functions.rules import zip_verdict, zip_verdict_value
+from swipeguard.functions.rules import zip_verdict
+from tests.plain_rules import zip_verdict_value
 
 ZIPS = [None, "", "NA", "50000", "05000", " 50000", "50000 ", "50000-1234", "5000o", "60001", "39999",
         "\t60000\n", "99999999999999999999", " 50000", "５０"]
