@@ -20,7 +20,7 @@ from swipeguard.functions.rules import (
     zip_unusable,
     zip_verdict,
 )
-from swipeguard.operators import analytics, comparisons, customers, parse, publish, reports, screening
+from swipeguard.operators import analytics, comparisons, customers, fraud, parse, publish, reports, screening
 from swipeguard.operators.dedupe import ARRIVAL_ORDER
 from swipeguard.operators.dedupe import dedupe_transactions as _dedupe
 from swipeguard.schemas import (
@@ -350,6 +350,19 @@ def impossible_trips(spark: SparkSession, root: str, window_seconds: int = 3600,
     return comparisons.impossible_trips(purchases, window_seconds, threshold)
 
 
+def unusual_purchases(spark: SparkSession, root: str, minimum: int = 5, factor: int = 10) -> DataFrame:
+    """Purchases that the run approves although they are far above what their account usually spends."""
+    decided = run_screening(spark, root, columns=["transaction_id", "user_id", "amount"]).decided
+    return fraud.unusual_purchases(decided, tables.ledger(spark, root), minimum, factor)
+
+
+def misused_cards(spark: SparkSession, root: str) -> DataFrame:
+    """Customers whose stored or new purchases carry another card number than their own."""
+    columns = ["user_id", "credit_card_number", "amount", "time_stamp"]
+    purchases = tables.ledger(spark, root).select(*columns).unionByName(run_screening(spark, root, columns=columns).decided.select(*columns))
+    return fraud.misused_cards(purchases, tables.customer_master(spark, root))
+
+
 # --- ledger reports ---------------------------------------------------------------
 
 

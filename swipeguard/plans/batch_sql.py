@@ -278,3 +278,26 @@ MERCHANT_DECLINE_RATES_SQL = """SELECT CASE WHEN is_local = 'YES' THEN 'in_store
        count(*) FILTER (WHERE alerted IS DISTINCT FROM 'NO') AS declined,
        count(*) FILTER (WHERE alerted IS DISTINCT FROM 'NO') / count(*) AS decline_rate
 FROM ledger GROUP BY ALL"""
+
+UNUSUAL_PURCHASES_SQL = f"""{_DECIDED},
+usual AS (SELECT user_id, CAST(quantile_cont(CAST(amount * 100 AS BIGINT), 0.5) / 100 AS DECIMAL(19,3)) AS usual_amount
+          FROM ledger WHERE alerted = 'NO' AND amount > 0 GROUP BY user_id HAVING count(*) >= 5)
+SELECT transaction_id, user_id, amount, usual_amount
+FROM decided JOIN usual USING (user_id) WHERE verdict = 'NO' AND amount > 10 * usual_amount"""
+
+
+def _digits(column: str) -> str:
+    """A card number without spaces and hyphens, if 16 digits remain that are not all the same."""
+    plain = f"replace(replace({column}, ' ', ''), '-', '')"
+    return f"CASE WHEN regexp_full_match({plain}, '[0-9]{{16}}') AND replace({plain}, left({plain}, 1), '') <> '' THEN {plain} END"
+
+
+MISUSED_CARDS_SQL = f"""{_DECIDED},
+own AS (SELECT user_id, {_digits("credit_card_number")} AS card FROM customer_master),
+used AS (SELECT user_id, {_digits("credit_card_number")} AS card, amount, time_stamp
+         FROM (SELECT user_id, credit_card_number, amount, time_stamp FROM ledger
+               UNION ALL SELECT user_id, credit_card_number, amount, time_stamp FROM decided))
+SELECT u.user_id, u.card AS credit_card_number, (SELECT min(user_id) FROM own o WHERE o.card = u.card) AS owner_id,
+       count(*) AS transactions, CAST(sum(amount) AS DECIMAL(38,2)) AS amount_total,
+       min(time_stamp) AS first_time, max(time_stamp) AS last_time
+FROM used u JOIN own USING (user_id) WHERE u.card <> own.card GROUP BY u.user_id, u.card"""

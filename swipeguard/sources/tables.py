@@ -51,6 +51,10 @@ def backlog(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "backlog_purchases")
 
 
+def customer_master(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "customer_master")
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread rows over all cores before CPU-heavy parsing when the scan has few splits.
 

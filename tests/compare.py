@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-TABLES = ("transaction_messages", "customer_lines", "accounts", "ledger")
+TABLES = ("transaction_messages", "customer_lines", "accounts", "ledger", "customer_master")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

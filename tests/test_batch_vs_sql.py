@@ -31,6 +31,8 @@ CASES = [
     ("unknown_user_transactions", batch_sql.UNKNOWN_USER_TRANSACTIONS_SQL),
     ("busiest_accounts", batch_sql.BUSIEST_ACCOUNTS_SQL),
     ("late_arrivals", batch_sql.LATE_ARRIVALS_SQL),
+    ("unusual_purchases", batch_sql.UNUSUAL_PURCHASES_SQL),
+    ("misused_cards", batch_sql.MISUSED_CARDS_SQL),
     ("merchant_decline_rates", batch_sql.MERCHANT_DECLINE_RATES_SQL),
 ]
 
