@@ -32,7 +32,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "vec_id",
     key. A query is first searched in one shard; its kth score there is the floor
     from which it starts in all others, so most of their nodes are never opened.
     Only vectors of the same length are compared. Rows that repeat a key are all
-    candidates, but none for a query with their own key.
+    candidates, but none for a query with their own key. Of query rows that repeat a
+    key, the one with the smallest vector is searched.
     """
     spark = vectors.sparkSession
     checkpoint_root(spark)
@@ -48,11 +49,14 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "vec_id",
     def build(group: pa.Table) -> pa.Table:
         keys, size = group.column("key").to_numpy(), group.column("size")[0].as_py()
         points = group.column("v").combine_chunks().flatten().to_numpy().reshape(-1, size)
-        wanted = group.column("query").to_numpy()
+        wanted = np.flatnonzero(group.column("query").to_numpy())
+        # A key's rows lie in one shard, so its first row by vector is found here.
+        wanted = wanted[np.lexsort((*points[wanted].T[::-1], keys[wanted]))]
+        wanted = wanted[np.unique(keys[wanted], return_index=True)[1]]
         if float(np.abs(points).max()) ** 2 * size >= LARGEST_SCORE:
             raise ValueError("vector components are too large for exact scores")
         return pa.table({"size": [size], "shard": [group.column("shard")[0].as_py()], "tree": [pickle.dumps(vars(BallTree.build(keys, points.astype(np.int32))))],
-                         "queries": [pickle.dumps((keys[wanted], points[wanted].astype(np.float64), np.full(int(wanted.sum()), -np.inf)))]},
+                         "queries": [pickle.dumps((keys[wanted], points[wanted].astype(np.float64), np.full(len(wanted), -np.inf)))]},
                         schema=pa.schema([("size", pa.int32()), ("shard", pa.int32()), ("tree", pa.binary()), ("queries", pa.binary())]))
 
     built = rows.groupBy("size", "shard").applyInArrow(build, "size int, shard int, tree binary, queries binary").checkpoint()

@@ -76,6 +76,12 @@ def test_top_k_equals_comparing_all(spark):
     assert topk_search.top_k(frame.limit(0), F.col("wanted")).count() == 0
 
 
+def test_repeated_query_rows_are_searched_once(spark):
+    rows = [(0, [1.0, 0.0], True), (0, [1.0, 0.0], True), (0, [0.0, 9.0], True), *((i, [0.0, float(i)], False) for i in range(1, 8))]
+    found = topk_search.top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>, wanted boolean"), F.col("wanted"), k=5, scale=1).collect()
+    assert sorted((r["rank"], r.vec_id, r.score) for r in found) == [(i, 8 - i, 9 * (8 - i)) for i in range(1, 6)]
+
+
 def test_curve_visits_every_cell_in_single_steps():
     for dimensions, bits in ((2, 3), (3, 2), (3, 4), (4, 2)):
         cells = np.stack(np.meshgrid(*[np.arange(1 << bits)] * dimensions, indexing="ij"), axis=-1).reshape(-1, dimensions)
