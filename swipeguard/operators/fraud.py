@@ -1,18 +1,25 @@
-"""Signs of fraud that the screening rules don't look at: unusual amounts and cards of other people."""
+"""Signs of fraud that the screening rules don't look at, and what all signs together say about an account."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from swipeguard.functions.rules import DEFAULT_ZIP_GAP_THRESHOLD, zip_verdict
 from swipeguard.functions.values import cents
-from swipeguard.schemas import APPROVED
+from swipeguard.operators.components import smallest_reachable
+from swipeguard.schemas import APPROVED, REMOTE_LOCAL, WRONG_BILLING
+from swipeguard.session import checkpoint_root
 
 
-def card_digits(number: Column) -> Column:
-    """A card number without spaces and hyphens; null unless that leaves 16 digits that are not all the same."""
+def plain_digits(number: Column, length: int) -> Column:
+    """A number without spaces and hyphens; null unless that leaves ``length`` digits that are not all the same."""
     digits = F.regexp_replace(number, "[ -]", "")
-    return F.when(digits.rlike(r"\A[0-9]{16}\z") & ~digits.rlike(r"\A(.)\1*\z"), digits)
+    return F.when(digits.rlike(rf"\A[0-9]{{{length}}}\z") & ~digits.rlike(r"\A(.)\1*\z"), digits)
+
+
+def card_digits(number: Column) -> Column:
+    return plain_digits(number, 16)
 
 
 def usual_amounts(ledger: DataFrame, minimum: int = 5) -> DataFrame:
@@ -48,3 +55,72 @@ def misused_cards(purchases: DataFrame, customers: DataFrame) -> DataFrame:
     owners = own.where("_own is not null").groupBy(F.col("_own").alias("credit_card_number")).agg(F.min("user_id").alias("owner_id"))
     return foreign.join(owners, on="credit_card_number", how="left").select(
         "user_id", "credit_card_number", "owner_id", "transactions", "amount_total", "first_time", "last_time")
+
+
+def linked_customers(customers: DataFrame) -> DataFrame:
+    """Groups of customers who share a social security or card number, directly or through others.
+
+    Everyone is linked to the first customer with the same number, not to each other, so
+    a number that very many customers give adds one link for each of them.
+    """
+    checkpoint_root(customers.sparkSession)
+    numbers = F.array(F.struct(F.lit("ssn").alias("kind"), plain_digits(F.col("ssn"), 9).alias("number")),
+                      F.struct(F.lit("card").alias("kind"), card_digits(F.col("credit_card_number")).alias("number")))
+    given = customers.where("user_id is not null").select("user_id", F.inline(numbers)).where("number is not null").checkpoint()
+    shared = given.groupBy("kind", "number").agg(F.min("user_id").alias("dst"), F.max("user_id").alias("_last")).where("dst <> _last")
+    found = smallest_reachable(given.join(shared, on=["kind", "number"]).select(F.col("user_id").alias("src"), "dst"))
+    sizes = found.groupBy(F.col("component").alias("group_id")).agg((F.count(F.lit(1)) + 1).alias("group_size"))
+    members = found.select(F.col("node").alias("user_id"), F.col("component").alias("group_id"))
+    return members.unionByName(sizes.select(F.col("group_id").alias("user_id"), "group_id")).join(sizes, on="group_id").select(
+        "user_id", "group_id", "group_size")
+
+
+SIGNS = ("zip_declines", "trips", "bursts", "unusual", "foreign_cards")
+
+
+def fraud_cases(signs: dict[str, DataFrame], groups: DataFrame) -> DataFrame:
+    """One case for each user with a finding: how many of each of the ``SIGNS``, and how many cases belong to the same group.
+
+    Each frame in ``signs`` has one row for each finding, with its user_id. Findings are
+    counted before they are put together, so a busy account adds one row for each sign.
+    """
+    checkpoint_root(groups.sparkSession)
+    counted = None
+    for sign in SIGNS:
+        count = signs[sign].groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).withColumn("sign", F.lit(sign))
+        counted = count if counted is None else counted.unionByName(count)
+    cases = counted.where("user_id is not null").groupBy("user_id").agg(
+        *[F.coalesce(F.sum(F.when(F.col("sign") == s, F.col("n"))), F.lit(0)).alias(s) for s in SIGNS],
+        F.count(F.lit(1)).cast("int").alias("kinds"))
+    grouped = cases.join(groups.select("user_id", "group_id"), on="user_id", how="left").checkpoint()
+    together = grouped.where("group_id is not null").groupBy("group_id").agg((F.count(F.lit(1)) - 1).alias("_others"))
+    return grouped.join(together, on="group_id", how="left").select(
+        "user_id", *SIGNS, "kinds", F.coalesce("_others", F.lit(0)).alias("linked_cases"))
+
+
+def false_alarms(purchases: DataFrame, versions: DataFrame, window_hours: int = 48,
+                 threshold: int = DEFAULT_ZIP_GAP_THRESHOLD) -> DataFrame:
+    """Purchases declined by the account as it stood, which an edit made up to ``window_hours`` later would have let through.
+
+    ``versions`` are the states of each account with the time they held. Time is cut into
+    slots of one window, and a purchase meets only the versions that concern its slot, so
+    neither a busy account nor one that is edited all the time ends up in one task.
+    ``purchases`` is read twice.
+    """
+    span = window_hours * 3_600_000_000
+    bought = purchases.select("transaction_id", "user_id", "time_stamp", "is_local", "local_zipcode", "billing_zipcode",
+                              F.unix_micros("time_stamp").alias("_at")).withColumn("_slot", F.floor(F.col("_at") / F.lit(span)))
+    edited = versions.where("valid_from is not null or valid_to is not null").select(
+        "user_id", "zipcode", "is_traveling", "valid_from", F.unix_micros("valid_from").alias("_from"), F.unix_micros("valid_to").alias("_to"))
+    start = F.col("_slot") * F.lit(span)
+    near = bought.select("user_id", "_slot").distinct().join(edited, on="user_id").where(
+        (F.col("_from").isNull() | (F.col("_from") < start + 2 * span)) & (F.col("_to").isNull() | (F.col("_to") > start)))
+    pairs = bought.join(near, on=["user_id", "_slot"]).where(
+        (F.col("_from").isNull() | (F.col("_from") <= F.col("_at") + span)) & (F.col("_to").isNull() | (F.col("_to") > F.col("_at"))))
+    verdict = zip_verdict(F.col("is_local"), F.col("zipcode"), F.col("local_zipcode"), F.col("billing_zipcode"), F.col("is_traveling"), threshold)
+    later = F.col("_from") > F.col("_at")
+    judged = pairs.withColumn("_verdict", verdict).groupBy("transaction_id", "user_id", "time_stamp").agg(
+        F.max(F.when(~F.coalesce(later, F.lit(False)), F.col("_verdict"))).alias("alerted"),
+        F.min(F.when(later & F.col("_verdict").isNull(), F.col("valid_from"))).alias("cleared_at"))
+    late = F.floor((F.unix_micros("cleared_at") - F.unix_micros("time_stamp")) / F.lit(1_000_000))
+    return judged.where(F.col("alerted").isin(REMOTE_LOCAL, WRONG_BILLING) & F.col("cleared_at").isNotNull()).withColumn("seconds_late", late)

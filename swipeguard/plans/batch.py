@@ -20,7 +20,7 @@ from swipeguard.functions.rules import (
     zip_unusable,
     zip_verdict,
 )
-from swipeguard.operators import analytics, comparisons, customers, fraud, parse, publish, reports, screening
+from swipeguard.operators import analytics, bursts, comparisons, customers, fraud, parse, publish, reports, screening
 from swipeguard.operators.dedupe import ARRIVAL_ORDER
 from swipeguard.operators.dedupe import dedupe_transactions as _dedupe
 from swipeguard.schemas import (
@@ -30,8 +30,10 @@ from swipeguard.schemas import (
     LIMIT_REACHED,
     MONEY,
     PARSED_TRANSACTION_COLUMNS,
+    REMOTE_LOCAL,
     SCREENED_COLUMNS,
     TRANSACTION_KEYS,
+    WRONG_BILLING,
 )
 from swipeguard.session import checkpoint_root, scratch_path
 from swipeguard.sources import tables, topic
@@ -363,6 +365,36 @@ def misused_cards(spark: SparkSession, root: str) -> DataFrame:
     return fraud.misused_cards(purchases, tables.customer_master(spark, root))
 
 
+def linked_customers(spark: SparkSession, root: str) -> DataFrame:
+    """People with several accounts, and rings: customers who share a social security or card number."""
+    return fraud.linked_customers(tables.customer_master(spark, root))
+
+
+def fraud_cases(spark: SparkSession, root: str) -> DataFrame:
+    """One case for each account with any sign of fraud, stored or new; the topic is parsed and decided once."""
+    checkpoint_root(spark)
+    columns = ["transaction_id", "user_id", "time_stamp", "credit_card_number", "amount", "is_local", "local_zipcode"]
+    ledger, master = tables.ledger(spark, root), tables.customer_master(spark, root)
+    arrived = dedupe_transactions(spark, root).select(*columns, "billing_zipcode", "alerted").checkpoint()
+    decided = screening.screen(arrived, tables.accounts(spark, root), ledger, columns=columns).decided.select(*columns, "alerted").checkpoint()
+    every = ledger.select(*columns, "alerted").unionByName(decided)
+    return fraud.fraud_cases({
+        "zip_declines": decided.where(F.col("alerted").isin(REMOTE_LOCAL, WRONG_BILLING)),
+        "trips": comparisons.impossible_trips(every),
+        "bursts": bursts.purchase_bursts(arrived),
+        "unusual": fraud.unusual_purchases(decided, ledger),
+        "foreign_cards": fraud.misused_cards(every, master),
+    }, fraud.linked_customers(master))
+
+
+def false_alarms(spark: SparkSession, root: str, window_hours: int = 48) -> DataFrame:
+    """New purchases that the zip rules decline only because an account edit came in too late."""
+    accounts = tables.accounts(spark, root)
+    known = _new_purchases_once(spark, root).join(accounts.select("user_id"), on="user_id", how="left_semi")
+    versions = customers.account_versions(accounts, tables.read_table(spark, root, tables.ACCOUNT_EDITS))
+    return fraud.false_alarms(known, versions, window_hours)
+
+
 # --- ledger reports ---------------------------------------------------------------
 
 

@@ -104,6 +104,12 @@ def read_kept(spark: SparkSession, loc: ScreeningLocations) -> DataFrame:
     return _batches(spark, loc.kept, _parsed_schema(spark))
 
 
+def kept_stream(spark: SparkSession, loc: ScreeningLocations) -> DataFrame:
+    """The same rows as the intake stage puts them in place."""
+    make_folder(spark, loc.kept)
+    return spark.readStream.schema(_kept_schema(spark)).option("recursiveFileLookup", "true").parquet(loc.kept)
+
+
 def read_rejects(spark: SparkSession, loc: ScreeningLocations) -> DataFrame:
     """All rejected messages so far, with their reasons."""
     return _batches(spark, loc.rejects, parse.transaction_rejects(spark.createDataFrame([], TOPIC_SCHEMA)).schema)
@@ -189,10 +195,8 @@ def start_decisions(spark: SparkSession, loc: ScreeningLocations, accounts: Data
 
     It takes whole intake batches, so that an account's purchases stay in order.
     """
-    make_folder(spark, loc.kept)
     store = open_balances(spark, loc, accounts)
-    kept = spark.readStream.schema(_kept_schema(spark)).option("recursiveFileLookup", "true").parquet(loc.kept)
-    return (kept.writeStream.foreachBatch(lambda batch, batch_id: decide(batch, batch_id, loc, store))
+    return (kept_stream(spark, loc).writeStream.foreachBatch(lambda batch, batch_id: decide(batch, batch_id, loc, store))
             .option("checkpointLocation", f"{loc.checkpoint}/decisions").trigger(**_trigger(available_now, trigger_seconds)).start())
 
 

@@ -15,7 +15,7 @@ from swipeguard.schemas import ACCOUNT_EDIT_SCHEMA, ACCOUNT_SCHEMA, LEDGER_SCHEM
 T0 = dt.datetime(2026, 3, 2)
 
 
-def _versions(accounts, edits):
+def account_versions(accounts, edits):
     """Rows (user, version, from, to, the four fields, total) of all accounts, one edit after another."""
     rows = []
     for user, *state, total in accounts:
@@ -45,7 +45,7 @@ def test_history_does_not_depend_on_how_edits_arrive(spark, tmp_path, commits):
     rng.shuffle(edits)
     for i in range(commits):
         jobs.edit_accounts(spark.createDataFrame(edits[i::commits], ACCOUNT_EDIT_SCHEMA), store)
-    expected = _versions(accounts, edits)
+    expected = account_versions(accounts, edits)
     found = [tuple(r) for r in jobs.account_history(store).collect()]
     assert len(found) == len(expected) and set(found) == set(expected)
     last = {row[0]: row[4:] for row in expected}
