@@ -18,8 +18,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.components import smallest_reachable
 from ..session import checkpoint_root
-from .components import smallest_reachable
 from .text_batches import add_from_text, lowered_bytes, text_runs, word_bounds
 
 PIVOTS = 256
