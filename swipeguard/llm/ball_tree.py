@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import heapq
 from dataclasses import dataclass
 
 import numpy as np
@@ -46,41 +47,63 @@ class BallTree:
     def search(self, keys: np.ndarray, queries: np.ndarray, floors: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
         """The best k (keys, scores) of each query, without its own key and without scores below its floor.
 
-        Nodes are visited by falling upper bound of the inner product. A query stops
-        once the bound is below its kth score so far, or below its floor.
+        All queries share one walk through the tree, always on to the open node with the
+        highest upper bound of an inner product. A query enters a node only if its bound
+        there reaches the query's kth score so far, and leaves out all below it otherwise.
         """
-        bounds = queries @ self.centres.T + np.linalg.norm(queries, axis=1)[:, None] * self.radii
-        # Rounding must never hide a row.
-        bounds += 1e-9 * (1 + np.abs(bounds))
-        leaves = np.arange(len(self.first) // 2, len(self.first))
-        found = []
-        for key, query, bound, floor in zip(keys, queries, bounds, floors, strict=True):
-            best_keys, best = np.zeros(0, np.int64), np.zeros(0, np.int64)
-            alive = self._reachable(bound, floor, leaves)
-            for leaf in alive[np.argsort(-bound[alive], kind="stable")]:
-                if bound[leaf] < floor:
-                    break
-                rows = slice(self.first[leaf], self.last[leaf])
-                score = self._scores(self.rows[rows], query)
-                good = (score >= floor) & (self.keys[rows] != key)
-                if good.any():
-                    best_keys, best = np.concatenate([best_keys, self.keys[rows][good]]), np.concatenate([best, score[good]])
-                    top = np.lexsort((best_keys, -best))[:k]
-                    best_keys, best = best_keys[top], best[top]
-                    if len(best) == k:
-                        floor = max(floor, best[-1])
-            found.append((best_keys, best))
-        return found
+        floors = np.maximum(floors, self._first_floors(keys, queries, k))
+        lengths = np.linalg.norm(queries, axis=1)
+        best_keys, best = np.full((len(keys), k), np.iinfo(np.int64).max), np.full((len(keys), k), -np.inf)
 
-    @staticmethod
-    def _reachable(bound: np.ndarray, floor: float, leaves: np.ndarray) -> np.ndarray:
-        """Leaves without an ancestor whose bound is below the floor."""
-        alive, node = bound[leaves] >= floor, leaves
-        while node[0]:
-            node = (node - 1) // 2
-            alive &= bound[node] >= floor
-        return leaves[alive]
+        def enter(node: int, active: np.ndarray) -> None:
+            bounds = queries[active] @ self.centres[node] + lengths[active] * self.radii[node]
+            # Rounding must never hide a row.
+            bounds += 1e-9 * (1 + np.abs(bounds))
+            near = bounds >= floors[active]
+            if near.any():
+                heapq.heappush(open_nodes, (-bounds[near].max(), node, active[near], bounds[near]))
 
-    @staticmethod
-    def _scores(rows: np.ndarray, query: np.ndarray) -> np.ndarray:
-        return np.rint(rows.astype(np.float64) @ query).astype(np.int64)
+        open_nodes: list = []
+        enter(0, np.arange(len(keys)))
+        while open_nodes:
+            _, node, active, bounds = heapq.heappop(open_nodes)
+            active = active[bounds >= floors[active]]
+            if not len(active):
+                continue
+            if 2 * node + 2 < len(self.first):
+                enter(2 * node + 1, active)
+                enter(2 * node + 2, active)
+                continue
+            found_keys, found = self._scores(node, keys[active], queries[active])
+            better = (found >= floors[active, None]).any(axis=1)
+            active = active[better]
+            both_keys, both = np.hstack([best_keys[active], np.broadcast_to(found_keys, found.shape)[better]]), np.hstack([best[active], found[better]])
+            top = np.lexsort((both_keys, -both), axis=1)[:, :k]
+            best_keys[active], best[active] = np.take_along_axis(both_keys, top, 1), np.take_along_axis(both, top, 1)
+            floors[active] = np.maximum(floors[active], best[active, -1])
+        good = (best > -np.inf) & (best >= floors[:, None])
+        return [(x[g], y[g].astype(np.int64)) for x, y, g in zip(best_keys, best, good, strict=True)]
+
+    def _first_floors(self, keys: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
+        """Each query's kth score in the leaf that it reaches by always taking the better child: a floor to begin with."""
+        floors, todo = np.full(len(keys), -np.inf), [(0, np.arange(len(keys)))]
+        while todo:
+            node, active = todo.pop()
+            if not len(active):
+                continue
+            if 2 * node + 2 < len(self.first):
+                children = [2 * node + 1, 2 * node + 2]
+                left, right = (queries[active] @ self.centres[children].T).T
+                todo += [(children[0], active[left >= right]), (children[1], active[left < right])]
+                continue
+            _, found = self._scores(node, keys[active], queries[active])
+            if found.shape[1] >= k:
+                floors[active] = np.partition(found, -k, axis=1)[:, -k]
+        return floors
+
+    def _scores(self, leaf: int, keys: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The leaf's keys and every query's scores with its rows; a query's own key gets none."""
+        rows = slice(self.first[leaf], self.last[leaf])
+        scores = np.rint(queries @ self.rows[rows].astype(np.float64).T)
+        scores[keys[:, None] == self.keys[rows]] = -np.inf
+        return self.keys[rows], scores

@@ -61,37 +61,46 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "vec_id",
 
     built = rows.groupBy("size", "shard").applyInArrow(build, "size int, shard int, tree binary, queries binary").checkpoint()
 
-    def search(source):
-        """Each row holds a tree and a block of queries; hits come out with the queries' new floors."""
+    hit = pa.struct([("query_id", pa.int64()), ("key", pa.int64()), ("score", pa.int64())])
+
+    def search(tree: BallTree, block: bytes) -> tuple[list, bytes]:
+        """The hits of a block of queries in one tree, and the block with the floors found there."""
+        keys, queries, floors = pickle.loads(block)
+        found = tree.search(keys, queries, floors, k)
+        hits = [{"query_id": q, "key": x, "score": s} for q, (near, scores) in zip(keys.tolist(), found, strict=True)
+                for x, s in zip(near.tolist(), scores.tolist(), strict=True)]
+        floors = np.array([s[-1] if len(s) == k else floor for (_, s), floor in zip(found, floors, strict=True)])
+        return hits, pickle.dumps((keys, queries, floors))
+
+    def search_own(source):
+        """Each row holds a tree and the queries among its own rows."""
         for batch in source:
-            for tree, block in zip(batch.column("tree"), batch.column("queries"), strict=True):
-                keys, queries, floors = pickle.loads(block.as_py())
-                found = BallTree(**pickle.loads(tree.as_py())).search(keys, queries, floors, k)
-                ids = np.repeat(keys, [len(x) for x, _ in found])
-                empty = np.zeros(0, np.int64)
-                hits = pa.array([[{"query_id": q, "key": x, "score": s} for q, x, s in zip(
-                    ids.tolist(), np.concatenate([empty, *(x for x, _ in found)]).tolist(), np.concatenate([empty, *(s for _, s in found)]).tolist(), strict=True)]],
-                    pa.list_(pa.struct([("query_id", pa.int64()), ("key", pa.int64()), ("score", pa.int64())])))
-                floors = np.array([s[-1] if len(s) == k else floor for (_, s), floor in zip(found, floors, strict=True)])
-                yield pa.RecordBatch.from_arrays([hits, pa.array([pickle.dumps((keys, queries, floors))], pa.binary())], ["hits", "queries"])
-
-    searched = "hits array<struct<query_id:long,key:long,score:long>>, queries binary"
+            for row in range(batch.num_rows):
+                size, shard, tree, block = (column[row] for column in batch.columns)
+                hits, block = search(BallTree(**pickle.loads(tree.as_py())), block.as_py())
+                yield pa.RecordBatch.from_arrays([pa.array([size.as_py()], pa.int32()), pa.array([shard.as_py()], pa.int32()),
+                                                  pa.array([hits], pa.list_(hit)), pa.array([block], pa.binary())], ["size", "shard", "hits", "queries"])
+
+    def search_others(source):
+        """A tree comes first, then every block of queries that it is to answer, one at a time."""
+        tree = None
+        for batch in source:
+            for block, data in zip(batch.column("block").to_pylist(), batch.column("data"), strict=True):
+                if block is None:
+                    tree = BallTree(**pickle.loads(data.as_py()))
+                else:
+                    yield pa.RecordBatch.from_arrays([pa.array([search(tree, data.as_py())[0]], pa.list_(hit))], ["hits"])
 
     # First each block in the tree of its own shard, then, with the floors found there, in every other shard's.
-    own = (built.repartition(shards, "size", "shard").mapInArrow(lambda source: _keep(source, search), f"size int, shard int, {searched}").checkpoint())
-    blocks = own.select("size", F.col("shard").alias("block"), "queries")
-    blocks = blocks.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).filter("shard <> block")
-    others = (blocks.join(built.select("size", "shard", "tree"), ["size", "shard"]).select("tree", "queries", "block", "shard")
-              .repartition(max(1, shards * (shards - 1)), "block", "shard").mapInArrow(search, searched))
+    # Trees are much larger than blocks: each one is moved once, and the blocks come to it.
+    found = "hits array<struct<query_id:long,key:long,score:long>>"
+    own = built.repartition(shards, "size", "shard").mapInArrow(search_own, f"size int, shard int, {found}, queries binary").checkpoint()
+    trees = built.select("size", "shard", F.lit(None).cast("int").alias("block"), F.col("tree").alias("data"))
+    others = own.select("size", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.col("shard").alias("block"), F.col("queries").alias("data"))
+    others = others.filter("shard <> block").join(built.select("size", "shard"), ["size", "shard"], "left_semi")
+    others = (trees.unionByName(others).repartition(shards, "size", "shard").sortWithinPartitions("size", "shard", F.asc_nulls_first("block"))
+              .mapInArrow(search_others, found))
     hits = own.select(F.explode("hits").alias("h")).union(others.select(F.explode("hits").alias("h"))).select("h.*")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "key"))
     return hits.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", F.col("key").alias(key), "score")
 
-
-def _keep(source, search):
-    """Run the search and keep each row's size and shard."""
-    for batch in source:
-        for i in range(batch.num_rows):
-            row = batch.slice(i, 1)
-            for made in search([row]):
-                yield pa.RecordBatch.from_arrays([row.column("size"), row.column("shard"), *made.columns], ["size", "shard", "hits", "queries"])
