@@ -32,7 +32,8 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 @lru_cache(maxsize=2)
-def _encoding(path: str) -> tiktoken.Encoding:
+def encoding(path: str) -> tiktoken.Encoding:
+    """The encoding of a rank file, read once in each process."""
     return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(path), special_tokens={})
 
 
@@ -45,20 +46,20 @@ def safe_pieces(text: str, piece_chars: int = PIECE_CHARS) -> Iterator[str]:
     yield text[start:]
 
 
-def encode(encoding: tiktoken.Encoding, text: str) -> list[int]:
+def encode(ranks: tiktoken.Encoding, text: str) -> list[int]:
     """The text's ids without special tokens, whatever its length.
 
     Very long white space is one match of the split pattern by itself, but for its last
     character if text follows: that one starts the next match.
     """
     if len(text) <= PIECE_CHARS:
-        return encoding.encode_ordinary(text)
+        return ranks.encode_ordinary(text)
     ids, start = [], 0
     for blank in LONG_BLANK.finditer(text):
-        ids += [i for piece in safe_pieces(text[start:blank.start()]) for i in encoding.encode_ordinary(piece)]
+        ids += [i for piece in safe_pieces(text[start:blank.start()]) for i in ranks.encode_ordinary(piece)]
         start = blank.end() - (blank.end() < len(text))
-        ids += encoding._encode_single_piece(text[blank.start():start])
-    return ids + [i for piece in safe_pieces(text[start:]) for i in encoding.encode_ordinary(piece)]
+        ids += ranks._encode_single_piece(text[blank.start():start])
+    return ids + [i for piece in safe_pieces(text[start:]) for i in ranks.encode_ordinary(piece)]
 
 
 def add_token_ids(docs: DataFrame, rank_file: str, text: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -69,8 +70,8 @@ def add_token_ids(docs: DataFrame, rank_file: str, text: str = "text", keep: lis
     beside its batch.
     """
     def compute(texts: pa.Array) -> list:
-        encoding = _encoding(rank_file)
-        return [_lists([pa.array(encode(encoding, value.as_py() or ""), pa.int32()) for value in texts])]
+        ranks = encoding(rank_file)
+        return [_lists([pa.array(encode(ranks, value.as_py() or ""), pa.int32()) for value in texts])]
 
     return add_from_text(docs, compute, "token_ids array<int>", text, keep)
 
@@ -85,7 +86,7 @@ def _lists(rows: list[pa.Array]) -> pa.ListArray:
 def add_decoded_bytes(docs: DataFrame, rank_file: str, token_ids: str = "token_ids", keep: list[str] | None = None) -> DataFrame:
     """Add ``decoded``, the raw bytes that the ids stand for; they need not be valid text. No ids, or null, give no bytes."""
     def compute(ids: pa.Array) -> list:
-        decode = _encoding(rank_file).decode_bytes
+        decode = encoding(rank_file).decode_bytes
         return [pa.array([decode(row.values.to_pylist()) if row.is_valid else b"" for row in ids], pa.binary())]
 
     return add_from_text(docs, compute, "decoded binary", token_ids, keep)

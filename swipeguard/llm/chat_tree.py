@@ -6,7 +6,8 @@ id that runs through it, so each conversation owns one chain of turns at most, w
 hangs below a chain of a smaller id. Depth first, a chain comes out in one piece,
 then the chains below it from the deepest fork up.
 
-Positions and offsets count characters of the formatted text.
+The tree holds byte-level BPE token ids; positions, offsets and intervals count tokens.
+A turn's frame and its text are encoded apart, so no token belongs to both.
 """
 
 from __future__ import annotations
@@ -14,12 +15,14 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
+from . import byte_bpe
 from .ordering import add_running_start
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
@@ -44,6 +47,13 @@ def parse_turn(formatted: str) -> tuple[str, str]:
     return unescape(role), unescape(text)
 
 
+def encode_turn(rank_file: str, formatted: str) -> tuple[list[int], int, int]:
+    """The token ids of a formatted turn, and between which of them its text lies."""
+    ranks, start = byte_bpe.encoding(rank_file), formatted.index(TEXT) + len(TEXT)
+    head, text, end = (byte_bpe.encode(ranks, part) for part in (formatted[:start], formatted[start:-len(END)], END))
+    return head + text + end, len(head), len(head) + len(text)
+
+
 def by_conversation(rows: DataFrame, order: list[str], step: Callable, finish: Callable, schema: str) -> DataFrame:
     """Read each conversation's rows in order and hold only one of them at a time.
 
@@ -71,28 +81,30 @@ def by_conversation(rows: DataFrame, order: list[str], step: Callable, finish: C
         out = [row for row in out if row is not None]
         return pa.RecordBatch.from_arrays([pa.array([row[i] for row in out], t) for i, t in enumerate(types)], names)
 
-    types = [{"long": pa.int64(), "string": pa.string(), "binary": pa.binary()}[t] for t in schema.replace(",", "").split()[1::2]]
+    types = [{"long": pa.int64(), "string": pa.string(), "binary": pa.binary(), "array<int>": pa.list_(pa.int32())}[t] for t in schema.replace(",", "").split()[1::2]]
     return rows.repartition("conv_id").sortWithinPartitions("conv_id", *order).mapInArrow(read, schema)
 
 
-def _walk(state: tuple | None, row: dict) -> tuple[tuple, tuple]:
+def _walk(rank_file: str, state: tuple | None, row: dict) -> tuple[tuple, tuple]:
     """Name a turn by a digest of the conversation up to its end."""
     digest, depth, position = state or (b"", 0, 0)
     text = format_turn(row["role"], row["text"])
+    tokens, first, last = encode_turn(rank_file, text)
     digest = hashlib.blake2b(digest + text.encode(), digest_size=16).digest()
-    stop = position + len(text)
-    return (digest, depth + 1, stop), (row["conv_id"], depth, digest, position, stop, text)
+    stop = position + len(tokens)
+    return (digest, depth + 1, stop), (row["conv_id"], depth, digest, position, stop, tokens, first, last if row["role"] == "assistant" else first)
 
 
-def format_tree(conversations: DataFrame) -> tuple[DataFrame, DataFrame]:
+def format_tree(conversations: DataFrame, rank_file: str) -> tuple[DataFrame, DataFrame]:
     """Format conversations (conv_id, turn, role, text) and return (turns, members).
 
     ``turns`` has a row for each distinct beginning of a conversation: ``owner``, the
     conversation it belongs to; ``depth``; ``start``, its offset in the depth-first
-    output; ``position``, the position id of its first character; ``text``; ``loss``,
-    whether the text is an assistant's and counts for training; and ``ancestors``, the
-    output intervals (start, stop) before the owner's chain that it attends to, beside
-    the chain itself up to each character.
+    output; ``position``, the position id of its first token; ``tokens``, its ids by
+    ``rank_file``; ``loss_from`` and ``loss_to``, between which of them an assistant's text
+    lies, which counts for training (equal for others); and ``ancestors``, the output
+    intervals (start, stop) before the owner's chain that it attends to, beside the
+    chain itself up to each token.
 
     ``members`` has a row (conv_id, owner, stop) for each chain that a conversation
     runs through: its turns are those of the owner whose position is below ``stop``.
@@ -103,8 +115,8 @@ def format_tree(conversations: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     checkpoint_root(conversations.sparkSession)
     rows = conversations.select(F.col("conv_id").cast("long").alias("conv_id"), "turn", "role", "text").filter("conv_id is not null")
-    walked = by_conversation(rows, ["turn", "role", "text"], _walk, lambda state: None,
-                             "conv_id long, depth long, node binary, position long, stop long, text string").checkpoint()
+    walked = by_conversation(rows, ["turn", "role", "text"], partial(_walk, rank_file), lambda state: None,
+                             "conv_id long, depth long, node binary, position long, stop long, tokens array<int>, loss_from long, loss_to long").checkpoint()
     owners = walked.groupBy("node").agg(F.min("conv_id").alias("owner"))
     owned = walked.join(owners, "node").drop("node")
     members = owned.groupBy("conv_id", "owner").agg(F.min("position").alias("position"), F.max("stop").alias("stop")).checkpoint()
@@ -125,28 +137,29 @@ def format_tree(conversations: DataFrame) -> tuple[DataFrame, DataFrame]:
     placed = placed.drop("way").join(found.select(F.col("below").alias("owner"), F.col("spans.span").alias("ancestors")), "owner", "left")
 
     turns = (owned.filter("conv_id = owner").drop("conv_id", "stop").join(placed, "owner")
-             .select("owner", "depth", (F.col("chain_start") + F.col("position") - F.col("from")).alias("start"), "position", "text",
-                     F.col("text").startswith(f"{TURN}assistant{TEXT}").alias("loss"),
+             .select("owner", "depth", (F.col("chain_start") + F.col("position") - F.col("from")).alias("start"), "position", "tokens", "loss_from", "loss_to",
                      F.coalesce("ancestors", F.array().cast("array<struct<start:long,stop:long>>")).alias("ancestors")))
     return turns, members.select("conv_id", "owner", "stop")
 
 
 def read_back(turns: DataFrame, members: DataFrame) -> DataFrame:
-    """Every conversation's formatted turns (conv_id, depth, text, loss), taken from the tree."""
-    return members.join(turns, "owner").filter("position < stop").select("conv_id", "depth", "text", "loss")
+    """Every conversation's formatted turns (conv_id, depth, tokens, loss_from, loss_to), taken from the tree."""
+    return members.join(turns, "owner").filter("position < stop").select("conv_id", "depth", "tokens", "loss_from", "loss_to")
 
 
-def conversation_digests(formatted: DataFrame) -> DataFrame:
+def conversation_digests(formatted: DataFrame, rank_file: str) -> DataFrame:
     """For each conversation read back from the tree: its turns' digest and what counts for training."""
     def step(state, row):
         state = state or {"id": row["conv_id"], "n": 0, "turns": hashlib.sha256(), "loss": hashlib.sha256(), "loss_chars": 0, "chars": 0}
-        role, text = parse_turn(row["text"])
+        decode = byte_bpe.encoding(rank_file).decode_bytes
+        formatted_turn = decode(row["tokens"]).decode()
+        role, text = parse_turn(formatted_turn)
+        counted = unescape(decode(row["tokens"][row["loss_from"]:row["loss_to"]]).decode())
         state["n"] += 1
-        state["chars"] += len(row["text"])
+        state["chars"] += len(formatted_turn)
         state["turns"].update(f"{role}\n{text}\n".encode())
-        if row["loss"]:
-            state["loss"].update(text.encode())
-            state["loss_chars"] += len(text)
+        state["loss"].update(counted.encode())
+        state["loss_chars"] += len(counted)
         return state, None
 
     finish = lambda s: (s["id"], s["n"], s["turns"].hexdigest(), s["loss_chars"], s["loss"].hexdigest(), s["chars"])

@@ -2,13 +2,14 @@
 
 import hashlib
 import random
+import re
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from swipeguard.llm import chat_tree, hilbert_shards, queries, repeated_bytes, topk_search, url_reputation
+from swipeguard.llm import byte_bpe, chat_tree, hilbert_shards, queries, repeated_bytes, topk_search, url_reputation
 from swipeguard.llm.run_length_index import repeated_starts
 
 
@@ -169,8 +170,8 @@ def made_up_chats():
 def test_tree_gives_back_every_chat(spark):
     chats = made_up_chats()
     frame = spark.createDataFrame([*chats, (None, 0, "user", "x")], "conv_id long, turn long, role string, text string")
-    turns, members = chat_tree.format_tree(frame)
-    found = {r.conv_id: r for r in chat_tree.conversation_digests(chat_tree.read_back(turns, members)).collect()}
+    turns, members = chat_tree.format_tree(frame, queries.rank_file())
+    found = {r.conv_id: r for r in chat_tree.conversation_digests(chat_tree.read_back(turns, members), queries.rank_file()).collect()}
     expected, paths = {}, {}
     for conv in {c[0] for c in chats}:
         own = sorted((c for c in chats if c[0] == conv), key=lambda c: (c[1] is not None, c[1] or 0, c[2] is not None, c[2] or "", c[3] or ""))
@@ -181,16 +182,20 @@ def test_tree_gives_back_every_chat(spark):
     assert {k: tuple(r) for k, r in found.items()} == expected
 
     # Shared beginnings come out once, without gaps, and every turn attends exactly to its own past.
+    as_text = lambda tokens: "".join(map(chr, tokens))  # one character for each token
     rows = sorted(turns.collect(), key=lambda r: r.start)
-    output = "".join(r.text for r in rows)
-    assert [r.start for r in rows] == [sum(len(x.text) for x in rows[:i]) for i in range(len(rows))]
-    prefixes = {"".join(path[:i + 1]) for path in paths.values() for i in range(len(path))}
+    output = "".join(as_text(r.tokens) for r in rows)
+    assert [r.start for r in rows] == [sum(len(x.tokens) for x in rows[:i]) for i in range(len(rows))]
+    ranks = byte_bpe.encoding(queries.rank_file())
+    parts = {turn: re.fullmatch(r"(<\|turn\|>.*?<\|text\|>)(.*)(<\|end\|>)", turn, re.DOTALL).groups() for path in paths.values() for turn in path}
+    encoded = {turn: as_text(t for part in found for t in ranks.encode_ordinary(part)) for turn, found in parts.items()}
+    prefixes = {"".join(encoded[turn] for turn in path[:i + 1]) for path in paths.values() for i in range(len(path))}
     chain_start = {}
     for r in rows:
         chain_start.setdefault(r.owner, r.start)
-    seen = ["".join(output[a.start:a.stop] for a in r.ancestors) + output[chain_start[r.owner]:r.start + len(r.text)] for r in rows]
+    seen = ["".join(output[a.start:a.stop] for a in r.ancestors) + output[chain_start[r.owner]:r.start + len(r.tokens)] for r in rows]
     assert sorted(seen) == sorted(prefixes)
-    assert all(len(s) - len(r.text) == r.position for s, r in zip(seen, rows, strict=True))
+    assert all(len(s) - len(r.tokens) == r.position for s, r in zip(seen, rows, strict=True))
     # Depth first: the turns below a turn follow it directly.
     for i, s in enumerate(seen):
         below = [j for j, t in enumerate(seen) if t.startswith(s)]
@@ -198,5 +203,5 @@ def test_tree_gives_back_every_chat(spark):
 
 
 def test_no_chats(spark):
-    turns, members = chat_tree.format_tree(spark.createDataFrame([], "conv_id long, turn long, role string, text string"))
-    assert chat_tree.conversation_digests(chat_tree.read_back(turns, members)).count() == 0
+    turns, members = chat_tree.format_tree(spark.createDataFrame([], "conv_id long, turn long, role string, text string"), queries.rank_file())
+    assert chat_tree.conversation_digests(chat_tree.read_back(turns, members), queries.rank_file()).count() == 0

@@ -36,7 +36,7 @@ def test_token_ids_equal_whole_text_encoding(spark, rank_file):
     texts = [*odd, long, long[1:]]
     ids = byte_bpe.add_token_ids(frame(spark, texts), rank_file)
     rows = sorted(byte_bpe.add_decoded_bytes(ids, rank_file).collect(), key=lambda r: r.doc_id)
-    encoding = byte_bpe._encoding(rank_file)
+    encoding = byte_bpe.encoding(rank_file)
     for text, row in zip(texts, rows, strict=True):
         assert row.token_ids == encoding.encode_ordinary(text or "")
         assert bytes(row.decoded) == (text or "").encode()
@@ -48,7 +48,7 @@ def test_token_ids_equal_whole_text_encoding(spark, rank_file):
 
 def test_very_long_white_space_is_encoded(spark, rank_file):
     """The short runs' ids come from the whole pattern, so the long ones must have the same ends around more of the same middle."""
-    encoding = byte_bpe._encoding(rank_file)
+    encoding = byte_bpe.encoding(rank_file)
     for blank in (" ", "\n", "\u3000"):
         for before, after in (("", ""), ("a b", ""), ("", "c d"), ("a.", "\x1cd"), ("a", "!")):
             text = before + blank * 100_000 + after
