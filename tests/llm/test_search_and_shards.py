@@ -167,11 +167,11 @@ def made_up_chats():
     return chats + chats[7:12]
 
 
-def test_tree_gives_back_every_chat(spark):
+def test_tree_gives_back_every_chat(spark, rank_file):
     chats = made_up_chats()
     frame = spark.createDataFrame([*chats, (None, 0, "user", "x")], "conv_id long, turn long, role string, text string")
-    turns, members = chat_tree.format_tree(frame, queries.rank_file())
-    found = {r.conv_id: r for r in chat_tree.conversation_digests(chat_tree.read_back(turns, members), queries.rank_file()).collect()}
+    turns, members = chat_tree.format_tree(frame, rank_file)
+    found = {r.conv_id: r for r in chat_tree.conversation_digests(chat_tree.read_back(turns, members), rank_file).collect()}
     expected, paths = {}, {}
     for conv in {c[0] for c in chats}:
         own = sorted((c for c in chats if c[0] == conv), key=lambda c: (c[1] is not None, c[1] or 0, c[2] is not None, c[2] or "", c[3] or ""))
@@ -186,7 +186,7 @@ def test_tree_gives_back_every_chat(spark):
     rows = sorted(turns.collect(), key=lambda r: r.start)
     output = "".join(as_text(r.tokens) for r in rows)
     assert [r.start for r in rows] == [sum(len(x.tokens) for x in rows[:i]) for i in range(len(rows))]
-    ranks = byte_bpe.encoding(queries.rank_file())
+    ranks = byte_bpe.encoding(rank_file)
     parts = {turn: re.fullmatch(r"(<\|turn\|>.*?<\|text\|>)(.*)(<\|end\|>)", turn, re.DOTALL).groups() for path in paths.values() for turn in path}
     encoded = {turn: as_text(t for part in found for t in ranks.encode_ordinary(part)) for turn, found in parts.items()}
     prefixes = {"".join(encoded[turn] for turn in path[:i + 1]) for path in paths.values() for i in range(len(path))}
@@ -202,6 +202,6 @@ def test_tree_gives_back_every_chat(spark):
         assert below == list(range(i, i + len(below)))
 
 
-def test_no_chats(spark):
-    turns, members = chat_tree.format_tree(spark.createDataFrame([], "conv_id long, turn long, role string, text string"), queries.rank_file())
-    assert chat_tree.conversation_digests(chat_tree.read_back(turns, members), queries.rank_file()).count() == 0
+def test_no_chats(spark, rank_file):
+    turns, members = chat_tree.format_tree(spark.createDataFrame([], "conv_id long, turn long, role string, text string"), rank_file)
+    assert chat_tree.conversation_digests(chat_tree.read_back(turns, members), rank_file).count() == 0

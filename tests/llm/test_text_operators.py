@@ -1,11 +1,9 @@
 """Tokens, benchmark leaks, repeated passages and languages against plain versions, over odd rows."""
 
-import os
 import random
 import re
 
 import numpy as np
-import pytest
 
 from swipeguard.llm import byte_bpe, chunk_dedup, decontaminate, language_id
 from swipeguard.llm.fm_index import FMIndex
@@ -22,13 +20,6 @@ def words_of(rng, n, vocabulary=400):
     return " ".join(f"{rng.choice(['Na', 'é', 'x', 'le'])}{rng.randrange(vocabulary)}" for _ in range(n))
 
 
-@pytest.fixture(scope="module")
-def rank_file():
-    if "TOKENIZER_DIR" not in os.environ:
-        pytest.skip("TOKENIZER_DIR is not set")
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-
-
 def test_token_ids_equal_whole_text_encoding(spark, rank_file):
     rng = random.Random(2)
     odd = [None, "", " ", "\n\n a  b\t", "it's we'll 's", "<|endoftext|>", "日本語 テキスト", "a b c", "🙂" * 50, "x" * 3000, "12 345  6"]
