@@ -5,15 +5,16 @@ anchors: of all 16-byte strings inside a window, the one with the smallest hash.
 windows choose equal anchors, wherever they lie. Consecutive windows with the same
 anchor form a segment, and only segments of one anchor can share a window.
 
-Equal segments collapse to one with a count; those with copies repeat as a whole.
-What is left, segments that match in part, goes to shards by anchor. Each shard builds
-a run-length compressed index and streams its matching statistics to mark long matches.
+Equal segments collapse to one with a count, and all that may repeat go to shards by
+anchor. Each shard builds a run-length compressed index and streams its matching
+statistics to mark long matches. A segment with copies enters its shard twice, so the
+index finds these too. Where an anchor has more different segments than a shard holds,
+they are cut and dealt anew by longer stretches that equal windows share.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +29,8 @@ from .text_batches import add_from_text, text_runs
 GRAM = 16
 # A shard of this size stays in the processor's cache.
 SHARD_BYTES = 1 << 18
-# An anchor with more different segments than this has its windows compared by digest, in blocks.
-CROWDED = 1500
+# Groups of more different pieces than this are dealt to several shards, by longer common stretches.
+GROUP_PIECES = 1500
 
 _CODES = np.random.default_rng(23).integers(0, 2**64, 256, dtype=np.uint64)
 
@@ -89,35 +90,39 @@ def _all_segments(texts: DataFrame, length: int) -> DataFrame:
 
 
 def _cut_out(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
-    """The bytes (anchor, doc, start, piece) of the wanted segments (anchor, doc, start, windows)."""
-    lists = wanted.groupBy("doc").agg(F.collect_list(F.struct("anchor", "start", "windows")).alias("pieces"))
+    """The bytes of the wanted segments (anchor, digest, copies, doc, start, windows), as pieces (group, kind, copies, piece)."""
+    lists = wanted.groupBy("doc").agg(F.collect_list(F.struct("anchor", "digest", "copies", "start", "windows")).alias("pieces"))
 
     def read(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in source:
-            out = []
-            for doc, text, pieces in zip(batch.column("doc").to_pylist(), batch.column("text"), batch.column("pieces").to_pylist(), strict=True):
-                data = text.as_py().encode()
-                out += [(p["anchor"], doc, p["start"], data[p["start"]:p["start"] + p["windows"] + length - 1]) for p in pieces]
-            for first in range(0, len(out), 10_000):
-                columns = zip(zip(*out[first:first + 10_000], strict=True), (pa.int64(), pa.int64(), pa.int32(), pa.binary()), strict=True)
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in columns], ["anchor", "doc", "start", "piece"])
+            for text, own in zip(batch.column("text"), batch.column("pieces"), strict=True):
+                data, own = text.as_py().encode(), own.values
+                for first in range(0, len(own), 10_000):
+                    anchor, digest, copies, start, windows = own[first:first + 10_000].flatten()
+                    ends = start.to_numpy() + windows.to_numpy() + length - 1
+                    cut = [data[a:b] for a, b in zip(start.to_pylist(), ends.tolist(), strict=True)]
+                    yield pa.RecordBatch.from_arrays([anchor, digest, copies, pa.array(cut, pa.binary())], ["group", "kind", "copies", "piece"])
 
     # The key isn't needed, but with it Spark shuffles the texts once for this join and the last one.
-    return texts.join(lists, "doc").select("key", "text", "doc", "pieces").mapInArrow(read, "anchor long, doc long, start int, piece binary")
+    return texts.join(lists, "doc").select("key", "text", "doc", "pieces").mapInArrow(read, "group long, kind long, copies long, piece binary")
 
 
-def _partial_matches(pieces: DataFrame, length: int) -> DataFrame:
-    """Where windows of the pieces repeat within their shard: rows (doc, from, to) of covered bytes."""
+def _indexed_matches(pieces: DataFrame, length: int) -> DataFrame:
+    """Where windows of the pieces repeat within their shard: rows (group, kind, from, to) of covered bytes, from a piece's start."""
     def read(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size, anchor = [], 0, None
+        held, size, group, kind = [], 0, None, None
         for batch in source:
             for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if size >= SHARD_BYTES and row[0] != anchor:
+                if row[:2] == (group, kind):
+                    # Repeated rows of a document bring the same piece.
+                    continue
+                if size >= SHARD_BYTES and row[0] != group:
                     yield from marked(held)
                     held, size = [], 0
-                anchor = row[0]
-                held.append(row)
-                size += len(row[3]) + 1
+                group, kind = row[:2]
+                # Two of a kind stand for all its copies.
+                held += [row] * min(row[2], 2)
+                size += (len(row[3]) + 1) * min(row[2], 2)
         yield from marked(held)
 
     def marked(held: list) -> Iterator[pa.RecordBatch]:
@@ -130,63 +135,76 @@ def _partial_matches(pieces: DataFrame, length: int) -> DataFrame:
         piece = np.searchsorted(offsets, found, "right") - 1
         first = np.flatnonzero(np.concatenate(([True], (np.diff(found) != 1) | (np.diff(piece) != 0)))) if len(found) else np.zeros(0, int)
         last = np.append(first[1:], len(found)) - 1
-        doc, start = np.array([row[1] for row in held], np.int64), np.array([row[2] for row in held], np.int64)
-        shift = start[piece] - offsets[piece]
-        yield pa.RecordBatch.from_arrays([pa.array(doc[piece[first]]), pa.array((found + shift)[first].astype(np.int32)),
-                                          pa.array(((found + shift)[last] + length).astype(np.int32))], ["doc", "from", "to"])
+        group, kind = np.array([row[0] for row in held], np.int64), np.array([row[1] for row in held], np.int64)
+        again = np.concatenate(([False], (group[1:] == group[:-1]) & (kind[1:] == kind[:-1])))
+        new = ~again[piece[first]]
+        first, last = first[new], last[new]
+        own = piece[first]
+        yield pa.RecordBatch.from_arrays([pa.array(group[own]), pa.array(kind[own]), pa.array((found[first] - offsets[own]).astype(np.int32)),
+                                          pa.array((found[last] - offsets[own] + length).astype(np.int32))], ["group", "kind", "from", "to"])
 
-    return pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(read, "doc long, from int, to int")
+    pieces = pieces.select("group", "kind", "copies", "piece")
+    return pieces.repartition("group").sortWithinPartitions("group", "kind").mapInArrow(read, "group long, kind long, from int, to int")
 
 
 def _blocks(pieces: DataFrame, length: int, width: int) -> DataFrame:
-    """Cut pieces into blocks of up to ``width`` windows, with a digest of what a block's windows share and one of the whole block.
+    """Cut pieces into blocks (block, whole, copies, at, piece) of up to ``width`` windows.
 
-    Blocks are counted from the anchor, so equal windows lie in blocks that share the first digest.
+    Blocks are counted from the place ``at`` that all windows of a group share: the
+    anchor at first, then the stretch common to a block's windows, whose digest is
+    ``block``. Equal windows therefore lie in blocks of the same digest. ``group``,
+    ``kind`` and ``start`` tell which piece a block comes from.
     """
+    columns = {"group": pa.int64(), "kind": pa.int64(), "copies": pa.int64(), "start": pa.int32(), "block": pa.int64(),
+               "whole": pa.int64(), "at": pa.int32(), "piece": pa.binary()}
+
     def read(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in source:
-            out, cores = [], []
-            for anchor, doc, start, piece in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                # Were there an earlier gram like it, the first window would have chosen that one.
-                at = int(np.flatnonzero(_gram_hashes(np.frombuffer(piece, np.uint8)).view(np.int64) == anchor)[0])
+            out = []
+            for group, kind, copies, piece, at in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if at is None:
+                    # Were there an earlier gram like it, the first window would have chosen that one.
+                    at = int(np.flatnonzero(_gram_hashes(np.frombuffer(piece, np.uint8)).view(np.int64) == group)[0])
                 first, windows = 0, len(piece) - length + 1
                 while first < windows:
                     number = (at - first) // width
                     end = at - number * width + 1
-                    cores.append(xxhash.xxh3_128_digest(piece[end - 1:end - width + length], number))
-                    block = piece[first:min(end, windows) + length - 1]
-                    out.append((anchor, doc, start + first, block, xxhash.xxh3_64_intdigest(block) - (1 << 63)))
+                    block, shared = piece[first:min(end, windows) + length - 1], end - 1 - first
+                    digests = (xxhash.xxh3_64_intdigest(piece[end - 1:end - width + length], number), xxhash.xxh3_64_intdigest(block, shared))
+                    out.append((group, kind, copies, first, *(d - (1 << 63) for d in digests), shared, block))
                     first = end
             for first in range(0, len(out), 10_000):
-                columns = zip(zip(*out[first:first + 10_000], strict=True), (pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.int64()), strict=True)
-                shared = np.frombuffer(b"".join(cores[first:first + 10_000]), np.int64).reshape(-1, 2)
-                yield pa.RecordBatch.from_arrays([*(pa.array(c, t) for c, t in columns), pa.array(shared[:, 0]), pa.array(shared[:, 1])],
-                                                 ["anchor", "doc", "start", "piece", "whole", "a", "b"])
+                parts = zip(*out[first:first + 10_000], strict=True)
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(parts, columns.values(), strict=True)], list(columns))
 
-    return pieces.mapInArrow(read, "anchor long, doc long, start int, piece binary, whole long, a long, b long")
+    return pieces.select("group", "kind", "copies", "piece", "at").mapInArrow(
+        read, "group long, kind long, copies long, start int, block long, whole long, at int, piece binary")
 
 
-def _crowded_matches(pieces: DataFrame, length: int) -> DataFrame:
-    """The same for anchors with very many different segments, by digest, so that no group must meet in one task.
+def _divided_matches(pieces: DataFrame, length: int, widths: list[int]) -> DataFrame:
+    """The same for pieces (group, kind, copies, at, piece) of groups too large for one shard.
 
-    Blocks of windows that share nothing are dropped and blocks with a copy repeat as a
-    whole. Only blocks that may match in part are cut further, one of each kind, down to
-    single windows.
+    Their blocks of ``widths[0]`` windows form smaller groups, of which those that are
+    still too large are cut further. Blocks of one window are all equal in their group.
     """
-    spark, path, spans = pieces.sparkSession, scratch_path(pieces.sparkSession, "crowded-segments"), []
-    for width in sorted({max(1, length // 6), max(1, length // 36), 1}, reverse=True):
-        # Written once, since three steps read the blocks.
-        _blocks(pieces, length, width).write.parquet(f"{path}/{width}/blocks")
-        blocks = spark.read.parquet(f"{path}/{width}/blocks")
-        kinds = blocks.groupBy("a", "b", "whole").agg(F.count("*").alias("copies"), F.min(F.struct("doc", "start")).alias("one"))
-        shared = kinds.groupBy("a", "b").agg(F.sum("copies").alias("blocks"), F.count("*").alias("kinds")).filter("blocks > 1").drop("blocks")
-        met = blocks.join(kinds.join(shared, ["a", "b"]), ["a", "b", "whole"])
-        is_open = (F.col("kinds") > 1) & (F.struct("doc", "start") == F.col("one"))
-        met.select("anchor", "doc", "start", "piece", "copies", is_open.alias("open")).write.parquet(f"{path}/{width}/met")
-        met = spark.read.parquet(f"{path}/{width}/met")
-        spans.append(met.filter("copies > 1").select("doc", F.col("start").alias("from"), (F.col("start") + F.octet_length("piece")).alias("to")))
-        pieces = met.filter("open").select("anchor", "doc", "start", "piece")
-    return reduce(DataFrame.union, spans)
+    spark, path = pieces.sparkSession, scratch_path(pieces.sparkSession, "divided-segments")
+    # Written once, since several steps read the blocks.
+    _blocks(pieces, length, widths[0]).write.parquet(f"{path}/blocks")
+    blocks = spark.read.parquet(f"{path}/blocks")
+    kinds = blocks.groupBy(F.col("block").alias("group"), F.col("whole").alias("kind")).agg(
+        F.sum("copies").alias("copies"), F.first("at").alias("at"), F.first("piece").alias("piece"))
+    kinds.write.parquet(f"{path}/kinds")
+    kinds = spark.read.parquet(f"{path}/kinds")
+    groups = kinds.groupBy("group").agg(F.count("*").alias("kinds"), F.sum("copies").alias("all")).filter("all > 1")
+    kinds = kinds.join(groups, "group")
+    if widths[1:]:
+        found = _indexed_matches(kinds.filter(F.col("kinds") <= GROUP_PIECES), length).union(
+            _divided_matches(kinds.filter(F.col("kinds") > GROUP_PIECES), length, widths[1:]))
+    else:
+        found = _indexed_matches(kinds, length)
+    found = found.select(F.col("group").alias("block"), F.col("kind").alias("whole"), "from", "to")
+    return blocks.drop("piece").join(found, ["block", "whole"]).select(
+        "group", "kind", (F.col("start") + F.col("from")).alias("from"), (F.col("start") + F.col("to")).alias("to"))
 
 
 def remove_repeats(docs: DataFrame, length: int = 200, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -207,12 +225,12 @@ def remove_repeats(docs: DataFrame, length: int = 200, key: str = "doc_id", text
     path = scratch_path(spark, "repeated-segments")
     kinds.join(met, "anchor").write.parquet(path)
     kinds = spark.read.parquet(path)
-    several = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("copies").alias("fewest")).filter("kinds > 1 and fewest = 1")
-    mixed = kinds.join(several, "anchor").select("anchor", "doc", "start", "windows", (F.col("kinds") > CROWDED).alias("crowded"))
-    few, many = (_cut_out(texts, mixed.filter(kind), length) for kind in ("not crowded", "crowded"))
-    copied = found.join(kinds.filter("copies > 1").select("anchor", "digest"), ["anchor", "digest"])
-    copied = copied.select("doc", F.col("start").alias("from"), (F.col("start") + F.col("windows") + length - 1).alias("to"))
-    spans = _partial_matches(few, length).union(_crowded_matches(many, length)).union(copied)
+    large = kinds.groupBy("anchor").count().filter(F.col("count") > GROUP_PIECES).select("anchor")
+    few, many = (_cut_out(texts, kinds.join(large, "anchor", how), length) for how in ("left_anti", "left_semi"))
+    widths = sorted({max(1, length // 6), max(1, length // 36), 1}, reverse=True)
+    marks = _indexed_matches(few, length).union(_divided_matches(many.withColumn("at", F.lit(None).cast("int")), length, widths))
+    marks = marks.select(F.col("group").alias("anchor"), F.col("kind").alias("digest"), "from", "to")
+    spans = found.join(marks, ["anchor", "digest"]).select("doc", (F.col("start") + F.col("from")).alias("from"), (F.col("start") + F.col("to")).alias("to"))
     spans = spans.groupBy("doc").agg(F.collect_list(F.struct("from", "to")).alias("spans"))
 
     def apply(rows: pa.Array) -> list:

@@ -40,31 +40,47 @@ def suffix_order(text: np.ndarray) -> np.ndarray:
         step *= 2
 
 
+def run_ends(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ends of the runs of the text's transform, in text order.
+
+    For each run: where the suffix at its start lies in the text, where the last one
+    of the run before lies, and how many letters the two share. The order of all
+    other suffixes is not kept.
+    """
+    order = suffix_order(text)
+    letters = text[order - 1]
+    first = (letters[1:] != letters[:-1]) | (order[1:] == 0) | (order[:-1] == 0)
+    rows = np.flatnonzero(first) + 1
+    starts = np.append(order[rows], order[0])
+    before = np.append(order[rows - 1], -1)
+    by_place = np.argsort(starts)
+    starts, before = starts[by_place], before[by_place]
+    common = np.zeros(len(starts), np.int64)
+    common[before >= 0] = _common(text, starts[before >= 0], before[before >= 0])
+    return starts, before, common
+
+
 def repeated_starts(text: np.ndarray, length: int) -> np.ndarray:
     """Where a stretch of ``length`` bytes starts that also starts elsewhere in the text; no stretch holds a zero.
 
-    Neighbours in suffix order share the longest matches. Where the transform's
-    letter stays the same, a match is the one before it less its first byte, so only
-    the ends of runs are compared; the statistics of all other positions follow by
-    streaming over the text. The text holds no byte 254.
+    Neighbours in suffix order share the longest matches. Within a run, a match is
+    the one a byte earlier in the text less its first letter, and so is its partner.
+    The matching statistics of the whole text thus stream from the run ends. The text
+    holds no byte 254.
     """
-    n = len(text)
-    if n < 2:
+    if len(text) < 2:
         return np.zeros(0, np.int64)
-    order = suffix_order(text)
-    letters = text[order - 1]
-    # A run's sampled ends: where it starts in the text, and where the run before it ends.
-    heads = np.flatnonzero(np.concatenate(([True], letters[1:] != letters[:-1])) | (order == 0) | np.concatenate(([True], order[:-1] == 0)))
-    place = np.arange(n)
-    match, last_head = np.zeros(n, np.int64), np.zeros(n, np.int64)
-    match[order[heads[1:]]] = _common(text, order[heads[1:]], order[heads[1:] - 1])
-    last_head[order[heads]] = order[heads]
-    last_head = np.maximum.accumulate(last_head)
-    match = match[last_head] - (place - last_head)
+    starts, before, common = run_ends(text)
+    # So many places from each run's end on match for the whole length.
+    long = np.maximum(np.minimum(common - length + 1, np.diff(np.append(starts, len(text)))), 0)
+    own = np.flatnonzero(long)
+    shift = np.arange(long.sum()) - np.repeat(np.cumsum(long[own]) - long[own], long[own])
+    found = np.zeros(len(text), bool)
+    found[np.repeat(starts[own], long[own]) + shift] = True
+    found[np.repeat(before[own], long[own]) + shift] = True
+    found = np.flatnonzero(found)
     # A match ends at the next zero.
-    zeros = np.append(np.flatnonzero(text == 0), n)
-    long = match[order] >= length
-    found = np.sort(order[long | np.append(long[1:], False)])
+    zeros = np.append(np.flatnonzero(text == 0), len(text))
     return found[zeros[np.searchsorted(zeros, found)] - found >= length]
 
 

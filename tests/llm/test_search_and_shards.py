@@ -37,9 +37,10 @@ def test_index_marks_every_repeated_string():
             assert repeated_starts(np.frombuffer(text, np.uint8), length).tolist() == expected
 
 
-@pytest.mark.parametrize("crowded", [1500, 2])
-def test_repeated_bytes_equal_counting(spark, monkeypatch, crowded):
-    monkeypatch.setattr(repeated_bytes, "CROWDED", crowded)
+@pytest.mark.parametrize("pieces", [1500, 2, 0])
+def test_repeated_bytes_equal_counting(spark, monkeypatch, pieces):
+    """Results are the same if groups are divided among shards, even down to single windows."""
+    monkeypatch.setattr(repeated_bytes, "GROUP_PIECES", pieces)
     rng = random.Random(3)
     make = lambda n: "".join(rng.choice("abcdé \n\0") for _ in range(n))
     passage, line = make(130), make(45)
