@@ -7,7 +7,8 @@ from decimal import Decimal
 
 import pytest
 
-from swipeguard.plans import batch
+from swipeguard.plans import batch, jobs
+from swipeguard.schemas import LEDGER_COLUMNS
 from swipeguard.sources import tables
 from tests.plain_rules import zip_number_value, zip_verdict_value
 
@@ -68,6 +69,41 @@ def test_limit_declines(spark, root, purchases):
     same(batch.limit_declines(spark, root), expected)
 
 
+def screened(purchases):
+    """The ledger rows of purchases with their accounts, decided one after another."""
+    rows, balance = [], {}
+    for r, a in sorted(purchases, key=lambda p: (p[0].time_stamp, p[0].transaction_id)):
+        now = balance.setdefault(r.user_id, a.current_balance)
+        verdict = zip_verdict_value(r.is_local, a.zipcode, r.local_zipcode, r.billing_zipcode, a.is_traveling)
+        if verdict == "bad_zipcode":
+            continue
+        if verdict is None:
+            verdict = "limit reached" if now + r.amount > a.credit_card_limit else "NO"
+        if verdict == "NO":
+            balance[r.user_id] = now + r.amount
+        rows.append((*(verdict if c == "alerted" else r[c] for c in LEDGER_COLUMNS), balance[r.user_id]))
+    return rows
+
+
+def test_ledger_after_a_run(spark, root, purchases):
+    stored = [(*(r[c] for c in LEDGER_COLUMNS), None) for r in tables.ledger(spark, root).collect()]
+    same(batch.ledger_append(spark, root), stored + screened(purchases))
+
+
+def test_new_customers_are_screened_after_their_load(spark, root, purchases):
+    known, new = {a.user_id for a in tables.accounts(spark, root).collect()}, {}
+    for r in sorted(batch.parse_customers(spark, root).collect(), key=lambda r: r.line_id):
+        if r.user_id not in known:
+            new.setdefault(r.user_id, r)
+    stored = {r.transaction_id for r in tables.ledger(spark, root).select("transaction_id").collect()}
+    theirs = [(r, new[r.user_id]) for r in batch.dedupe_transactions(spark, root).collect()
+              if r.user_id in new and r.transaction_id not in stored]
+    assert theirs
+    expected = screened(purchases + theirs)
+    same(batch.load_and_screen(spark, root), expected)
+    same(jobs.load_and_screen_tables(spark, root).select(*LEDGER_COLUMNS, "balance_after"), expected)
+
+
 def test_stored_verdicts_against_current_accounts(spark, root):
     accounts = {a.user_id: a for a in tables.accounts(spark, root).collect()}
     expected = []
