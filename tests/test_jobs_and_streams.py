@@ -295,3 +295,15 @@ def test_recent_rows_are_found_behind_many_without_an_account(spark, monkeypatch
         assert [r.t_id for r in rows] == [1950 - 50 * i for i in range(10)]
         assert reports.recent_transactions(ledger.limit(0), accounts).count() == 0
         assert reports.recent_transactions(ledger, accounts.limit(3)).count() == 3
+
+
+def test_a_batch_of_one_file_is_dealt_to_all_cores(spark, tmp_path):
+    """Made-up messages in a single file, which one task would parse alone."""
+    from swipeguard.sources import topic
+    made_up = spark.range(100).selectExpr("0 as msg_partition", "id as msg_offset", "timestamp'2026-03-02' as msg_time", "'k' as msg_key", "'{}' as value")
+    made_up.coalesce(1).write.parquet(str(tmp_path / "topic"))
+    parts = []
+    topic.read_topic_stream(spark, str(tmp_path / "topic")).writeStream.foreachBatch(
+        lambda batch, _: parts.append(sum(r["count"] > 0 for r in batch.groupBy(F.spark_partition_id()).count().collect()))).option(
+        "checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start().awaitTermination()
+    assert parts == [spark.sparkContext.defaultParallelism]
