@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import glob
+import json
 import os
 import shutil
 import tempfile
@@ -307,3 +308,16 @@ def test_a_batch_of_one_file_is_dealt_to_all_cores(spark, tmp_path):
         lambda batch, _: parts.append(sum(r["count"] > 0 for r in batch.groupBy(F.spark_partition_id()).count().collect()))).option(
         "checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start().awaitTermination()
     assert parts == [spark.sparkContext.defaultParallelism]
+
+
+def test_replayed_purchases_are_found_without_sending_a_table_to_every_task(spark, tmp_path):
+    """A made-up purchase that the ledger holds with another amount."""
+    from swipeguard.schemas import TRANSACTION_KEYS
+    text = json.dumps({k: "NA" for k in TRANSACTION_KEYS} | {"transaction_id": "5", "user_id": "1", "time_stamp": "20260302 000000", "amount": 2.5})
+    spark.range(1).select(F.lit(0).alias("msg_partition"), F.lit(0).cast("long").alias("msg_offset"), F.lit("2026-03-02").cast("timestamp").alias("msg_time"),
+                          F.lit("k").alias("msg_key"), F.lit(text).alias("value")).write.parquet(str(tmp_path / "transaction_messages.parquet"))
+    spark.range(9).selectExpr("id as transaction_id", "1L as user_id", "timestamp'2026-03-02' as time_stamp", "cast(3 as decimal(18,2)) as amount",
+                              "'NO' as alerted").write.parquet(str(tmp_path / "ledger.parquet"))
+    found = batch.replayed_transactions(spark, str(tmp_path))
+    assert [tuple(r) for r in found.collect()] == [(5, 1, "NO", False)]
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
