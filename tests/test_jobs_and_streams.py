@@ -321,3 +321,20 @@ def test_replayed_purchases_are_found_without_sending_a_table_to_every_task(spar
     found = batch.replayed_transactions(spark, str(tmp_path))
     assert [tuple(r) for r in found.collect()] == [(5, 1, "NO", False)]
     assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_customer_load_compares_only_the_users_of_its_file(spark, tmp_path, monkeypatch):
+    """Made-up accounts 0 to 99; the file names one of them and one new user."""
+    from swipeguard.operators import customers
+    from swipeguard.schemas import CUSTOMER_KEYS, CUSTOMER_LINE_SCHEMA
+    spark.range(100).selectExpr("id as user_id", "'00001' as zipcode", "cast(10 as decimal(18,2)) as credit_card_limit",
+                                "cast(0 as decimal(18,2)) as current_balance", "'NO' as is_traveling",
+                                "cast(0 as decimal(18,2)) as total_purchase").write.parquet(str(tmp_path / "accounts"))
+    spark.range(0).selectExpr("id as transaction_id").write.parquet(str(tmp_path / "ledger"))
+    lines = [(i, "f", i, json.dumps({k: "1" for k in CUSTOMER_KEYS} | {"user_id": str(user)})) for i, user in enumerate((7, 1000))]
+    known, insert = [], customers.new_customers
+    monkeypatch.setattr(customers, "new_customers", lambda valid, users, *a: known.extend(r[0] for r in users.collect()) or insert(valid, users, *a))
+    store = jobs.open_store(spark, str(tmp_path / "store"), str(tmp_path / "accounts"), str(tmp_path / "ledger"))
+    assert jobs.load_customer_file(spark, spark.createDataFrame(lines, CUSTOMER_LINE_SCHEMA), store).written == 1
+    assert known == [7]
+    assert {r[0] for r in store.stored_keys(jobs.ACCOUNTS, store.latest()).collect()} == {*range(100), 1000}
