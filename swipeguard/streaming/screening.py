@@ -123,7 +123,9 @@ def take_in(batch: DataFrame, batch_id: int, loc: ScreeningLocations, stored_led
     spark, name = batch.sparkSession, f"{batch_id:012d}"
     if exists(spark, f"{loc.kept}/{name}"):
         return
-    classified = parse.classify_messages(batch).persist()
+    # Of valid messages only the fields are used again, so their texts are not held.
+    text = F.when(F.col("reason").isNotNull(), F.col("value"))
+    classified = parse.classify_messages(batch).withColumn("value", text).persist()
     try:
         write_once(parse.rejected_messages(classified), f"{loc.rejects}/{name}")
         kept = first_arrivals(parse.valid_transactions(classified), read_kept(spark, loc), stored_ledger)

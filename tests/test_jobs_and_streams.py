@@ -338,3 +338,14 @@ def test_a_customer_load_compares_only_the_users_of_its_file(spark, tmp_path, mo
     assert jobs.load_customer_file(spark, spark.createDataFrame(lines, CUSTOMER_LINE_SCHEMA), store).written == 1
     assert known == [7]
     assert {r[0] for r in store.stored_keys(jobs.ACCOUNTS, store.latest()).collect()} == {*range(100), 1000}
+
+
+def test_intake_holds_the_texts_of_rejected_messages_only(spark, sf_small, tmp_path, monkeypatch):
+    held = []
+    rejected = S.parse.rejected_messages
+    monkeypatch.setattr(S.parse, "rejected_messages", lambda rows: held.append(
+        rows.groupBy(F.col("reason").isNull()).agg(F.count("value")).collect()) or rejected(rows))
+    S.take_in(tables.messages(spark, sf_small), 0, S.ScreeningLocations(str(tmp_path)))
+    texts = dict(map(tuple, held[0]))
+    assert texts[True] == 0
+    assert texts[False] == batch.transaction_rejects(spark, sf_small).where("value is not null").count() > 0
