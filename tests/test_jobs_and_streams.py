@@ -340,6 +340,25 @@ def test_a_customer_load_compares_only_the_users_of_its_file(spark, tmp_path, mo
     assert {r[0] for r in store.stored_keys(jobs.ACCOUNTS, store.latest()).collect()} == {*range(100), 1000}
 
 
+def test_all_outcomes_come_from_one_reading_of_the_kept_purchases(spark, tmp_path):
+    # Made-up purchases: approved, already stored, without an account, with a home zip that is no number, and over the limit.
+    when = "timestamp'2024-01-01 00:00:00'"
+    rows = spark.createDataFrame(
+        [(1, 1, "NO", "40", "10000", "sent", False), (2, 1, "NO", "40", "10000", "sent", True), (3, 9, "NO", "40", "10000", "sent", False),
+         (4, 2, "YES", "40", "NA", "sent", False), (5, 1, "NO", "70", "10000", "sent", False), (6, 1, "NO", "60", "10000", "sent", False)],
+        "transaction_id long, user_id long, is_local string, amount string, billing_zipcode string, alerted string, _stored boolean")
+    rest = {c: F.lit("10000") for c in S._kept_schema(spark).names if c not in rows.columns}
+    kept = rows.withColumns({**rest, "time_stamp": F.expr(when), "msg_time": F.expr(when), "msg_partition": F.lit(0), "msg_offset": F.col("transaction_id")})
+    kept.select(*[F.col(f.name).cast(f.dataType) for f in S._kept_schema(spark)]).write.parquet(f"{tmp_path}/kept")
+    accounts = spark.sql("select id as user_id, if(id = 1, '10000', 'none') as zipcode, 100.00BD as credit_card_limit, "
+                         "0.00BD as current_balance, 'NO' as is_traveling, 0.00BD as total_purchase from range(1, 3)")
+    outcomes = S.outcomes_of(spark.read.parquet(f"{tmp_path}/kept"), accounts, 7)
+    got = {r.transaction_id: (r.outcome, r.alerted, r.balance_after and int(r.balance_after)) for r in outcomes.collect()}
+    assert got == {1: (S.SCREENED, "NO", 40), 2: (S.REPLAYED, "sent", None), 3: (S.UNKNOWN_USER, "sent", None),
+                   4: (S.ZIP_REJECTED, "sent", None), 5: (S.SCREENED, "limit reached", 40), 6: (S.SCREENED, "NO", 100)}
+    assert not outcomes.inputFiles()  # all of them were arranged together, so nothing is left to be read again
+
+
 def test_intake_holds_the_texts_of_rejected_messages_only(spark, sf_small, tmp_path, monkeypatch):
     held = []
     rejected = S.parse.rejected_messages
