@@ -104,3 +104,16 @@ def test_walk_reads_amounts_only_and_leaves_all_rows_parallel(spark, frames, mon
     assert walked[0].keys() == {1, 2}
     # Every partition of the fold decides its own part of the busy accounts.
     assert run.decided.where("user_id = 1").select(F.spark_partition_id()).distinct().count() >= 4
+
+
+def test_measuring_segments_reads_no_texts(frames, monkeypatch):
+    measure = authorize._measure_edges
+
+    def narrow_only(batches):
+        for batch in batches:
+            assert not {"description", "local_address"} & set(batch.schema.names)
+            yield from measure([batch])
+
+    monkeypatch.setattr(authorize, "_measure_edges", narrow_only)
+    accounts, purchases = frames
+    assert screening.screen(purchases, accounts, None, partitions=1).decided.count() == purchases.count()
