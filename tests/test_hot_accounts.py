@@ -11,6 +11,7 @@ import datetime as dt
 import random
 from decimal import Decimal as D
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -117,3 +118,15 @@ def test_measuring_segments_reads_no_texts(frames, monkeypatch):
     monkeypatch.setattr(authorize, "_measure_edges", narrow_only)
     accounts, purchases = frames
     assert screening.screen(purchases, accounts, None, partitions=1).decided.count() == purchases.count()
+
+
+def test_measuring_looks_only_at_accounts_that_may_go_on(monkeypatch):
+    """Of 500 accounts in a partition, the first and the latest may go on in another one."""
+    users = [u for u in range(500) for _ in range(4)]
+    rows = pa.table({"user_id": users, "_pid": pa.array([3] * 2000, pa.int32()), "_has_early": [False] * 2000, "_amount_c": [5] * 2000,
+                     "_open_c": [10] * 2000, "_limit_c": [90] * 2000})
+    sums, measured = [], authorize.np.cumsum
+    monkeypatch.setattr(authorize.np, "cumsum", lambda amounts: sums.append(1) or measured(amounts))
+    found = [r for batch in authorize._measure_edges(rows.to_batches(1002)) for r in batch.to_pylist()]
+    assert [tuple(r.values()) for r in found] == [(3, 0, 4, 4, 20, 20, 10, 90), (3, 499, 4, 4, 20, 20, 10, 90)]
+    assert len(sums) == 4
